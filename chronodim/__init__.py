@@ -10,3 +10,16 @@ transformation over configurable key and attribute columns.
 from chronodim.spec import CUSTOMER, DimensionSpec, OPEN_END
 
 __all__ = ["CUSTOMER", "DimensionSpec", "OPEN_END"]
+
+
+def _ship_by_value() -> None:
+    # Functions handed to mapInPandas are pickled with their code, so executors
+    # need no installed copy of this package.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -7,14 +7,13 @@ import tempfile
 
 import pytest
 
-from chronodim.session import build_session
+from chronodim.session import build_session, use_checkpoint_dir_if_unset
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chronodim-test-"))
+    use_checkpoint_dir_if_unset(session, tempfile.mkdtemp(prefix="chronodim-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
