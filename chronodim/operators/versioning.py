@@ -35,18 +35,32 @@ def _null_attrs(spec: DimensionSpec) -> list[Column]:
 
 
 def _current_of(history: DataFrame, keys: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Current versions (flag true) of the given keys."""
-    return current_rows(history, spec).where(F.col(spec.key).isNotNull()).join(keys, spec.key, "left_semi")
+    """Current versions (flag true) of the given keys, with the keys' other columns."""
+    cur = current_rows(history, spec).where(F.col(spec.key).isNotNull())
+    return cur.join(keys, spec.key, "inner")
 
 
-def closing_rows(history: DataFrame, keys: DataFrame, end: Column, dml: str, spec: DimensionSpec) -> DataFrame:
-    """For each current version of ``keys``: NULL attributes, its start, ``end``, not current."""
+def _keys_with_time(feed: DataFrame, kind: str, now, now_column: str | None, spec: DimensionSpec) -> DataFrame:
+    """Distinct non-NULL keys having a row of ``kind``, with the run time ``_now``.
+
+    With ``now_column`` the time comes from that feed column (the latest one of
+    the key), so each key can carry its own commit time; otherwise ``now``.
+    """
+    rows = ch.changes_of(feed, kind, spec).where(F.col(spec.key).isNotNull())
+    if now_column:
+        return rows.groupBy(spec.key).agg(F.max(now_column).alias("_now"))
+    return rows.select(spec.key).distinct().withColumn("_now", _now(now))
+
+
+def closing_rows(history: DataFrame, keys: DataFrame, dml: str, spec: DimensionSpec) -> DataFrame:
+    """For each current version of ``keys`` (key, ``_now``): NULL attributes,
+    its start, end ``_now``, not current."""
     cur = _current_of(history, keys, spec)
     return cur.select(
         spec.key,
         *_null_attrs(spec),
         spec.start,
-        end.alias(spec.end),
+        F.col("_now").alias(spec.end),
         F.lit(False).alias(spec.current),
         F.lit(dml).alias(spec.dml),
     )
@@ -59,12 +73,15 @@ def scd2_insert_versions(feed: DataFrame, spec: DimensionSpec = CUSTOMER) -> Dat
     return dated.select(*spec.history_columns, F.lit("I").alias(spec.dml)).distinct()
 
 
-def scd2_update_versions(feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+def scd2_update_versions(
+    feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER, now_column: str | None = None
+) -> DataFrame:
     """New images as open ``I`` versions plus ``U`` rows closing the versions they replace.
 
     Both are dated together per key. A new image whose timestamp is not later
-    than every current start of its key is stamped ``now`` instead, so that it
-    never hides behind the version it replaces.
+    than every current start of its key is stamped with the run time instead
+    (``now``, or the image's own ``now_column``), so that it never hides
+    behind the version it replaces.
     """
     f = ch.unique_changes(feed)
     k = spec.key
@@ -73,13 +90,14 @@ def scd2_update_versions(feed: DataFrame, history: DataFrame, now, spec: Dimensi
         k, *_null_attrs(spec), F.col(spec.start).alias("_ts"), F.lit("U").alias(spec.dml)
     )
     latest_start = u_rows.groupBy(F.col(k).alias("_mk")).agg(F.max("_ts").alias("_max_start"))
-    after = ch.changes_of(f, "after_image", spec).select(k, *spec.attributes, spec.updated)
+    run_time = F.col(now_column) if now_column else _now(now)
+    after = ch.changes_of(f, "after_image", spec).select(k, *spec.attributes, spec.updated, run_time.alias("_run"))
     after = after.join(latest_start, after[k] == latest_start["_mk"], "left")
     stale = F.col(spec.updated) <= F.col("_max_start")
     i_rows = after.select(
         k,
         *spec.attributes,
-        F.when(F.coalesce(stale, F.lit(False)), _now(now)).otherwise(F.col(spec.updated)).alias("_ts"),
+        F.when(F.coalesce(stale, F.lit(False)), F.col("_run")).otherwise(F.col(spec.updated)).alias("_ts"),
         F.lit("I").alias(spec.dml),
     )
     union = i_rows.unionByName(u_rows).distinct()
@@ -87,18 +105,22 @@ def scd2_update_versions(feed: DataFrame, history: DataFrame, now, spec: Dimensi
     return dated.select(*spec.change_set_columns).distinct()
 
 
-def delete_versions(feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER) -> DataFrame:
-    """``D`` rows ending the current versions of deleted keys at ``now``."""
-    deleted = ch.keys_of(ch.unique_changes(feed), "delete", spec)
-    return closing_rows(history, deleted, _now(now), "D", spec).distinct()
+def delete_versions(
+    feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER, now_column: str | None = None
+) -> DataFrame:
+    """``D`` rows ending the current versions of deleted keys at the run time."""
+    deleted = _keys_with_time(ch.unique_changes(feed), "delete", now, now_column, spec)
+    return closing_rows(history, deleted, "D", spec).distinct()
 
 
-def scd2_change_set(feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+def scd2_change_set(
+    feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER, now_column: str | None = None
+) -> DataFrame:
     """Distinct union of insert, update and delete versions (Type 2)."""
     parts = [
         scd2_insert_versions(feed, spec),
-        scd2_update_versions(feed, history, now, spec),
-        delete_versions(feed, history, now, spec),
+        scd2_update_versions(feed, history, now, spec, now_column),
+        delete_versions(feed, history, now, spec, now_column),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -106,9 +128,11 @@ def scd2_change_set(feed: DataFrame, history: DataFrame, now, spec: DimensionSpe
     return out.distinct()
 
 
-def scd4_change_set(feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+def scd4_change_set(
+    feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER, now_column: str | None = None
+) -> DataFrame:
     """Type 4: every inserted image opens a version; updated and deleted keys
-    close their current versions at ``now``. No dating window."""
+    close their current versions at the run time. No dating window."""
     f = ch.unique_changes(feed)
     opens = f.where(F.col(spec.action) == "INSERT").select(
         spec.key,
@@ -118,8 +142,8 @@ def scd4_change_set(feed: DataFrame, history: DataFrame, now, spec: DimensionSpe
         F.lit(True).alias(spec.current),
         F.lit("I").alias(spec.dml),
     )
-    closes_u = closing_rows(history, ch.keys_of(f, "before_image", spec), _now(now), "U", spec)
-    closes_d = closing_rows(history, ch.keys_of(f, "delete", spec), _now(now), "D", spec)
+    closes_u = closing_rows(history, _keys_with_time(f, "before_image", now, now_column, spec), "U", spec)
+    closes_d = closing_rows(history, _keys_with_time(f, "delete", now, now_column, spec), "D", spec)
     return opens.unionByName(closes_u).unionByName(closes_d).distinct()
 
 
@@ -217,3 +241,31 @@ def touch_events(staged: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame
     """Type 4: every batch containing a non-NULL key is an event with the batch values."""
     keyed, _ = st.load_batches(staged, spec)
     return keyed.select(spec.key, F.col("batch_time").alias("event_time"), *spec.attributes)
+
+
+def apply_change_groups(
+    history: DataFrame,
+    feed: DataFrame,
+    spec: DimensionSpec = CUSTOMER,
+    group_column: str = "commit_time",
+    cut=None,
+) -> DataFrame:
+    """Apply a feed holding several change sets, one per ``group_column`` value,
+    in order, as Type 2 changes. Each set closes versions at its own time.
+
+    Keys are independent, so the sets are applied in rounds rather than one by
+    one: round ``r`` applies, for every key at once, that key's ``r``-th set.
+    The number of rounds is the largest number of sets touching one key, not
+    the number of sets. ``cut`` (for instance a checkpoint) is applied to the
+    history between rounds to keep plans short.
+    """
+    f = ch.unique_changes(feed)
+    f = f.withColumn("_round", F.dense_rank().over(Window.partitionBy(spec.key).orderBy(group_column)))
+    rounds = f.agg(F.max("_round")).first()[0] or 0
+    h = history.select(*spec.history_columns)
+    for r in range(1, rounds + 1):
+        part = f.where(F.col("_round") == r).drop("_round")
+        h = merge_change_set(h, scd2_change_set(part, h, None, spec, now_column=group_column), spec)
+        if cut is not None and r < rounds:
+            h = cut(h)
+    return h
