@@ -12,9 +12,10 @@ from chronodim.spec import CUSTOMER, DimensionSpec
 LATE_AFTER_SECONDS = 86_400
 
 
-def unique_facts(facts: DataFrame, fact_id: str = "purchase_id") -> DataFrame:
-    """One row per fact id; redelivered facts are identical copies."""
-    return facts.dropDuplicates([fact_id])
+def unique_facts(facts: DataFrame) -> DataFrame:
+    """One row per fact: redelivered facts are identical copies of one row, so a
+    hash aggregation over all columns (combined map-side) removes them."""
+    return facts.distinct()
 
 
 def normalize_channel(col: Column) -> Column:
@@ -59,8 +60,10 @@ def attribute_facts(
     hot_key_facts: int = DEFAULT_HOT_KEY_FACTS,
 ) -> DataFrame:
     """Unique facts with struct ``version`` (NULL when unattributed)."""
+    # Hot keys are found on the raw facts: copies only inflate counts a little,
+    # and the count does not wait for the de-duplication shuffle.
     return as_of_join(
-        unique_facts(facts), history, fact_key, fact_time, spec, hot_key_facts=hot_key_facts
+        unique_facts(facts), history, fact_key, fact_time, spec, hot_key_facts=hot_key_facts, hot_source=facts
     )
 
 

@@ -18,8 +18,13 @@ BATCH_TIME = "file_time"
 
 
 def unique_lines(staged: DataFrame) -> DataFrame:
-    """Staged rows with copies of one line removed."""
-    return staged.dropDuplicates(list(LINE_ID))
+    """Staged rows with copies of one line removed.
+
+    Rows equal in ``(source_file, file_time, line_no)`` are copies of one line,
+    identical in every column, so a hash aggregation over all columns
+    (combined map-side) removes them.
+    """
+    return staged.distinct()
 
 
 def latest_per_key(
@@ -75,14 +80,17 @@ def next_later(ts: str, partition: list[str]) -> Column:
     return F.min(ts).over(w)
 
 
-def date_versions(rows: DataFrame, key: str, ts: str, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+def date_versions(
+    rows: DataFrame, key: str, ts: str, spec: DimensionSpec = CUSTOMER, by: list[str] | None = None
+) -> DataFrame:
     """Give every row ``start_time = ts``, ``end_time`` = the key's next strictly
     later ``ts`` (open end if none) and ``is_current`` = no later one.
 
     A NULL ``ts`` is never later than anything and starts a version at NULL
-    that stays open.
+    that stays open. ``by`` adds columns that split the dating further (for
+    instance one change set per commit time).
     """
-    with_ts = rows.where(F.col(ts).isNotNull()).withColumn("_next", next_later(ts, [key]))
+    with_ts = rows.where(F.col(ts).isNotNull()).withColumn("_next", next_later(ts, [key, *(by or [])]))
     no_ts = rows.where(F.col(ts).isNull()).withColumn("_next", F.lit(None).cast("timestamp_ntz"))
     both = with_ts.unionByName(no_ts)
     return both.withColumns(

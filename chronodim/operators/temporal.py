@@ -31,7 +31,6 @@ from chronodim.functions.timeutil import to_micros, ts_literal
 from chronodim.spec import CUSTOMER, DimensionSpec
 
 _EPOCH = "1970-01-01 00:00:00"
-_TIE = "_tie"
 
 # Facts per key above which a key is split by calendar month.
 DEFAULT_HOT_KEY_FACTS = 200_000
@@ -54,114 +53,124 @@ def version_order(spec: DimensionSpec = CUSTOMER) -> list[Column]:
     return [F.col(spec.start).desc()] + [F.col(a).asc_nulls_first() for a in spec.attributes]
 
 
-def _with_tie(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
-    w = Window.partitionBy(spec.key, spec.start).orderBy(
-        *[F.col(a).asc_nulls_first() for a in spec.attributes], F.col(spec.end).desc()
-    )
-    return versions.withColumn(_TIE, F.row_number().over(w))
-
-
-_SEGMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("k", T.LongType()),
-        T.StructField("v_start", T.LongType()),
-        T.StructField(_TIE, T.IntegerType()),
-        T.StructField("seg_start", T.LongType()),
-        T.StructField("seg_end", T.LongType()),
-    ]
-)
-
-
-def _sweep(batches):
-    """Per key (rows sorted by key, start, tie): emit disjoint visible segments."""
-    import heapq
-
-    import pandas as pd
-
-    out: list[tuple] = []
-    state = {"key": None, "heap": [], "cur": None, "last": None}
-
-    def emit(key, v_start, tie, a, b):
-        last = state["last"]
-        if last is not None and last[0] == key and last[1] == v_start and last[2] == tie and last[4] == a:
-            state["last"] = (key, v_start, tie, last[3], b)
-            return
-        if last is not None:
-            out.append(last)
-        state["last"] = (key, v_start, tie, a, b)
-
-    def advance(to):
-        heap, cur, key = state["heap"], state["cur"], state["key"]
-        if cur is None:
-            return
-        while heap and cur < to:
-            while heap and heap[0][2] <= cur:
-                heapq.heappop(heap)
-            if not heap:
-                break
-            neg_start, tie, end = heap[0]
-            seg_end = min(end, to)
-            emit(key, -neg_start, tie, cur, seg_end)
-            cur = seg_end
-        state["cur"] = max(cur, to) if to is not None else cur
-
-    def finish_key():
-        if state["key"] is not None and state["heap"]:
-            advance(max(e for _, _, e in state["heap"]))
-        state["heap"] = []
-        state["cur"] = None
-
-    for pdf in batches:
-        keys = pdf["k"].tolist()
-        starts = pdf["v_start"].tolist()
-        ends = pdf["v_end"].tolist()
-        ties = pdf[_TIE].tolist()
-        for key, start, end, tie in zip(keys, starts, ends, ties):
-            if key != state["key"]:
-                finish_key()
-                state["key"] = key
-            advance(start)
-            heapq.heappush(state["heap"], (-start, tie, end))
-            state["cur"] = start if state["cur"] is None else max(state["cur"], start)
-        if len(out) >= 50_000:
-            yield pd.DataFrame(out, columns=["k", "v_start", _TIE, "seg_start", "seg_end"])
-            out.clear()
-    finish_key()
-    if state["last"] is not None:
-        out.append(state["last"])
-    yield pd.DataFrame(out, columns=["k", "v_start", _TIE, "seg_start", "seg_end"])
-
-
-def visible_segments(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
-    """Disjoint segments ``[seg_start, seg_end)`` per key, each naming the version
-    that a fact inside it belongs to. Returns the version's columns plus
-    ``seg_start`` and ``seg_end``."""
+_SEGMENT_FIELDS = ["_k", "_vs", "_ve", "seg_start", "seg_end"]
+
+
+def _attr_key(values: tuple) -> tuple:
+    # Ascending with NULLs first, as in the version preference.
+    return tuple((v is not None, v) for v in values)
+
+
+def _make_sweep(attributes: list[str], payload: list[str]):
+    """Per key (rows sorted by key, start): emit disjoint visible segments with
+    the payload of the version visible in each."""
+
+    def sweep(batches):
+        import heapq
+
+        import pandas as pd
+
+        out_cols = [*_SEGMENT_FIELDS, *payload]
+        out: list[tuple] = []
+        state = {"key": None, "heap": [], "cur": None, "last": None}
+
+        def emit(entry, a, b):
+            last = state["last"]
+            if last is not None and last[0] is entry and last[2] == a:
+                state["last"] = (entry, last[1], b)
+                return
+            if last is not None:
+                flush_segment(last)
+            state["last"] = (entry, a, b)
+
+        def flush_segment(seg):
+            entry, a, b = seg
+            row = entry[3]
+            out.append((row[0], row[1], row[2], a, b, *row[3:]))
+
+        def advance(to):
+            heap, cur = state["heap"], state["cur"]
+            if cur is None:
+                return
+            while heap and cur < to:
+                while heap and heap[0][2] <= cur:
+                    heapq.heappop(heap)
+                if not heap:
+                    break
+                top = heap[0]
+                seg_end = min(top[2], to)
+                emit(top, cur, seg_end)
+                cur = seg_end
+            state["cur"] = max(cur, to)
+
+        def finish_key():
+            if state["heap"]:
+                advance(max(e[2] for e in state["heap"]))
+            state["heap"], state["cur"] = [], None
+
+        cols = ["_k", "_vs", "_ve", *attributes, *payload]
+        n_attr = len(attributes)
+        for pdf in batches:
+            for row in zip(*[pdf[c].tolist() for c in cols]):
+                key, start, end = row[0], row[1], row[2]
+                if key != state["key"]:
+                    finish_key()
+                    state["key"] = key
+                advance(start)
+                rank = (-start, _attr_key(row[3 : 3 + n_attr]), -end)
+                state["n"] = state.get("n", 0) + 1
+                entry = (rank, state["n"], end, (key, start, end, *row[3 + n_attr :]))
+                heapq.heappush(state["heap"], entry)
+                state["cur"] = start if state["cur"] is None else max(state["cur"], start)
+            if len(out) >= 50_000:
+                yield pd.DataFrame(out, columns=out_cols)
+                out.clear()
+        finish_key()
+        if state["last"] is not None:
+            flush_segment(state["last"])
+        yield pd.DataFrame(out, columns=out_cols)
+
+    return sweep
+
+
+def visible_segments(
+    history: DataFrame, spec: DimensionSpec = CUSTOMER, version_columns: list[str] | None = None
+) -> DataFrame:
+    """Disjoint segments ``[seg_start, seg_end)`` per key, each carrying the
+    ``version_columns`` of the version that a fact inside it belongs to.
+
+    One shuffle by key and one sorted pass; a version's columns travel with it
+    through the sweep, so no join back to the history is needed.
+    """
     k, s, e = spec.key, spec.start, spec.end
-    versions = _with_tie(valid_versions(history, spec), spec)
+    version_columns = version_columns or spec.history_columns
+    payload = list(version_columns)
+    attrs = list(spec.attributes)
+    versions = valid_versions(history, spec)
     sweep_in = (
         versions.select(
-            F.col(k).cast("long").alias("k"),
-            to_micros(F.col(s)).alias("v_start"),
-            to_micros(F.col(e)).alias("v_end"),
-            F.col(_TIE),
+            F.col(k).cast("long").alias("_k"),
+            to_micros(F.col(s)).alias("_vs"),
+            to_micros(F.col(e)).alias("_ve"),
+            *[F.col(a).alias(f"_a_{a}") for a in attrs],
+            *[to_micros(F.col(c)).alias(c) if c in (s, e) else F.col(c) for c in payload],
         )
-        .repartition("k")
-        .sortWithinPartitions("k", "v_start", _TIE)
+        .repartition("_k")
+        .sortWithinPartitions("_k", "_vs")
+    )
+    schema = T.StructType(
+        [T.StructField(c, T.LongType()) for c in _SEGMENT_FIELDS]
+        + [
+            T.StructField(c, T.LongType() if c in (s, e) else history.schema[c].dataType)
+            for c in payload
+        ]
     )
-    segments = sweep_in.mapInPandas(_sweep, _SEGMENT_SCHEMA)
-    segments = segments.select(
-        F.col("k"),
-        from_micros(F.col("v_start")).alias("_vs"),
-        F.col(_TIE).alias("_vt"),
+    segments = sweep_in.mapInPandas(_make_sweep([f"_a_{a}" for a in attrs], payload), schema)
+    return segments.select(
+        *[from_micros(F.col(c)).alias(c) if c in (s, e) else F.col(c) for c in payload],
         from_micros(F.col("seg_start")).alias("seg_start"),
         from_micros(F.col("seg_end")).alias("seg_end"),
     )
-    joined = versions.join(
-        segments,
-        (versions[k] == segments["k"]) & (versions[s] == segments["_vs"]) & (versions[_TIE] == segments["_vt"]),
-        "inner",
-    )
-    return joined.drop("k", "_vs", "_vt", _TIE)
 
 
 def _month_index(col: Column) -> Column:
@@ -177,57 +186,66 @@ def as_of_join(
     version_columns: list[str] | None = None,
     hot_key_facts: int = DEFAULT_HOT_KEY_FACTS,
     version_alias: str = "version",
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to every fact the version valid at its time, as struct ``version``.
 
-    ``version`` is NULL when the key is NULL or no version was valid then. The
-    facts keep all of their columns and rows.
+    ``version`` is NULL when the key or time is NULL or no version was valid
+    then. The facts keep all of their columns and rows.
+
+    Plan: facts and segments are unioned and shuffled once by
+    ``(key, slice)``; one sorted window pass attaches the segment. ``slice``
+    is the calendar month for hot keys (more than ``hot_key_facts`` facts,
+    found with a two-column partial aggregation over ``hot_source``, by default
+    the facts themselves) and 0 otherwise; facts without key or time get a
+    hash slice, since they match nothing.
     """
-    k = spec.key
     version_columns = version_columns or spec.history_columns
-    segs = visible_segments(history, spec)
-    seg_struct = F.struct(
-        *[F.col(c) for c in version_columns], F.col("seg_end").alias("_seg_end")
-    )
+    segs = visible_segments(history, spec, version_columns)
+    seg_struct = F.struct(*[F.col(c) for c in version_columns], F.col("seg_end").alias("_seg_end"))
+    seg_type = T.StructType([T.StructField(f.name, f.dataType, True) for f in segs.select(seg_struct.alias("x")).schema["x"].dataType.fields])
 
-    keyed = facts.where(F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull())
-    unkeyed = facts.where(F.col(fact_key).isNull() | F.col(fact_time).isNull())
-
-    # Keys with many facts are salted by month; AQE broadcasts the (small) list.
+    # Hot keys: a partial aggregation over two columns; AQE broadcasts the short list.
+    counted = facts if hot_source is None else hot_source
     hot = (
-        keyed.groupBy(F.col(fact_key).alias("_hk"))
+        counted.where(F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull())
+        .groupBy(F.col(fact_key).alias("_hk"))
         .agg(F.count("*").alias("_n"), F.min(fact_time).alias("_lo"), F.max(fact_time).alias("_hi"))
         .where(F.col("_n") >= hot_key_facts)
         .select("_hk", "_lo", "_hi")
     )
-
-    probe_payload = F.struct(*[F.col(c) for c in facts.columns])
-    probes = keyed.join(hot, keyed[fact_key] == hot["_hk"], "left").select(
-        F.col(fact_key).cast(segs.schema[k].dataType).alias("_k"),
-        F.when(F.col("_hk").isNotNull(), _month_index(F.col(fact_time))).otherwise(F.lit(-1)).alias("_slice"),
+    key_type = segs.schema[spec.key].dataType
+    matchable = F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull()
+    payload = F.struct(*[F.col(c) for c in facts.columns])
+    probes = facts.join(hot, facts[fact_key] == hot["_hk"], "left").select(
+        F.when(matchable, F.col(fact_key).cast(key_type)).alias("_k"),
+        F.when(F.col("_hk").isNotNull(), _month_index(F.col(fact_time)))
+        .when(matchable, F.lit(0))
+        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(1024)).cast("int"))
+        .alias("_slice"),
         F.col(fact_time).alias("_t"),
         F.lit(1).alias("_kind"),
-        F.lit(None).cast(seg_struct_type(segs, version_columns)).alias("_seg"),
-        probe_payload.alias("_fact"),
+        F.lit(None).cast(seg_type).alias("_seg"),
+        payload.alias("_fact"),
     )
 
-    segs_h = segs.join(hot, segs[k] == hot["_hk"], "left")
+    segs_h = segs.join(hot, segs[spec.key] == hot["_hk"], "left")
     one_us = F.expr("INTERVAL 1 MICROSECOND")
     lo = F.greatest(F.col("seg_start"), F.col("_lo"))
     hi = F.least(F.col("seg_end") - one_us, F.col("_hi"))
     slices = F.when(
         F.col("_hk").isNotNull(),
         F.when(lo <= hi, F.sequence(_month_index(lo), _month_index(hi))),
-    ).otherwise(F.array(F.lit(-1)))
+    ).otherwise(F.array(F.lit(0)))
     seg_rows = (
         segs_h.withColumn("_slices", slices)
         .where(F.col("_slices").isNotNull())
         .select(
-            F.col(k).alias("_k"),
+            F.col(spec.key).alias("_k"),
             F.explode("_slices").alias("_slice"),
             F.col("seg_start").alias("_t"),
             F.lit(0).alias("_kind"),
-            seg_struct.alias("_seg"),
+            seg_struct.cast(seg_type).alias("_seg"),
             F.lit(None).cast(probes.schema["_fact"].dataType).alias("_fact"),
         )
     )
@@ -243,24 +261,14 @@ def as_of_join(
         .where(F.col("_kind") == 1)
         .select(
             F.col("_fact"),
-            F.when(F.col("_t") < F.col("_cand._seg_end"), F.col("_cand")).alias("_v"),
+            F.when(F.col("_k").isNotNull() & (F.col("_t") < F.col("_cand._seg_end")), F.col("_cand")).alias("_v"),
         )
     )
     out_struct = F.struct(*[F.col(f"_v.{c}").alias(c) for c in version_columns])
-    matched = matched.select(
+    return matched.select(
         *[F.col(f"_fact.{c}").alias(c) for c in facts.columns],
         F.when(F.col("_v").isNotNull(), out_struct).alias(version_alias),
     )
-    rest = unkeyed.withColumn(
-        version_alias, F.lit(None).cast(matched.schema[version_alias].dataType)
-    )
-    return matched.unionByName(rest)
-
-
-def seg_struct_type(segs: DataFrame, version_columns: list[str]) -> T.StructType:
-    fields = [segs.schema[c] for c in version_columns]
-    fields.append(T.StructField("_seg_end", T.TimestampNTZType()))
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
 
 
 def versions_valid_at(history: DataFrame, at: dt.datetime | Column, spec: DimensionSpec = CUSTOMER) -> DataFrame:

@@ -23,6 +23,7 @@ from chronodim.operators import changes as ch
 from chronodim.operators import staging as st
 from chronodim.operators.scd import _norm_struct, _split_new_keys
 from chronodim.operators.temporal import current_rows
+from chronodim.session import cut_lineage
 from chronodim.spec import CUSTOMER, DimensionSpec
 
 
@@ -66,15 +67,22 @@ def closing_rows(history: DataFrame, keys: DataFrame, dml: str, spec: DimensionS
     )
 
 
-def scd2_insert_versions(feed: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
-    """Plain inserts as ``I`` versions dated per key by the next later insert."""
-    ins = ch.changes_of(ch.unique_changes(feed), "insert", spec).select(spec.key, *spec.attributes, spec.updated)
-    dated = st.date_versions(ins, spec.key, spec.updated, spec)
+def scd2_insert_versions(feed: DataFrame, spec: DimensionSpec = CUSTOMER, by: list[str] | None = None) -> DataFrame:
+    """Plain inserts as ``I`` versions dated per key (and ``by``) by the next later insert."""
+    ins = ch.changes_of(ch.unique_changes(feed), "insert", spec).select(
+        spec.key, *spec.attributes, spec.updated, *(by or [])
+    )
+    dated = st.date_versions(ins, spec.key, spec.updated, spec, by)
     return dated.select(*spec.history_columns, F.lit("I").alias(spec.dml)).distinct()
 
 
 def scd2_update_versions(
-    feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER, now_column: str | None = None
+    feed: DataFrame,
+    history: DataFrame,
+    now,
+    spec: DimensionSpec = CUSTOMER,
+    now_column: str | None = None,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """New images as open ``I`` versions plus ``U`` rows closing the versions they replace.
 
@@ -86,12 +94,19 @@ def scd2_update_versions(
     f = ch.unique_changes(feed)
     k = spec.key
     updated_keys = ch.keys_of(f, "before_image", spec)
+    by = by or []
     u_rows = _current_of(history, updated_keys, spec).select(
-        k, *_null_attrs(spec), F.col(spec.start).alias("_ts"), F.lit("U").alias(spec.dml)
+        k,
+        *_null_attrs(spec),
+        F.col(spec.start).alias("_ts"),
+        F.lit("U").alias(spec.dml),
+        *[F.lit(None).alias(c) for c in by],
     )
     latest_start = u_rows.groupBy(F.col(k).alias("_mk")).agg(F.max("_ts").alias("_max_start"))
     run_time = F.col(now_column) if now_column else _now(now)
-    after = ch.changes_of(f, "after_image", spec).select(k, *spec.attributes, spec.updated, run_time.alias("_run"))
+    after = ch.changes_of(f, "after_image", spec).select(
+        k, *spec.attributes, spec.updated, run_time.alias("_run"), *by
+    )
     after = after.join(latest_start, after[k] == latest_start["_mk"], "left")
     stale = F.col(spec.updated) <= F.col("_max_start")
     i_rows = after.select(
@@ -99,9 +114,10 @@ def scd2_update_versions(
         *spec.attributes,
         F.when(F.coalesce(stale, F.lit(False)), F.col("_run")).otherwise(F.col(spec.updated)).alias("_ts"),
         F.lit("I").alias(spec.dml),
+        *by,
     )
-    union = i_rows.unionByName(u_rows).distinct()
-    dated = st.date_versions(union, k, "_ts", spec)
+    union = i_rows.unionByName(u_rows, allowMissingColumns=True).distinct()
+    dated = st.date_versions(union, k, "_ts", spec, by)
     return dated.select(*spec.change_set_columns).distinct()
 
 
@@ -248,7 +264,7 @@ def apply_change_groups(
     feed: DataFrame,
     spec: DimensionSpec = CUSTOMER,
     group_column: str = "commit_time",
-    cut=None,
+    cut=cut_lineage,
 ) -> DataFrame:
     """Apply a feed holding several change sets, one per ``group_column`` value,
     in order, as Type 2 changes. Each set closes versions at its own time.
@@ -256,15 +272,23 @@ def apply_change_groups(
     Keys are independent, so the sets are applied in rounds rather than one by
     one: round ``r`` applies, for every key at once, that key's ``r``-th set.
     The number of rounds is the largest number of sets touching one key, not
-    the number of sets. ``cut`` (for instance a checkpoint) is applied to the
-    history between rounds to keep plans short.
+    the number of sets. ``cut`` (by default a checkpoint in the shared folder)
+    is applied to the history between rounds, since each round reads the
+    history several times and plans would otherwise grow with every round.
     """
     f = ch.unique_changes(feed)
-    f = f.withColumn("_round", F.dense_rank().over(Window.partitionBy(spec.key).orderBy(group_column)))
-    rounds = f.agg(F.max("_round")).first()[0] or 0
-    h = history.select(*spec.history_columns)
+    # Rows without a key never match or close a version; they only open
+    # versions, dated within their own change set, so they need no rounds.
+    unkeyed = f.where(F.col(spec.key).isNull())
+    opened = scd2_insert_versions(unkeyed, spec, [group_column]).unionByName(
+        scd2_update_versions(unkeyed, history, None, spec, group_column, [group_column])
+    ).where(F.col(spec.dml) == "I")
+    keyed = f.where(F.col(spec.key).isNotNull())
+    keyed = keyed.withColumn("_round", F.dense_rank().over(Window.partitionBy(spec.key).orderBy(group_column)))
+    rounds = keyed.agg(F.max("_round")).first()[0] or 0
+    h = history.select(*spec.history_columns).unionByName(opened.select(*spec.history_columns))
     for r in range(1, rounds + 1):
-        part = f.where(F.col("_round") == r).drop("_round")
+        part = keyed.where(F.col("_round") == r).drop("_round")
         h = merge_change_set(h, scd2_change_set(part, h, None, spec, now_column=group_column), spec)
         if cut is not None and r < rounds:
             h = cut(h)
