@@ -60,42 +60,55 @@ def _split_new_keys(dim: DataFrame, keyed: DataFrame, spec: DimensionSpec) -> tu
     return dim, first_of_new, sequence
 
 
-def apply_sequence(initial: DataFrame, sequence: DataFrame, spec: DimensionSpec, rule: str) -> DataFrame:
-    """Final state of every ``initial`` row (key, attributes, ``update_timestamp``)
-    after the keyed batch ``sequence`` (key, ``batch_time``, attributes) under an
-    equivalence rule. Rows whose key has no batch rows are returned unchanged."""
+def key_sequences(keyed: DataFrame, spec: DimensionSpec, rule: str) -> DataFrame:
+    """Per key: its first batch row (``_first``) and the batch row of its last
+    internal change (``_last``: a batch row that differs from the key's
+    previous batch row under ``rule``), each as a struct of attributes and
+    ``batch_time``."""
     if rule not in EQUIVALENCE_RULES:
         raise ValueError(f"rule {rule!r} needs the per-key fold")
     k, attrs = spec.key, list(spec.attributes)
     w = Window.partitionBy(k).orderBy("batch_time")
-    norm = _norm_struct(spec, rule)
-    seq = sequence.withColumn("_n", norm).withColumn("_prev_n", F.lag("_n").over(w))
+    seq = keyed.withColumn("_n", _norm_struct(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
     internal = F.col("_prev_n").isNotNull() & ~F.col("_n").eqNullSafe(F.col("_prev_n"))
     value = F.struct(*attrs, "batch_time")
-    per_key = seq.groupBy(k).agg(
+    return seq.groupBy(k).agg(
         F.min_by(value, "batch_time").alias("_first"),
         F.max_by(value, F.when(internal, F.col("batch_time"))).alias("_last"),
     )
-    j = initial.join(per_key, k, "left")
-    first_changes = changed(
-        lambda a: F.col(a), lambda a: F.col(f"_first.{a}"), attrs, rule
-    ) & F.col("_first").isNotNull()
+
+
+def apply_sequences(
+    stored: DataFrame, per_key: DataFrame, spec: DimensionSpec, rule: str, insert_new: bool = True
+) -> DataFrame:
+    """Final rows after applying :func:`key_sequences` to the ``stored`` rows.
+
+    A stored row takes the last internal change if there is one, else the
+    first batch row if that changes it, else stays. A key with no stored row
+    was inserted by its first batch row and then follows the same rule.
+    """
+    k, attrs = spec.key, list(spec.attributes)
+    j = stored.withColumn("_stored", F.lit(True)).join(per_key, k, "left" if not insert_new else "full_outer")
+    is_new = F.col("_stored").isNull()
+    first_changes = (
+        F.col("_stored").isNotNull()
+        & F.col("_first").isNotNull()
+        & changed(lambda a: F.col(a), lambda a: F.col(f"_first.{a}"), attrs, rule)
+    )
     pick_last = F.col("_last").isNotNull()
+    pick_first = is_new | first_changes
     out = [F.col(k)]
     for a in attrs:
         out.append(
-            F.when(pick_last, F.col(f"_last.{a}"))
-            .when(first_changes, F.col(f"_first.{a}"))
-            .otherwise(F.col(a))
-            .alias(a)
+            F.when(pick_last, F.col(f"_last.{a}")).when(pick_first, F.col(f"_first.{a}")).otherwise(F.col(a)).alias(a)
         )
     out.append(
         F.when(pick_last, F.col("_last.batch_time"))
-        .when(first_changes, F.col("_first.batch_time"))
+        .when(pick_first, F.col("_first.batch_time"))
         .otherwise(F.col(spec.updated))
         .alias(spec.updated)
     )
-    extra = [c for c in initial.columns if c not in {k, *attrs, spec.updated}]
+    extra = [c for c in stored.columns if c not in {k, *attrs, spec.updated}]
     return j.select(*out, *extra)
 
 
@@ -112,24 +125,29 @@ def type1_load(
     ``null_safe`` or ``always`` (Type 4 current table: restamp every match).
     With ``insert_every_new_row`` every line of a new key in its first batch is
     inserted, as a plain MERGE does with several source rows of an unmatched key.
+
+    Plan (equivalence rules): one map-side combined aggregation per batch and
+    key, one window and aggregation per key, one join with the stored rows.
     """
     keyed, unkeyed = st.load_batches(staged, spec)
     dim = dim.select(*spec.dimension_columns)
     inserted_null = unkeyed.select(spec.key, *spec.attributes, F.col("batch_time").alias(spec.updated))
     if rule == "strict":
         return fold_load(dim, keyed, spec, rule).unionByName(inserted_null)
+    if not insert_every_new_row:
+        return apply_sequences(dim, key_sequences(keyed, spec, rule), spec, rule).unionByName(inserted_null)
     stored, first_of_new, sequence = _split_new_keys(dim, keyed, spec)
-    if insert_every_new_row:
-        every = st.unique_lines(staged).where(F.col(spec.key).isNotNull()).select(
-            spec.key, *spec.attributes, F.col("file_time").alias("batch_time")
-        )
-        first_of_new = every.join(
-            first_of_new.select(spec.key, F.col("batch_time").alias("_b")), spec.key
-        ).where(F.col("batch_time") == F.col("_b")).drop("_b")
+    every = st.unique_lines(staged).where(F.col(spec.key).isNotNull()).select(
+        spec.key, *spec.attributes, F.col("file_time").alias("batch_time")
+    )
+    first_of_new = every.join(
+        first_of_new.select(spec.key, F.col("batch_time").alias("_b")), spec.key
+    ).where(F.col("batch_time") == F.col("_b")).drop("_b")
     initial = stored.unionByName(
         first_of_new.select(spec.key, *spec.attributes, F.col("batch_time").alias(spec.updated))
     )
-    return apply_sequence(initial, sequence, spec, rule).unionByName(inserted_null)
+    per_key = key_sequences(sequence, spec, rule)
+    return apply_sequences(initial, per_key, spec, rule, insert_new=False).unionByName(inserted_null)
 
 
 def type1_batch_counts(dim: DataFrame, staged: DataFrame, spec: DimensionSpec = CUSTOMER, rule: str = "blank") -> DataFrame:

@@ -21,7 +21,7 @@ from chronodim.functions.compare import changed
 from chronodim.functions.timeutil import open_end, ts_literal
 from chronodim.operators import changes as ch
 from chronodim.operators import staging as st
-from chronodim.operators.scd import _norm_struct, _split_new_keys
+from chronodim.operators.scd import _norm_struct
 from chronodim.operators.temporal import current_rows
 from chronodim.session import cut_lineage
 from chronodim.spec import CUSTOMER, DimensionSpec
@@ -225,31 +225,26 @@ def version_events(history: DataFrame, events: DataFrame, spec: DimensionSpec =
 
 def type1_change_events(dim: DataFrame, staged: DataFrame, spec: DimensionSpec = CUSTOMER, rule: str = "blank") -> DataFrame:
     """Per non-NULL key, the batches in which the Type 1 load changed or
-    inserted its rows, with the key's new values (one event per batch)."""
+    inserted its rows, with the key's new values (one event per batch).
+
+    A key's first batch row is an event when the key is new or differs from
+    one of its stored rows; every later batch row is an event when it differs
+    from the key's previous batch row (the rule is an equivalence, so after a
+    batch all rows of the key are equivalent to that batch's row).
+    """
     k, attrs = spec.key, list(spec.attributes)
     keyed, _ = st.load_batches(staged, spec)
-    dim = dim.select(*spec.dimension_columns)
-    stored, first_of_new, sequence = _split_new_keys(dim, keyed, spec)
     w = Window.partitionBy(k).orderBy("batch_time")
-    seq = sequence.withColumn("_n", _norm_struct(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
+    seq = keyed.withColumn("_n", _norm_struct(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
     internal = seq.where(F.col("_prev_n").isNotNull() & ~F.col("_n").eqNullSafe(F.col("_prev_n")))
-    first = seq.where(F.col("_prev_n").isNull()).select(
-        k, "batch_time", *[F.col(a).alias(f"_b_{a}") for a in attrs]
-    )
-    # Rows present when the key's sequence starts: stored rows, or the row a
-    # new key inserted in its first batch.
-    initial = stored.where(F.col(k).isNotNull()).select(k, *attrs).unionByName(first_of_new.select(k, *attrs))
-    first_changed = (
-        first.join(initial, k)
-        .where(changed(lambda a: F.col(a), lambda a: F.col(f"_b_{a}"), attrs, rule))
-        .select(k, "batch_time", *[F.col(f"_b_{a}").alias(a) for a in attrs])
-        .distinct()
-    )
-    events = (
-        first_of_new.select(k, "batch_time", *attrs)
-        .unionByName(first_changed)
-        .unionByName(internal.select(k, "batch_time", *attrs))
+    first = seq.where(F.col("_prev_n").isNull()).select(k, "batch_time", *attrs)
+    stored = dim.where(F.col(k).isNotNull()).select(
+        F.col(k).alias("_dk"), *[F.col(a).alias(f"_d_{a}") for a in attrs]
     )
+    j = first.join(stored, first[k] == stored["_dk"], "left")
+    is_event = F.col("_dk").isNull() | changed(lambda a: F.col(f"_d_{a}"), lambda a: F.col(a), attrs, rule)
+    first_events = j.where(is_event).select(k, "batch_time", *attrs).distinct()
+    events = first_events.unionByName(internal.select(k, "batch_time", *attrs))
     return events.withColumnRenamed("batch_time", "event_time")
 
 

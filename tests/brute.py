@@ -90,3 +90,33 @@ def type3(prev_rows, staged_rows, prev_col, src, mode, rule="strict"):
                         row[2] = row[1][si]
                     row[1], row[3] = values, t
     return table
+
+
+def versioned(dim_rows, staged_rows, history_rows, kind, open_end):
+    """History after every batch: Type 2 versions changed rows, Type 4 every touched key."""
+    hist = [list(r) for r in history_rows]
+    table = [[r["customer_id"], tuple(r[a] for a in ATTRS), r["update_timestamp"]] for r in dim_rows]
+    for t, rows in batches(staged_rows):
+        index = defaultdict(list)
+        for row in table:
+            if row[0] is not None:
+                index[row[0]].append(row)
+        touched = defaultdict(set)
+        for k, values in rows:
+            targets = index.get(k) if k is not None else None
+            if not targets:
+                table.append([k, values, t])
+                if k is not None:
+                    touched[k].add(values)
+                continue
+            for row in targets:
+                if kind == "type4" or changed(row[1], values, "blank"):
+                    row[1], row[2] = values, t
+                    touched[k].add(values)
+        for k, news in touched.items():
+            for h in hist:
+                if h[0] == k and h[10] is True:
+                    h[9], h[10] = t, False
+            for v in news:
+                hist.append([k, *v, t, open_end, True])
+    return [tuple(h) for h in hist]

@@ -92,3 +92,17 @@ def test_batch_counts(spark, small_dir, inputs):
                     updated += 1
         expected.append((t, len(files[t]), updated, inserted))
     assert_same(spark_rows(dimension.scd1_batch_counts(spark, small_dir)), expected)
+
+
+def test_type2_and_type4_chains(spark, small_dir, inputs):
+    from chronodim.plans import versioning
+    from chronodim.spec import OPEN_END
+
+    for kind, start, job in (
+        ("type2", versioning.scd2_history_merge, versioning.type2_end_to_end),
+        ("type4", versioning.scd4_history_merge, versioning.type4_end_to_end),
+    ):
+        expected = brute.versioned(
+            inputs["dim_customer"], inputs["staged_customers"], start(spark, small_dir).collect(), kind, OPEN_END
+        )
+        assert_same(spark_rows(job(spark, small_dir)), expected)
