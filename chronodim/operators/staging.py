@@ -50,6 +50,18 @@ def latest_per_key(
     )
 
 
+def require_unique_keys(staged: DataFrame, group: list[str], spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """The rows unchanged, failing the job when a non-NULL key repeats within ``group``.
+
+    For loads that must reject a batch with conflicting lines instead of
+    picking a winner. The check is a window count, evaluated with the rows.
+    """
+    w = Window.partitionBy(*group, spec.key)
+    n = F.when(F.col(spec.key).isNotNull(), F.count("*").over(w)).otherwise(F.lit(1))
+    # A filter, unlike an unused column, cannot be pruned away by the optimizer.
+    return staged.where(F.when(n > 1, F.raise_error(F.lit("a key repeats within one batch"))).otherwise(F.lit(True)))
+
+
 def null_key_rows(staged: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """Staged rows without a key (each one its own insert), copies removed."""
     return unique_lines(staged.where(F.col(spec.key).isNull()))

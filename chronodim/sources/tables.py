@@ -66,3 +66,9 @@ def history_schema(spec: DimensionSpec, key_type: T.DataType = T.LongType()) ->
         T.StructField(spec.current, T.BooleanType()),
     ]
     return T.StructType(fields)
+
+
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for later SQL use (a session-scoped view)."""
+    df.createOrReplaceTempView(name)
+    return df

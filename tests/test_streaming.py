@@ -96,3 +96,53 @@ def test_daily_counts_stream(spark, small_dir):
         F.count_distinct("source_file").alias("files"),
     )
     assert_same(spark_rows(jobs.stream_staging_daily_counts(spark, small_dir)), spark_rows(expected))
+
+
+def test_type2_stream_equals_chain(spark, small_dir):
+    from chronodim.plans import versioning
+
+    assert_same(spark_rows(jobs.stream_scd2_maintain(spark, small_dir)), spark_rows(versioning.type2_end_to_end(spark, small_dir)))
+
+
+CSV_SCHEMA = (
+    "customer_id long, first_name string, last_name string, email string, street string, "
+    "city string, state string, country string"
+)
+HEADER = "customer_id,first_name,last_name,email,street,city,state,country\n"
+
+
+def _write(path, text):
+    import os
+
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as handle:
+        handle.write(text)
+
+
+def test_file_ingest_picks_whole_path_matches_once(spark):
+    """Made-up landing files: only customer CSVs are loaded, each once."""
+    landing = tempfile.mkdtemp(prefix="landing-") + "/area"
+    target = tempfile.mkdtemp(prefix="staged-") + "/table"
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-")
+    _write(f"{landing}/customer_20241012192443.csv", HEADER + "1,John,Doe,j@x,1 Main St,NYC,NY,USA\n")
+    _write(f"{landing}/customer_feed/part1.csv", HEADER + '2,Ann,Roe,a@x,"5 Elm St, Apt 2",LA,CA,USA\n')
+    _write(f"{landing}/orders_1.csv", "order_id,customer_id,amount\n7,1,9.5\n")
+    _write(f"{landing}/customer_1.csv.bak", HEADER + "3,Old,Copy,o@x,,,,\n")
+    jobs.ingest_files(spark, landing, CSV_SCHEMA, target, checkpoint)
+    first = {(r.customer_id, r.street, r.source_file) for r in spark.read.parquet(target).collect()}
+    assert first == {(1, "1 Main St", "customer_20241012192443.csv"), (2, "5 Elm St, Apt 2", "customer_feed/part1.csv")}
+    _write(f"{landing}/customer_2.csv", HEADER + "4,New,Row,n@x,,,,\n")
+    jobs.ingest_files(spark, landing, CSV_SCHEMA, target, checkpoint)
+    ids = sorted(r.customer_id for r in spark.read.parquet(target).collect())
+    assert ids == [1, 2, 4]
+
+
+def test_unique_key_check_fails_on_repeats(spark):
+    import pytest
+
+    from chronodim.operators import staging as st
+
+    rows = spark.createDataFrame([(1, "a", 1), (1, "b", 1), (None, "c", 1), (None, "d", 1)], "customer_id long, first_name string, batch int")
+    with pytest.raises(Exception):
+        st.require_unique_keys(rows, ["batch"]).collect()
+    assert st.require_unique_keys(rows.where("first_name != 'b'"), ["batch"]).count() == 3
