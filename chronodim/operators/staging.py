@@ -59,7 +59,8 @@ def require_unique_keys(staged: DataFrame, group: list[str], spec: DimensionSpec
     w = Window.partitionBy(*group, spec.key)
     n = F.when(F.col(spec.key).isNotNull(), F.count("*").over(w)).otherwise(F.lit(1))
     # A filter, unlike an unused column, cannot be pruned away by the optimizer.
-    return staged.where(F.when(n > 1, F.raise_error(F.lit("a key repeats within one batch"))).otherwise(F.lit(True)))
+    check = F.when(F.col("_n") > 1, F.raise_error(F.lit("a key repeats within one batch"))).otherwise(F.lit(True))
+    return staged.withColumn("_n", n).where(check).drop("_n")
 
 
 def null_key_rows(staged: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
