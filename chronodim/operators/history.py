@@ -78,7 +78,7 @@ def overlap_counts(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFr
     events gives, at each start, how many earlier-started versions are still
     open. Ends sort before starts at the same instant (half-open intervals).
     """
-    rows = bounded(history, spec).withColumn("_id", F.monotonically_increasing_id())
+    rows = bounded(history, spec)
     starts = rows.select(spec.key, F.col(spec.start).alias("_t"), F.lit(1).alias("_kind"), F.lit(1).alias("_delta"))
     ends = rows.select(spec.key, F.col(spec.end).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_delta"))
     w = (

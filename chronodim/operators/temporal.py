@@ -117,9 +117,11 @@ def _make_sweep(attributes: list[str], payload: list[str]):
                     finish_key()
                     state["key"] = key
                 advance(start)
-                rank = (-start, _attr_key(row[3 : 3 + n_attr]), -end)
-                state["n"] = state.get("n", 0) + 1
-                entry = (rank, state["n"], end, (key, start, end, *row[3 + n_attr :]))
+                version = row[3 + n_attr :]
+                # Full order: identical ranks carry identical payloads, so the
+                # output does not depend on the order rows arrive in.
+                rank = (-start, _attr_key(row[3 : 3 + n_attr]), -end, _attr_key(version))
+                entry = (rank, 0, end, (key, start, end, *version))
                 heapq.heappush(state["heap"], entry)
                 state["cur"] = start if state["cur"] is None else max(state["cur"], start)
             if len(out) >= 50_000:
