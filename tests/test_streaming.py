@@ -146,3 +146,22 @@ def test_unique_key_check_fails_on_repeats(spark):
     with pytest.raises(Exception):
         st.require_unique_keys(rows, ["batch"]).collect()
     assert st.require_unique_keys(rows.where("first_name != 'b'"), ["batch"]).count() == 3
+
+
+def test_scheduled_runs_consume_once(spark, small_dir):
+    from chronodim.plans import runs, versioning
+
+    out = tempfile.mkdtemp(prefix="runs-")
+    assert runs.scheduled_type1_run(spark, small_dir, out) == 0
+    assert runs.scheduled_type1_run(spark, small_dir, out) == 1
+    dim = read_table(spark, small_dir, "dim_customer")
+    staged = read_table(spark, small_dir, "staged_customers")
+    assert_same(spark_rows(runs.current(spark, out, "dim_customer")), spark_rows(scd.type1_load(dim, staged)))
+    second_counts = runs._store(spark, out).read("load_counts", 1)
+    assert second_counts.count() == 0
+    runs.type2_refresh_run(spark, small_dir, out)
+    runs.type2_refresh_run(spark, small_dir, out)
+    assert_same(
+        spark_rows(runs.current(spark, out, "customer_versions")),
+        spark_rows(versioning.scd2_history_merge(spark, small_dir)),
+    )
