@@ -80,17 +80,18 @@ def load_batches(staged: DataFrame, spec: DimensionSpec = CUSTOMER) -> tuple[Dat
 
 
 def next_later(ts: str, partition: list[str]) -> Column:
-    """Smallest strictly later non-NULL ``ts`` within ``partition`` (NULL if none).
+    """Smallest strictly later non-NULL ``ts`` within ``partition``; NULL when
+    there is none or when ``ts`` itself is NULL.
 
-    Uses a range frame over microseconds, so equal timestamps share one answer.
-    Rows whose ``ts`` is NULL must be handled by the caller.
+    A range frame over microseconds, so equal timestamps share one answer.
+    NULL timestamps sort first and never fall in the frame of a later row.
     """
     w = (
         Window.partitionBy(*partition)
         .orderBy(to_micros(F.col(ts)))
         .rangeBetween(1, Window.unboundedFollowing)
     )
-    return F.min(ts).over(w)
+    return F.when(F.col(ts).isNotNull(), F.min(ts).over(w))
 
 
 def date_versions(
@@ -101,12 +102,10 @@ def date_versions(
 
     A NULL ``ts`` is never later than anything and starts a version at NULL
     that stays open. ``by`` adds columns that split the dating further (for
-    instance one change set per commit time).
+    instance one change set per commit time). One window pass, no split.
     """
-    with_ts = rows.where(F.col(ts).isNotNull()).withColumn("_next", next_later(ts, [key, *(by or [])]))
-    no_ts = rows.where(F.col(ts).isNull()).withColumn("_next", F.lit(None).cast("timestamp_ntz"))
-    both = with_ts.unionByName(no_ts)
-    return both.withColumns(
+    dated = rows.withColumn("_next", next_later(ts, [key, *(by or [])]))
+    return dated.withColumns(
         {
             spec.start: F.col(ts),
             spec.end: F.coalesce(F.col("_next"), open_end()),

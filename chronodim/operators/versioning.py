@@ -76,7 +76,7 @@ def scd2_insert_versions(feed: DataFrame, spec: DimensionSpec = CUSTOMER, by: li
     return dated.select(*spec.history_columns, F.lit("I").alias(spec.dml)).distinct()
 
 
-def scd2_update_versions(
+def type2_rows(
     feed: DataFrame,
     history: DataFrame,
     now,
@@ -84,64 +84,106 @@ def scd2_update_versions(
     now_column: str | None = None,
     by: list[str] | None = None,
 ) -> DataFrame:
-    """New images as open ``I`` versions plus ``U`` rows closing the versions they replace.
-
-    Both are dated together per key. A new image whose timestamp is not later
-    than every current start of its key is stamped with the run time instead
-    (``now``, or the image's own ``now_column``), so that it never hides
-    behind the version it replaces.
+    """All Type 2 change-set rows of a feed, tagged with ``_part``
+    (``insert``, ``update`` or ``delete``), in one pass over feed and history.
+
+    * ``insert``: plain inserts, dated per key by the next later insert.
+    * ``update``: new images (``I``) and, for each key with an old image, its
+      current versions (``U``, attributes NULL), dated together per key. A new
+      image not later than every such current start is stamped with the run
+      time (``now``, or the row's ``now_column``).
+    * ``delete``: the current versions of deleted keys, ending at the run time.
+
+    The history is read once: current versions of keys that close a version
+    yield their ``U`` and ``D`` rows together. ``by`` splits the dating further
+    (for rows that close nothing, such as NULL keys).
     """
-    f = ch.unique_changes(feed)
-    k = spec.key
-    updated_keys = ch.keys_of(f, "before_image", spec)
+    k, attrs = spec.key, list(spec.attributes)
     by = by or []
-    u_rows = _current_of(history, updated_keys, spec).select(
+    f = ch.unique_changes(feed)
+    run_time = F.col(now_column) if now_column else _now(now)
+    deleting = F.col(spec.action) == "DELETE"
+    closing = (
+        f.where(deleting & F.col(k).isNotNull())
+        .groupBy(k)
+        .agg(
+            F.max(F.col(spec.is_update).cast("int")).alias("_has_u"),
+            F.max((~F.col(spec.is_update)).cast("int")).alias("_has_d"),
+            F.max(F.when(~F.col(spec.is_update), run_time)).alias("_d_end"),
+        )
+    )
+    cur = current_rows(history, spec).where(F.col(k).isNotNull()).join(closing, k)
+    kinds = F.array_compact(
+        F.array(
+            F.when(F.col("_has_u") == 1, F.struct(F.lit("U").alias("dml"), F.lit("update").alias("part"))),
+            F.when(F.col("_has_d") == 1, F.struct(F.lit("D").alias("dml"), F.lit("delete").alias("part"))),
+        )
+    )
+    ts_type = history.schema[spec.start].dataType
+    closers = cur.select(k, spec.start, "_d_end", F.explode(kinds).alias("_c")).select(
         k,
         *_null_attrs(spec),
         F.col(spec.start).alias("_ts"),
-        F.lit("U").alias(spec.dml),
+        F.when(F.col("_c.dml") == "D", F.col("_d_end")).cast(ts_type).alias("_end"),
+        F.col("_c.dml").alias(spec.dml),
+        F.col("_c.part").alias("_part"),
+        F.lit(None).cast(ts_type).alias("_run"),
         *[F.lit(None).alias(c) for c in by],
     )
-    latest_start = u_rows.groupBy(F.col(k).alias("_mk")).agg(F.max("_ts").alias("_max_start"))
-    run_time = F.col(now_column) if now_column else _now(now)
-    after = ch.changes_of(f, "after_image", spec).select(
-        k, *spec.attributes, spec.updated, run_time.alias("_run"), *by
-    )
-    after = after.join(latest_start, after[k] == latest_start["_mk"], "left")
-    stale = F.col(spec.updated) <= F.col("_max_start")
-    i_rows = after.select(
+    images = f.where((F.col(spec.action) == "INSERT") & F.col(spec.is_update).isNotNull()).select(
         k,
-        *spec.attributes,
-        F.when(F.coalesce(stale, F.lit(False)), F.col("_run")).otherwise(F.col(spec.updated)).alias("_ts"),
+        *attrs,
+        F.col(spec.updated).alias("_ts"),
+        F.lit(None).cast(ts_type).alias("_end"),
         F.lit("I").alias(spec.dml),
+        F.when(F.col(spec.is_update), F.lit("update")).otherwise(F.lit("insert")).alias("_part"),
+        run_time.cast(ts_type).alias("_run"),
         *by,
     )
-    union = i_rows.unionByName(u_rows, allowMissingColumns=True).distinct()
-    dated = st.date_versions(union, k, "_ts", spec, by)
-    return dated.select(*spec.change_set_columns).distinct()
+    rows = images.unionByName(closers, allowMissingColumns=True)
+    latest_u = F.max(F.when(F.col(spec.dml) == "U", F.col("_ts"))).over(Window.partitionBy(k, "_part", *by))
+    stale = (F.col("_part") == "update") & (F.col(spec.dml) == "I") & F.coalesce(F.col("_ts") <= latest_u, F.lit(False))
+    rows = rows.withColumn("_ts", F.when(stale, F.col("_run")).otherwise(F.col("_ts")))
+    dated = st.date_versions(rows, k, "_ts", spec, ["_part", *by])
+    is_delete = F.col("_part") == "delete"
+    return dated.select(
+        k,
+        *attrs,
+        spec.start,
+        F.when(is_delete, F.col("_end")).otherwise(F.col(spec.end)).alias(spec.end),
+        F.when(is_delete, F.lit(False)).otherwise(F.col(spec.current)).alias(spec.current),
+        spec.dml,
+        "_part",
+    )
+
+
+def scd2_update_versions(
+    feed: DataFrame,
+    history: DataFrame,
+    now,
+    spec: DimensionSpec = CUSTOMER,
+    now_column: str | None = None,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """New images as open ``I`` versions plus ``U`` rows closing the versions they
+    replace, dated together per key (see :func:`type2_rows`)."""
+    rows = type2_rows(feed, history, now, spec, now_column, by)
+    return rows.where(F.col("_part") == "update").drop("_part").distinct()
 
 
 def delete_versions(
     feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER, now_column: str | None = None
 ) -> DataFrame:
     """``D`` rows ending the current versions of deleted keys at the run time."""
-    deleted = _keys_with_time(ch.unique_changes(feed), "delete", now, now_column, spec)
-    return closing_rows(history, deleted, "D", spec).distinct()
+    rows = type2_rows(feed, history, now, spec, now_column)
+    return rows.where(F.col("_part") == "delete").drop("_part").distinct()
 
 
 def scd2_change_set(
     feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER, now_column: str | None = None
 ) -> DataFrame:
     """Distinct union of insert, update and delete versions (Type 2)."""
-    parts = [
-        scd2_insert_versions(feed, spec),
-        scd2_update_versions(feed, history, now, spec, now_column),
-        delete_versions(feed, history, now, spec, now_column),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return type2_rows(feed, history, now, spec, now_column).drop("_part").distinct()
 
 
 def scd4_change_set(
@@ -186,8 +228,17 @@ def merge_change_set(history: DataFrame, change_set: DataFrame, spec: DimensionS
         F.when(hit, F.col("_new_end")).otherwise(F.col(spec.end)).alias(spec.end),
         F.when(hit, F.lit(False)).otherwise(F.col(spec.current)).alias(spec.current),
     )
-    identities = h.where(F.col(k).isNotNull() & F.col(s).isNotNull()).select(k, s).distinct()
     opens = change_set.where(F.col(spec.dml) == "I").select(*spec.history_columns)
+    # Only identities of keys that open a version can block an insert: reduce
+    # the history to those keys first (a semi join against the small change
+    # set), so the anti join never shuffles the whole history.
+    open_keys = opens.where(F.col(k).isNotNull()).select(k).distinct()
+    identities = (
+        h.where(F.col(k).isNotNull() & F.col(s).isNotNull())
+        .select(k, s)
+        .join(open_keys, k, "left_semi")
+        .distinct()
+    )
     inserted = opens.join(identities, (opens[k] == identities[k]) & (opens[s] == identities[s]), "left_anti")
     return updated.unionByName(inserted)
 
@@ -275,9 +326,9 @@ def apply_change_groups(
     # Rows without a key never match or close a version; they only open
     # versions, dated within their own change set, so they need no rounds.
     unkeyed = f.where(F.col(spec.key).isNull())
-    opened = scd2_insert_versions(unkeyed, spec, [group_column]).unionByName(
-        scd2_update_versions(unkeyed, history, None, spec, group_column, [group_column])
-    ).where(F.col(spec.dml) == "I")
+    opened = type2_rows(unkeyed, history, None, spec, group_column, [group_column]).where(
+        F.col(spec.dml) == "I"
+    ).drop("_part").distinct()
     keyed = f.where(F.col(spec.key).isNotNull())
     keyed = keyed.withColumn("_round", F.dense_rank().over(Window.partitionBy(spec.key).orderBy(group_column)))
     rounds = keyed.agg(F.max("_round")).first()[0] or 0
