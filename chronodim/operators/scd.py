@@ -39,7 +39,7 @@ EQUIVALENCE_RULES = ("blank", "null_safe", "always")
 _NULL_TS = -(2**62)
 
 
-def _norm_struct(spec: DimensionSpec, rule: str, prefix: str = "") -> Column:
+def change_signature(spec: DimensionSpec, rule: str, prefix: str = "") -> Column:
     if rule == "always":
         return F.col(f"{prefix}batch_time")
     return F.struct(*[normalized(F.col(f"{prefix}{a}"), rule).alias(a) for a in spec.attributes])
@@ -69,7 +69,7 @@ def key_sequences(keyed: DataFrame, spec: DimensionSpec, rule: str) -> DataFrame
         raise ValueError(f"rule {rule!r} needs the per-key fold")
     k, attrs = spec.key, list(spec.attributes)
     w = Window.partitionBy(k).orderBy("batch_time")
-    seq = keyed.withColumn("_n", _norm_struct(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
+    seq = keyed.withColumn("_n", change_signature(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
     internal = F.col("_prev_n").isNotNull() & ~F.col("_n").eqNullSafe(F.col("_prev_n"))
     value = F.struct(*attrs, "batch_time")
     return seq.groupBy(k).agg(
@@ -160,7 +160,7 @@ def type1_batch_counts(dim: DataFrame, staged: DataFrame, spec: DimensionSpec =
     dim_counts = dim.groupBy(k).agg(F.count("*").alias("_rows"))
     w = Window.partitionBy(k).orderBy("batch_time")
     seq = (
-        keyed.withColumn("_n", _norm_struct(spec, rule))
+        keyed.withColumn("_n", change_signature(spec, rule))
         .withColumn("_prev_n", F.lag("_n").over(w))
         .join(dim_counts, k, "left")
     )

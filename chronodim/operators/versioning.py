@@ -21,7 +21,7 @@ from chronodim.functions.compare import changed
 from chronodim.functions.timeutil import open_end, ts_literal
 from chronodim.operators import changes as ch
 from chronodim.operators import staging as st
-from chronodim.operators.scd import _norm_struct
+from chronodim.operators.scd import change_signature
 from chronodim.operators.temporal import current_rows
 from chronodim.session import cut_lineage
 from chronodim.spec import CUSTOMER, DimensionSpec
@@ -35,38 +35,6 @@ def _null_attrs(spec: DimensionSpec) -> list[Column]:
     return [F.lit(None).cast("string").alias(a) for a in spec.attributes]
 
 
-def _current_of(history: DataFrame, keys: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Current versions (flag true) of the given keys, with the keys' other columns."""
-    cur = current_rows(history, spec).where(F.col(spec.key).isNotNull())
-    return cur.join(keys, spec.key, "inner")
-
-
-def _keys_with_time(feed: DataFrame, kind: str, now, now_column: str | None, spec: DimensionSpec) -> DataFrame:
-    """Distinct non-NULL keys having a row of ``kind``, with the run time ``_now``.
-
-    With ``now_column`` the time comes from that feed column (the latest one of
-    the key), so each key can carry its own commit time; otherwise ``now``.
-    """
-    rows = ch.changes_of(feed, kind, spec).where(F.col(spec.key).isNotNull())
-    if now_column:
-        return rows.groupBy(spec.key).agg(F.max(now_column).alias("_now"))
-    return rows.select(spec.key).distinct().withColumn("_now", _now(now))
-
-
-def closing_rows(history: DataFrame, keys: DataFrame, dml: str, spec: DimensionSpec) -> DataFrame:
-    """For each current version of ``keys`` (key, ``_now``): NULL attributes,
-    its start, end ``_now``, not current."""
-    cur = _current_of(history, keys, spec)
-    return cur.select(
-        spec.key,
-        *_null_attrs(spec),
-        spec.start,
-        F.col("_now").alias(spec.end),
-        F.lit(False).alias(spec.current),
-        F.lit(dml).alias(spec.dml),
-    )
-
-
 def scd2_insert_versions(feed: DataFrame, spec: DimensionSpec = CUSTOMER, by: list[str] | None = None) -> DataFrame:
     """Plain inserts as ``I`` versions dated per key (and ``by``) by the next later insert."""
     ins = ch.changes_of(ch.unique_changes(feed), "insert", spec).select(
@@ -190,7 +158,11 @@ def scd4_change_set(
     feed: DataFrame, history: DataFrame, now, spec: DimensionSpec = CUSTOMER, now_column: str | None = None
 ) -> DataFrame:
     """Type 4: every inserted image opens a version; updated and deleted keys
-    close their current versions at the run time. No dating window."""
+    close their current versions at the run time. No dating window.
+
+    The closing rows come from one pass over the history (see
+    :func:`type2_rows`); only their end differs from Type 2.
+    """
     f = ch.unique_changes(feed)
     opens = f.where(F.col(spec.action) == "INSERT").select(
         spec.key,
@@ -200,9 +172,30 @@ def scd4_change_set(
         F.lit(True).alias(spec.current),
         F.lit("I").alias(spec.dml),
     )
-    closes_u = closing_rows(history, _keys_with_time(f, "before_image", now, now_column, spec), "U", spec)
-    closes_d = closing_rows(history, _keys_with_time(f, "delete", now, now_column, spec), "D", spec)
-    return opens.unionByName(closes_u).unionByName(closes_d).distinct()
+    k = spec.key
+    run_time = F.col(now_column) if now_column else _now(now)
+    closing = (
+        f.where((F.col(spec.action) == "DELETE") & F.col(k).isNotNull())
+        .groupBy(k)
+        .agg(
+            F.max(F.col(spec.is_update).cast("int")).alias("_has_u"),
+            F.max((~F.col(spec.is_update)).cast("int")).alias("_has_d"),
+            F.max(run_time).alias("_end"),
+        )
+    )
+    cur = current_rows(history, spec).where(F.col(k).isNotNull()).join(closing, k)
+    kinds = F.array_compact(
+        F.array(F.when(F.col("_has_u") == 1, F.lit("U")), F.when(F.col("_has_d") == 1, F.lit("D")))
+    )
+    closes = cur.select(
+        k,
+        *_null_attrs(spec),
+        spec.start,
+        F.col("_end").cast(history.schema[spec.end].dataType).alias(spec.end),
+        F.lit(False).alias(spec.current),
+        F.explode(kinds).alias(spec.dml),
+    )
+    return opens.unionByName(closes).distinct()
 
 
 def merge_change_set(history: DataFrame, change_set: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
@@ -260,7 +253,8 @@ def version_events(history: DataFrame, events: DataFrame, spec: DimensionSpec =
         F.coalesce(F.col("_next"), open_end()).alias(spec.end),
         F.col("_next").isNull().alias(spec.current),
     )
-    first_event = events.groupBy(F.col(k).alias("_ek")).agg(F.min("event_time").alias("_first"))
+    # Derived from the dated events, so both uses share the events' one shuffle.
+    first_event = opened.groupBy(F.col(k).alias("_ek")).agg(F.min(spec.start).alias("_first"))
     h = history.select(*spec.history_columns)
     j = h.join(first_event, h[k] == first_event["_ek"], "left")
     closes = F.col("_first").isNotNull() & (F.col(spec.current) == F.lit(True))
@@ -286,7 +280,7 @@ def type1_change_events(dim: DataFrame, staged: DataFrame, spec: DimensionSpec =
     k, attrs = spec.key, list(spec.attributes)
     keyed, _ = st.load_batches(staged, spec)
     w = Window.partitionBy(k).orderBy("batch_time")
-    seq = keyed.withColumn("_n", _norm_struct(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
+    seq = keyed.withColumn("_n", change_signature(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
     internal = seq.where(F.col("_prev_n").isNotNull() & ~F.col("_n").eqNullSafe(F.col("_prev_n")))
     first = seq.where(F.col("_prev_n").isNull()).select(k, "batch_time", *attrs)
     stored = dim.where(F.col(k).isNotNull()).select(
