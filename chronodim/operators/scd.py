@@ -40,6 +40,8 @@ _NULL_TS = -(2**62)
 
 
 def change_signature(spec: DimensionSpec, rule: str, prefix: str = "") -> Column:
+    """A value that is equal for two rows exactly when ``rule`` sees no change
+    between them (``always``: the batch time, so every batch differs)."""
     if rule == "always":
         return F.col(f"{prefix}batch_time")
     return F.struct(*[normalized(F.col(f"{prefix}{a}"), rule).alias(a) for a in spec.attributes])
