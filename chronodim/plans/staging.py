@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chronodim.functions.text import is_all_upper, is_padded
 from chronodim.functions.timeutil import floor_seconds_between
 from chronodim.operators import staging as st
 from chronodim.sources.tables import read_table
 from chronodim.spec import CUSTOMER
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
 # A timestamp written into a landing file name: customer_ then yyyyMMddHHmmss.
 NAME_TIME_PATTERN = r"customer_(\d{14})"
 LATE_FILE_SECONDS = 3600
@@ -43,8 +43,8 @@ def staging_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         "source_file", "file_time", F.expr(f"stack({len(spec.attributes)}, {pairs}) AS (column_name, v)")
     )
     v = F.col("v")
-    padded = (v != "") & v.rlike(f"^{WHITE_SPACE}|{WHITE_SPACE}$")
-    all_upper = (F.upper(v) == v) & (F.lower(v) != v)
+    padded = is_padded(v)
+    all_upper = is_all_upper(v)
     return long_form.groupBy("source_file", "file_time", "column_name").agg(
         F.count_if(v.isNull()).cast("long").alias("nulls"),
         F.count_if(v == "").cast("long").alias("blanks"),
