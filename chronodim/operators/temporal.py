@@ -189,6 +189,7 @@ def as_of_join(
     hot_key_facts: int = DEFAULT_HOT_KEY_FACTS,
     version_alias: str = "version",
     hot_source: DataFrame | None = None,
+    segments: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to every fact the version valid at its time, as struct ``version``.
 
@@ -200,10 +201,11 @@ def as_of_join(
     is the calendar month for hot keys (more than ``hot_key_facts`` facts,
     found with a two-column partial aggregation over ``hot_source``, by default
     the facts themselves) and 0 otherwise; facts without key or time get a
-    hash slice, since they match nothing.
+    hash slice, since they match nothing. ``segments`` may pass the result of
+    :func:`visible_segments` computed once for many calls (as a stream does).
     """
     version_columns = version_columns or spec.history_columns
-    segs = visible_segments(history, spec, version_columns)
+    segs = segments if segments is not None else visible_segments(history, spec, version_columns)
     seg_struct = F.struct(*[F.col(c) for c in version_columns], F.col("seg_end").alias("_seg_end"))
     seg_type = T.StructType([T.StructField(f.name, f.dataType, True) for f in segs.select(seg_struct.alias("x")).schema["x"].dataType.fields])
 

@@ -6,14 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that every job of the library relies on: UTC session clock, adaptive
-# execution with skew-join splitting, and no UI server.
+# Settings the library's jobs are planned for: UTC session clock, adaptive
+# execution with skew-join splitting, an off-heap state store, and no UI server.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Stream de-duplication keeps every id; RocksDB keeps that state off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
