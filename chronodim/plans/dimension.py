@@ -41,7 +41,7 @@ def scd1_null_safe_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd.type1_load(_dim(spark, base_dir), _staged(spark, base_dir), CUSTOMER, "null_safe")
 
 
-def scd1_reference_compatible_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def scd1_plain_merge_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 1 load as a plain MERGE behaves: every line of a new key is inserted.
 
     For a stored key with several lines in one batch the last line wins (a

@@ -165,3 +165,10 @@ def test_scheduled_runs_consume_once(spark, small_dir):
         spark_rows(runs.current(spark, out, "customer_versions")),
         spark_rows(versioning.scd2_history_merge(spark, small_dir)),
     )
+
+
+def test_landing_to_dimension_stream_equals_batch(spark, small_dir):
+    from chronodim.plans import dimension, landing
+
+    expected = scd.type1_load(dimension.scd1_blank_load(spark, small_dir), landing.landing_csv_load(spark, small_dir))
+    assert_same(spark_rows(jobs.landing_to_dimension_stream(spark, small_dir)), spark_rows(expected))
