@@ -42,14 +42,6 @@ def append_rows(target: DataFrame, rows: DataFrame, defaults: dict | None = None
     return target.unionByName(filled.select(*target.columns))
 
 
-def typed_null(data_type: T.DataType):
-    return F.lit(None).cast(data_type)
-
-
-def project(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)
-
-
 def dimension_schema(spec: DimensionSpec, key_type: T.DataType = T.LongType()) -> T.StructType:
     fields = [T.StructField(spec.key, key_type)]
     fields += [T.StructField(a, T.StringType()) for a in spec.attributes]

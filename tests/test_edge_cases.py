@@ -173,3 +173,48 @@ def test_type4_versions_overlap(spark):
         ("john.doe2@example.com", T2, OPEN_END, True),
         ("john.doe@example.com", T1, T3, False),
     ]
+
+
+def test_merge_by_key(spark):
+    target = spark.createDataFrame(
+        [(1, *person("a@x"), T0), (2, *person("b@x"), T0), (None, *person("n@x"), T0)], dimension_schema(CUSTOMER)
+    )
+    source = spark.createDataFrame(
+        [(1, *person("a@x")), (2, *person("B@x")), (3, *person("c@x")), (None, *person("n@x"))],
+        "customer_id long, first_name string, last_name string, email string, street string, city string, "
+        "state string, country string",
+    )
+    out = mg.merge_by_key(target, source, "customer_id", list(CUSTOMER.attributes), "blank", F.lit(T1).cast("timestamp_ntz"), "update_timestamp")
+    got = sorted(((r.customer_id, r.email, r.update_timestamp) for r in out.collect()), key=repr)
+    assert got == sorted(
+        [(1, "a@x", T0), (2, "B@x", T1), (3, "c@x", T1), (None, "n@x", T0), (None, "n@x", T1)], key=repr
+    )
+
+
+def test_change_sets_in_rounds_date_null_keys_per_set(spark):
+    """Plain inserts without a key are dated within their own change set."""
+    schema = dimension_schema(CUSTOMER).add("change_action", "string").add("change_is_update", "boolean").add(
+        "commit_time", "timestamp_ntz"
+    )
+    feed = spark.createDataFrame(
+        [
+            (None, *person("n1@x"), T0, "INSERT", False, T1),
+            (None, *person("n2@x"), T1, "INSERT", False, T2),
+            (7, *person("k1@x"), T0, "INSERT", False, T1),
+            (7, *person("k1@x"), T0, "DELETE", True, T2),
+            (7, *person("k2@x"), T2, "INSERT", True, T2),
+        ],
+        schema,
+    )
+    history = spark.createDataFrame([], history_schema(CUSTOMER))
+    out = vs.apply_change_groups(history, feed, cut=None)
+    got = sorted(((r.customer_id, r.email, r.start_time, r.end_time, r.is_current) for r in out.collect()), key=repr)
+    assert got == sorted(
+        [
+            (None, "n1@x", T0, OPEN_END, True),
+            (None, "n2@x", T1, OPEN_END, True),
+            (7, "k1@x", T0, T2, False),
+            (7, "k2@x", T2, OPEN_END, True),
+        ],
+        key=repr,
+    )
