@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chronodim.functions.timeutil import month_label
 from chronodim.operators import facts as fx
-from chronodim.operators.temporal import current_rows, valid_versions, version_order
+from chronodim.operators.temporal import current_rows, version_order
 from chronodim.sources.tables import read_table
 from chronodim.spec import CUSTOMER
 
@@ -136,5 +136,4 @@ __all__ = [
     "facts_on_version_boundary",
     "purchase_fact_load",
     "late_fact_report",
-    "valid_versions",
 ]
