@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronodim.operators import facts as fx
 from chronodim.operators import scd
 from chronodim.operators import versioning as vs
 from chronodim.plans.versioning import RUN_TIME
+from chronodim.sources import landing as ld
 from chronodim.sources.tables import read_table
 from chronodim.spec import CUSTOMER
 from chronodim.streaming.store import BatchStore
@@ -80,3 +82,36 @@ def type2_refresh_run(spark: SparkSession, base_dir: str, out_root: str, now=RUN
         through = through.select(F.coalesce(F.col("through"), F.lit(done)).alias("through"))
     store.write("_consumed_feed", run, through)
     return run
+
+
+def landing_load_run(spark: SparkSession, base_dir: str, out_root: str) -> int:
+    """One landing load: parse the first version of every selected path not
+    loaded by an earlier run, append its rows to the staging table, write the
+    quarantine report of rejected files and record the paths as loaded."""
+    store = _store(spark, out_root)
+    run = _next_run(store, "_loaded_paths")
+    lines = ld.first_versions(read_table(spark, base_dir, "landing_lines"))
+    seen = current(spark, out_root, "_loaded_paths")
+    if seen is not None:
+        lines = lines.join(seen, "file_path", "left_anti")
+    staged = current(spark, out_root, "staged_customers")
+    rows = ld.parse_customer_lines(lines)
+    store.write("staged_customers", run, rows if staged is None else staged.unionByName(rows))
+    store.write("rejected_files", run, ld.rejected_files(lines))
+    paths = lines.select("file_path").distinct()
+    store.write("_loaded_paths", run, paths if seen is None else seen.unionByName(paths))
+    return run
+
+
+def fact_load_run(spark: SparkSession, base_dir: str, out_root: str) -> int:
+    """One fact load: validate purchases not loaded yet (redelivered ids are
+    dropped, also across runs) and write the fact table with them added."""
+    store = _store(spark, out_root)
+    run = _next_run(store, "purchase_facts")
+    loaded = current(spark, out_root, "purchase_facts")
+    new = fx.validated_facts(read_table(spark, base_dir, "purchase_facts"))
+    if loaded is not None:
+        new = new.join(loaded.select("purchase_id"), "purchase_id", "left_anti")
+        new = loaded.unionByName(new)
+    store.write("purchase_facts", run, new)
+    return run

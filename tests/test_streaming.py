@@ -172,3 +172,16 @@ def test_landing_to_dimension_stream_equals_batch(spark, small_dir):
 
     expected = scd.type1_load(dimension.scd1_blank_load(spark, small_dir), landing.landing_csv_load(spark, small_dir))
     assert_same(spark_rows(jobs.landing_to_dimension_stream(spark, small_dir)), spark_rows(expected))
+
+
+def test_landing_and_fact_runs_load_once(spark, small_dir):
+    from chronodim.plans import facts, landing, runs
+
+    out = tempfile.mkdtemp(prefix="runs-")
+    runs.landing_load_run(spark, small_dir, out)
+    runs.landing_load_run(spark, small_dir, out)
+    assert_same(spark_rows(runs.current(spark, out, "staged_customers")), spark_rows(landing.landing_csv_load(spark, small_dir)))
+    assert runs.current(spark, out, "rejected_files").count() == 0
+    runs.fact_load_run(spark, small_dir, out)
+    runs.fact_load_run(spark, small_dir, out)
+    assert_same(spark_rows(runs.current(spark, out, "purchase_facts")), spark_rows(facts.purchase_fact_load(spark, small_dir)))
