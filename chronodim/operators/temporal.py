@@ -14,9 +14,10 @@ key, which explodes for a hot key such as a shared guest account. Instead:
    memory bounded by the overlap depth, never the key's size).
 2. :func:`as_of_join` unions facts with segments and takes, per key, the last
    segment started at or before each fact with a running ``last`` window. No
-   pairs are formed. Keys with many facts are salted by calendar month, each of
-   their segments copied into the months it covers, so one hot key spreads
-   over many tasks.
+   pairs are formed. A key with many facts is cut into time slices of about
+   ``hot_key_facts`` facts each, its segments copied into the slices they
+   cover, so one hot key spreads over many tasks. Segments are disjoint, so
+   the copies number about segments plus slices.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from chronodim.spec import CUSTOMER, DimensionSpec
 
 _EPOCH = "1970-01-01 00:00:00"
 
-# Facts per key above which a key is split by calendar month.
+# Facts per key above which a key is cut into time slices (also the slice size).
 DEFAULT_HOT_KEY_FACTS = 200_000
 
 
@@ -175,8 +176,12 @@ def visible_segments(
     )
 
 
-def _month_index(col: Column) -> Column:
-    return F.year(col) * 12 + F.month(col) - 1
+def _slice_of(t: Column) -> Column:
+    """Slice of time ``t`` within a hot key's ``[_lo, _hi]`` cut into ``_slices``
+    equal spans. Monotone in ``t``, so a segment's slices are those of its bounds."""
+    span = (to_micros(F.col("_hi")) - to_micros(F.col("_lo")) + F.lit(1)).cast("double")
+    offset = (to_micros(t) - to_micros(F.col("_lo"))).cast("double")
+    return F.floor(offset / span * F.col("_slices")).cast("long")
 
 
 def as_of_join(
@@ -198,7 +203,7 @@ def as_of_join(
 
     Plan: facts and segments are unioned and shuffled once by
     ``(key, slice)``; one sorted window pass attaches the segment. ``slice``
-    is the calendar month for hot keys (more than ``hot_key_facts`` facts,
+    is a time slice for hot keys (more than ``hot_key_facts`` facts,
     found with a two-column partial aggregation over ``hot_source``, by default
     the facts themselves) and 0 otherwise; facts without key or time get a
     hash slice, since they match nothing. ``segments`` may pass the result of
@@ -216,16 +221,16 @@ def as_of_join(
         .groupBy(F.col(fact_key).alias("_hk"))
         .agg(F.count("*").alias("_n"), F.min(fact_time).alias("_lo"), F.max(fact_time).alias("_hi"))
         .where(F.col("_n") >= hot_key_facts)
-        .select("_hk", "_lo", "_hi")
+        .select("_hk", "_lo", "_hi", F.ceil(F.col("_n") / F.lit(hot_key_facts)).cast("long").alias("_slices"))
     )
     key_type = segs.schema[spec.key].dataType
     matchable = F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull()
     payload = F.struct(*[F.col(c) for c in facts.columns])
     probes = facts.join(hot, facts[fact_key] == hot["_hk"], "left").select(
         F.when(matchable, F.col(fact_key).cast(key_type)).alias("_k"),
-        F.when(F.col("_hk").isNotNull(), _month_index(F.col(fact_time)))
+        F.when(F.col("_hk").isNotNull(), _slice_of(F.col(fact_time)))
         .when(matchable, F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(1024)).cast("int"))
+        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(1024)))
         .alias("_slice"),
         F.col(fact_time).alias("_t"),
         F.lit(1).alias("_kind"),
@@ -239,14 +244,14 @@ def as_of_join(
     hi = F.least(F.col("seg_end") - one_us, F.col("_hi"))
     slices = F.when(
         F.col("_hk").isNotNull(),
-        F.when(lo <= hi, F.sequence(_month_index(lo), _month_index(hi))),
-    ).otherwise(F.array(F.lit(0)))
+        F.when(lo <= hi, F.sequence(_slice_of(lo), _slice_of(hi))),
+    ).otherwise(F.array(F.lit(0).cast("long")))
     seg_rows = (
-        segs_h.withColumn("_slices", slices)
-        .where(F.col("_slices").isNotNull())
+        segs_h.withColumn("_slice_ids", slices)
+        .where(F.col("_slice_ids").isNotNull())
         .select(
             F.col(spec.key).alias("_k"),
-            F.explode("_slices").alias("_slice"),
+            F.explode("_slice_ids").alias("_slice"),
             F.col("seg_start").alias("_t"),
             F.lit(0).alias("_kind"),
             seg_struct.cast(seg_type).alias("_seg"),
