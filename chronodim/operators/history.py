@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronodim.functions.timeutil import to_micros
-from chronodim.operators.temporal import from_micros
+from chronodim.operators.temporal import time_slice, from_micros
 from chronodim.spec import CUSTOMER, DimensionSpec
 
 
@@ -24,19 +24,69 @@ def sequence_order(spec: DimensionSpec = CUSTOMER) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def with_previous(history: DataFrame, spec: DimensionSpec = CUSTOMER, columns: list[str] | None = None) -> DataFrame:
-    """Each version with ``prev_<col>`` taken from the version before it in key order."""
+# Versions per key above which a key's sequence is cut into time slices.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+
+
+def with_previous(
+    history: DataFrame,
+    spec: DimensionSpec = CUSTOMER,
+    columns: list[str] | None = None,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+) -> DataFrame:
+    """Each version with ``prev_<col>`` from the version before it in key order,
+    and ``_has_prev`` telling whether there is one.
+
+    The lag runs per key, except that a key with at least ``hot_key_rows``
+    versions is cut into slices of its start times with about that many
+    versions each: the lag then runs per slice, and the first version of a
+    slice takes the last version of the previous slice (one aggregate row per
+    slice). Slices follow start order, so the result equals one lag per key.
+    The lists broadcast here hold at most one row per slice, fewer than
+    ``2 * rows / hot_key_rows``.
+    """
     columns = columns or list(spec.attributes)
-    w = Window.partitionBy(spec.key).orderBy(*sequence_order(spec))
-    out = history.withColumn("_pos", F.row_number().over(w))
+    k, start = spec.key, spec.start
+    order_cols = [spec.start, spec.end, *spec.attributes, spec.current]
+    hot = (
+        history.groupBy(F.col(k).alias("_hk"))
+        .agg(F.count("*").alias("_n"), F.min(start).alias("_lo"), F.max(start).alias("_hi"))
+        .where(F.col("_n") >= hot_key_rows)
+        .select("_hk", "_lo", "_hi", F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("long").alias("_slices"))
+    )
+    h = history.join(F.broadcast(hot), history[k] == hot["_hk"], "left")
+    piece = (
+        F.when(F.col("_hk").isNull(), F.lit(0).cast("long"))
+        .when(F.col(start).isNull(), F.lit(-1).cast("long"))
+        .otherwise(time_slice(F.col(start)))
+    )
+    h = h.withColumn("_slice", piece)
+    w = Window.partitionBy(k, "_slice").orderBy(*sequence_order(spec))
+    h = h.withColumn("_rn", F.row_number().over(w))
+    for c in columns:
+        h = h.withColumn(f"prev_{c}", F.lag(c).over(w))
+    last = (
+        h.where(F.col("_hk").isNotNull())
+        .groupBy(k, "_slice")
+        .agg(F.max_by(F.struct(*columns), F.struct(*order_cols)).alias("_last"))
+    )
+    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(k).orderBy("_slice"))).select(
+        F.col(k).alias("_ck"), F.col("_slice").alias("_cs"), "_carry"
+    )
+    h = h.join(F.broadcast(carry), (h[k] == carry["_ck"]) & (h["_slice"] == carry["_cs"]), "left")
+    first_of_slice = (F.col("_rn") == 1) & F.col("_carry").isNotNull()
     for c in columns:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    return out
+        h = h.withColumn(f"prev_{c}", F.when(first_of_slice, F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}")))
+    h = h.withColumn("_has_prev", (F.col("_rn") > 1) | F.col("_carry").isNotNull())
+    return h.drop("_hk", "_lo", "_hi", "_slices", "_slice", "_rn", "_ck", "_cs", "_carry")
 
 
-def consecutive_pairs(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+def consecutive_pairs(
+    history: DataFrame, spec: DimensionSpec = CUSTOMER, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
     """Pairs of consecutive versions (the later one with ``prev_`` columns), first versions dropped."""
-    return with_previous(keyed_distinct(history, spec), spec).where(F.col("_pos") > 1)
+    pairs = with_previous(keyed_distinct(history, spec), spec, hot_key_rows=hot_key_rows)
+    return pairs.where(F.col("_has_prev")).drop("_has_prev")
 
 
 def attribute_differs(col: str) -> Column:

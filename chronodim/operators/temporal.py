@@ -176,7 +176,7 @@ def visible_segments(
     )
 
 
-def _slice_of(t: Column) -> Column:
+def time_slice(t: Column) -> Column:
     """Slice of time ``t`` within a hot key's ``[_lo, _hi]`` cut into ``_slices``
     equal spans. Monotone in ``t``, so a segment's slices are those of its bounds."""
     span = (to_micros(F.col("_hi")) - to_micros(F.col("_lo")) + F.lit(1)).cast("double")
@@ -226,9 +226,10 @@ def as_of_join(
     key_type = segs.schema[spec.key].dataType
     matchable = F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull()
     payload = F.struct(*[F.col(c) for c in facts.columns])
-    probes = facts.join(hot, facts[fact_key] == hot["_hk"], "left").select(
+    # At most one row per rows/hot_key_facts facts: a bounded list to broadcast.
+    probes = facts.join(F.broadcast(hot), facts[fact_key] == hot["_hk"], "left").select(
         F.when(matchable, F.col(fact_key).cast(key_type)).alias("_k"),
-        F.when(F.col("_hk").isNotNull(), _slice_of(F.col(fact_time)))
+        F.when(F.col("_hk").isNotNull(), time_slice(F.col(fact_time)))
         .when(matchable, F.lit(0))
         .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(1024)))
         .alias("_slice"),
@@ -238,13 +239,13 @@ def as_of_join(
         payload.alias("_fact"),
     )
 
-    segs_h = segs.join(hot, segs[spec.key] == hot["_hk"], "left")
+    segs_h = segs.join(F.broadcast(hot), segs[spec.key] == hot["_hk"], "left")
     one_us = F.expr("INTERVAL 1 MICROSECOND")
     lo = F.greatest(F.col("seg_start"), F.col("_lo"))
     hi = F.least(F.col("seg_end") - one_us, F.col("_hi"))
     slices = F.when(
         F.col("_hk").isNotNull(),
-        F.when(lo <= hi, F.sequence(_slice_of(lo), _slice_of(hi))),
+        F.when(lo <= hi, F.sequence(time_slice(lo), time_slice(hi))),
     ).otherwise(F.array(F.lit(0).cast("long")))
     seg_rows = (
         segs_h.withColumn("_slice_ids", slices)

@@ -77,3 +77,13 @@ def test_point_in_time_hot_key_path(spark, small_dir):
     plain = fx.revenue_by_version_attribute(fx.attribute_facts(f, h), "city")
     salted = fx.revenue_by_version_attribute(fx.attribute_facts(f, h, hot_key_facts=2), "city")
     assert_same(spark_rows(plain), spark_rows(salted))
+
+
+def test_sliced_lag_equals_plain_lag(spark, small_dir):
+    """Cutting hot keys into time slices does not change consecutive-version pairs."""
+    from chronodim.operators import history as hx
+
+    h = read_table(spark, small_dir, "customer_versions")
+    plain = hx.consecutive_pairs(h, hot_key_rows=10**9)
+    sliced = hx.consecutive_pairs(h, hot_key_rows=2)
+    assert_same(spark_rows(plain), spark_rows(sliced))
