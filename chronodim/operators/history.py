@@ -33,6 +33,7 @@ def with_previous(
     spec: DimensionSpec = CUSTOMER,
     columns: list[str] | None = None,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    keep_slices: bool = False,
 ) -> DataFrame:
     """Each version with ``prev_<col>`` from the version before it in key order,
     and ``_has_prev`` telling whether there is one.
@@ -43,7 +44,8 @@ def with_previous(
     slice takes the last version of the previous slice (one aggregate row per
     slice). Slices follow start order, so the result equals one lag per key.
     The lists broadcast here hold at most one row per slice, fewer than
-    ``2 * rows / hot_key_rows``.
+    ``2 * rows / hot_key_rows``. With ``keep_slices`` the slice columns
+    (``_slice``, and ``_hk`` set for hot keys) stay for further sliced passes.
     """
     columns = columns or list(spec.attributes)
     k, start = spec.key, spec.start
@@ -78,7 +80,8 @@ def with_previous(
     for c in columns:
         h = h.withColumn(f"prev_{c}", F.when(first_of_slice, F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}")))
     h = h.withColumn("_has_prev", (F.col("_rn") > 1) | F.col("_carry").isNotNull())
-    return h.drop("_hk", "_lo", "_hi", "_slices", "_slice", "_rn", "_ck", "_cs", "_carry")
+    h = h.drop("_lo", "_hi", "_slices", "_rn", "_ck", "_cs", "_carry")
+    return h if keep_slices else h.drop("_hk", "_slice")
 
 
 def consecutive_pairs(
@@ -93,25 +96,50 @@ def attribute_differs(col: str) -> Column:
     return ~F.col(col).eqNullSafe(F.col(f"prev_{col}"))
 
 
-def compact(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
-    """Merge maximal runs of consecutive versions with identical attributes."""
-    base = keyed_distinct(history, spec)
-    w = Window.partitionBy(spec.key).orderBy(*sequence_order(spec))
-    prev_same = reduce(
-        lambda a, b: a & b,
-        [F.col(a).eqNullSafe(F.lag(a).over(w)) for a in spec.attributes],
+def compact(history: DataFrame, spec: DimensionSpec = CUSTOMER, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Merge maximal runs of consecutive versions with identical attributes.
+
+    A run starts at a version without predecessor or whose attributes differ
+    from it; each version belongs to the latest run start at or before it.
+    Both steps run per time slice for hot keys (see :func:`with_previous`),
+    the run start carried over from earlier slices, so no key's versions
+    need to meet in one task.
+    """
+    k, attrs = spec.key, list(spec.attributes)
+    order = F.struct(*[F.col(c) for c in (spec.start, spec.end, *attrs, spec.current)])
+    p = with_previous(keyed_distinct(history, spec), spec, attrs, hot_key_rows, keep_slices=True)
+    differs = reduce(lambda a, b: a | b, [attribute_differs(a) for a in attrs])
+    p = p.withColumn("_order", order).withColumn("_new", ~F.col("_has_prev") | differs)
+    running = (
+        Window.partitionBy(k, "_slice")
+        .orderBy(*sequence_order(spec))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    p = p.withColumn("_run_local", F.last(F.when(F.col("_new"), F.col("_order")), ignorenulls=True).over(running))
+    starts = (
+        p.where(F.col("_hk").isNotNull())
+        .groupBy(k, "_slice")
+        .agg(F.max(F.when(F.col("_new"), F.col("_order"))).alias("_slice_run"))
+    )
+    before = Window.partitionBy(k).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = starts.withColumn("_carry_run", F.last("_slice_run", ignorenulls=True).over(before)).select(
+        F.col(k).alias("_ck"), F.col("_slice").alias("_cs"), "_carry_run"
     )
-    starts_run = F.when(F.row_number().over(w) == 1, F.lit(1)).when(prev_same, F.lit(0)).otherwise(F.lit(1))
-    marked = base.withColumn("_new", starts_run).withColumn("_pos", F.row_number().over(w))
-    marked = marked.withColumn(
-        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # One row per hot slice, fewer than 2 * rows / hot_key_rows: bounded.
+    p = p.join(F.broadcast(carry), (p[k] == carry["_ck"]) & (p["_slice"] == carry["_cs"]), "left")
+    p = p.withColumn("_run", F.coalesce(F.col("_run_local"), F.col("_carry_run")))
+    last = F.max_by(F.struct(F.col(spec.end), F.col(spec.current)), F.col("_order"))
+    return (
+        p.groupBy(k, "_run")
+        .agg(*[F.first(a).alias(a) for a in attrs], last.alias("_last"))
+        .select(
+            k,
+            *attrs,
+            F.col(f"_run.{spec.start}").alias(spec.start),
+            F.col(f"_last.{spec.end}").alias(spec.end),
+            F.col(f"_last.{spec.current}").alias(spec.current),
+        )
     )
-    return marked.groupBy(spec.key, "_run").agg(
-        *[F.first(a).alias(a) for a in spec.attributes],
-        F.min_by(spec.start, "_pos").alias(spec.start),
-        F.max_by(spec.end, "_pos").alias(spec.end),
-        F.max_by(spec.current, "_pos").alias(spec.current),
-    ).select(*spec.history_columns)
 
 
 def bounded(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:

@@ -87,3 +87,10 @@ def test_sliced_lag_equals_plain_lag(spark, small_dir):
     plain = hx.consecutive_pairs(h, hot_key_rows=10**9)
     sliced = hx.consecutive_pairs(h, hot_key_rows=2)
     assert_same(spark_rows(plain), spark_rows(sliced))
+
+
+def test_sliced_compaction_equals_plain(spark, small_dir):
+    from chronodim.operators import history as hx
+
+    h = read_table(spark, small_dir, "customer_versions")
+    assert_same(spark_rows(hx.compact(h, hot_key_rows=10**9)), spark_rows(hx.compact(h, hot_key_rows=2)))
