@@ -149,27 +149,51 @@ def bounded(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     )
 
 
-def overlap_counts(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+def overlap_counts(history: DataFrame, spec: DimensionSpec = CUSTOMER, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Per key, the number of unordered pairs of versions sharing an instant.
 
     Counted without forming pairs: a running sum over start (+1) and end (-1)
     events gives, at each start, how many earlier-started versions are still
     open. Ends sort before starts at the same instant (half-open intervals).
+    For a key with at least ``hot_key_rows`` versions the running sum runs per
+    time slice of the events, plus the events of all earlier slices (one
+    aggregate row per slice), so the key's events need not meet in one task.
     """
+    k = spec.key
     rows = bounded(history, spec)
-    starts = rows.select(spec.key, F.col(spec.start).alias("_t"), F.lit(1).alias("_kind"), F.lit(1).alias("_delta"))
-    ends = rows.select(spec.key, F.col(spec.end).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_delta"))
+    starts = rows.select(k, F.col(spec.start).alias("_t"), F.lit(1).alias("_kind"), F.lit(1).alias("_delta"))
+    ends = rows.select(k, F.col(spec.end).alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_delta"))
+    events = starts.unionByName(ends)
+    hot = (
+        rows.groupBy(F.col(k).alias("_hk"))
+        .agg(F.count("*").alias("_n"), F.min(spec.start).alias("_lo"), F.max(spec.start).alias("_hi"))
+        .where(F.col("_n") >= hot_key_rows)
+        .select("_hk", "_lo", "_hi", F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("long").alias("_slices"))
+    )
+    # Slices span the key's starts; later ends (up to the open end) land in
+    # further slices, which keeps the slice order equal to time order.
+    # At most one row per hot_key_rows versions: a bounded list to broadcast.
+    events = events.join(F.broadcast(hot), events[k] == hot["_hk"], "left").withColumn(
+        "_slice", F.when(F.col("_hk").isNull(), F.lit(0).cast("long")).otherwise(time_slice(F.col("_t")))
+    )
     w = (
-        Window.partitionBy(spec.key)
+        Window.partitionBy(k, "_slice")
         .orderBy("_t", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    events = starts.unionByName(ends).withColumn("_open", F.sum("_delta").over(w))
+    events = events.withColumn("_open_local", F.sum("_delta").over(w))
+    totals = events.where(F.col("_hk").isNotNull()).groupBy(k, "_slice").agg(F.sum("_delta").alias("_total"))
+    before = Window.partitionBy(k).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.withColumn("_carry", F.sum("_total").over(before)).select(
+        F.col(k).alias("_ck"), F.col("_slice").alias("_cs"), "_carry"
+    )
+    events = events.join(F.broadcast(carry), (events[k] == carry["_ck"]) & (events["_slice"] == carry["_cs"]), "left")
+    open_now = F.col("_open_local") + F.coalesce(F.col("_carry"), F.lit(0))
     # At a start event the running sum includes the version itself.
     return (
         events.where(F.col("_kind") == 1)
-        .groupBy(spec.key)
-        .agg(F.sum(F.col("_open") - 1).cast("long").alias("overlaps"))
+        .groupBy(k)
+        .agg(F.sum(open_now - 1).cast("long").alias("overlaps"))
     )
 
 

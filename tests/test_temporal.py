@@ -94,3 +94,10 @@ def test_sliced_compaction_equals_plain(spark, small_dir):
 
     h = read_table(spark, small_dir, "customer_versions")
     assert_same(spark_rows(hx.compact(h, hot_key_rows=10**9)), spark_rows(hx.compact(h, hot_key_rows=2)))
+
+
+def test_sliced_overlap_counts_equal_plain(spark, small_dir):
+    from chronodim.operators import history as hx
+
+    h = hx.keyed_distinct(read_table(spark, small_dir, "customer_versions"))
+    assert_same(spark_rows(hx.overlap_counts(h, hot_key_rows=10**9)), spark_rows(hx.overlap_counts(h, hot_key_rows=2)))
