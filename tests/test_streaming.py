@@ -185,3 +185,22 @@ def test_landing_and_fact_runs_load_once(spark, small_dir):
     runs.fact_load_run(spark, small_dir, out)
     runs.fact_load_run(spark, small_dir, out)
     assert_same(spark_rows(runs.current(spark, out, "purchase_facts")), spark_rows(facts.purchase_fact_load(spark, small_dir)))
+
+
+def test_without_hold_back_each_micro_batch_applies_at_once(spark, small_dir):
+    dim = read_table(spark, small_dir, "dim_customer")
+    staged = read_table(spark, small_dir, "staged_customers")
+    times = sorted(r[0] for r in staged.select("file_time").distinct().collect())
+    stream = jobs.OrderedBatchStream(
+        spark,
+        tempfile.mkdtemp(prefix="work-"),
+        {"dimension": dim},
+        "file_time",
+        lambda state, rows: ({"dimension": scd.type1_load(state["dimension"], rows)}, {}),
+        list(jobs.LINE_ID),
+        hold_back=False,
+    )
+    stream.process(staged.where(F.col("file_time") <= F.lit(times[1])), 0)
+    stream.process(staged, 1)
+    state = stream.store.read("dimension", 1)
+    assert_same(spark_rows(state), spark_rows(scd.type1_load(dim, staged)))
