@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronodim.operators import changes as ch
 from chronodim.operators import facts as fx
 from chronodim.operators import scd
 from chronodim.operators import versioning as vs
@@ -38,27 +39,91 @@ def current(spark: SparkSession, out_root: str, name: str) -> DataFrame | None:
     return None if last is None else store.read(name, last)
 
 
+def _unconsumed_staging(spark: SparkSession, base_dir: str, out_root: str):
+    """Staged rows of batches no earlier run consumed, and the previous mark."""
+    staged = read_table(spark, base_dir, "staged_customers")
+    mark = current(spark, out_root, "_consumed_staging")
+    done = mark.first()["through"] if mark is not None else None
+    if done is not None:
+        staged = staged.where(F.col("file_time") > F.lit(done))
+    return staged, done
+
+
+def _consumed_mark(staged: DataFrame, done) -> DataFrame:
+    through = staged.agg(F.max("file_time").alias("through"))
+    if done is not None:
+        through = through.select(F.coalesce(F.col("through"), F.lit(done)).alias("through"))
+    return through
+
+
+def _table_or_start(spark: SparkSession, out_root: str, name: str, start: DataFrame) -> DataFrame:
+    table = current(spark, out_root, name)
+    return start if table is None else table
+
+
 def scheduled_type1_run(spark: SparkSession, base_dir: str, out_root: str) -> int:
     """One scheduled Type 1 run: apply the staged batches not consumed yet to
     the current dimension, then write the dimension, the per-batch counts and
     the consumed mark. Returns the run number."""
     store = _store(spark, out_root)
     run = _next_run(store, "_consumed_staging")
-    dim = current(spark, out_root, "dim_customer")
-    if dim is None:
-        dim = read_table(spark, base_dir, "dim_customer")
-    staged = read_table(spark, base_dir, "staged_customers")
-    mark = current(spark, out_root, "_consumed_staging")
-    if mark is not None:
-        done = mark.first()["through"]
-        if done is not None:
-            staged = staged.where(F.col("file_time") > F.lit(done))
+    dim = _table_or_start(spark, out_root, "dim_customer", read_table(spark, base_dir, "dim_customer"))
+    staged, done = _unconsumed_staging(spark, base_dir, out_root)
     store.write("dim_customer", run, scd.type1_load(dim, staged, CUSTOMER, "blank"))
     store.write("load_counts", run, scd.type1_batch_counts(dim, staged, CUSTOMER, "blank"))
-    through = staged.agg(F.max("file_time").alias("through"))
-    if mark is not None:
-        through = through.select(F.coalesce(F.col("through"), F.lit(mark.first()["through"])).alias("through"))
-    store.write("_consumed_staging", run, through)
+    store.write("_consumed_staging", run, _consumed_mark(staged, done))
+    return run
+
+
+def scheduled_type3_run(spark: SparkSession, base_dir: str, out_root: str) -> int:
+    """One scheduled Type 3 run: new staged batches into the previous-email table."""
+    store = _store(spark, out_root)
+    run = _next_run(store, "_consumed_staging")
+    start = read_table(spark, base_dir, "dim_customer_prev")
+    table = _table_or_start(spark, out_root, "dim_customer_prev", start)
+    staged, done = _unconsumed_staging(spark, base_dir, out_root)
+    out = scd.type3_load(table, staged, CUSTOMER, "previous_email", "email", "any_change")
+    store.write("dim_customer_prev", run, out.select(*start.columns))
+    store.write("_consumed_staging", run, _consumed_mark(staged, done))
+    return run
+
+
+def type4_chain_run(spark: SparkSession, base_dir: str, out_root: str, now=RUN_TIME) -> int:
+    """One Type 4 run: the current table restamped by the new staged batches,
+    written before the separate history, which versions every touched key.
+    The first run applies the pending change feed to the history first."""
+    store = _store(spark, out_root)
+    run = _next_run(store, "_consumed_staging")
+    history = current(spark, out_root, "customer_history")
+    if history is None:
+        start = read_table(spark, base_dir, "customer_versions")
+        history = vs.merge_change_set(start, vs.scd4_change_set(read_table(spark, base_dir, "customer_changes"), start, now))
+    dim = _table_or_start(spark, out_root, "dim_customer", read_table(spark, base_dir, "dim_customer"))
+    staged, done = _unconsumed_staging(spark, base_dir, out_root)
+    store.write("dim_customer", run, scd.type1_load(dim, staged, CUSTOMER, "always"))
+    store.write("customer_history", run, vs.version_events(history, vs.touch_events(staged)))
+    store.write("_consumed_staging", run, _consumed_mark(staged, done))
+    return run
+
+
+def type2_chain_run(spark: SparkSession, base_dir: str, out_root: str, now=RUN_TIME) -> int:
+    """One Type 2 run: the Type 1 load of the new staged batches, written
+    before the history that versions its changes, plus the net change feed
+    between the dimension before and after. The first run applies the pending
+    change feed to the history first."""
+    store = _store(spark, out_root)
+    run = _next_run(store, "_consumed_staging")
+    history = current(spark, out_root, "customer_versions")
+    if history is None:
+        start = read_table(spark, base_dir, "customer_versions")
+        history = vs.merge_change_set(start, vs.scd2_change_set(read_table(spark, base_dir, "customer_changes"), start, now))
+    dim = _table_or_start(spark, out_root, "dim_customer", read_table(spark, base_dir, "dim_customer"))
+    staged, done = _unconsumed_staging(spark, base_dir, out_root)
+    store.write("dim_customer", run, scd.type1_load(dim, staged, CUSTOMER, "blank"))
+    store.write("customer_changes", run, ch.capture_changes(dim, store.read("dim_customer", run)))
+    events = vs.type1_change_events(dim, staged, CUSTOMER, "blank")
+    store.write("customer_versions", run, vs.version_events(history, events))
+    store.write("_consumed_staging", run, _consumed_mark(staged, done))
     return run
 
 

@@ -204,3 +204,18 @@ def test_without_hold_back_each_micro_batch_applies_at_once(spark, small_dir):
     stream.process(staged, 1)
     state = stream.store.read("dimension", 1)
     assert_same(spark_rows(state), spark_rows(scd.type1_load(dim, staged)))
+
+
+def test_type_runs_equal_batch_jobs(spark, small_dir):
+    from chronodim.plans import dimension, runs, versioning
+
+    out2, out3, out4 = (tempfile.mkdtemp(prefix=f"runs{i}-") for i in (2, 3, 4))
+    for _ in range(2):
+        runs.type2_chain_run(spark, small_dir, out2)
+        runs.scheduled_type3_run(spark, small_dir, out3)
+        runs.type4_chain_run(spark, small_dir, out4)
+    assert_same(spark_rows(runs.current(spark, out2, "customer_versions")), spark_rows(versioning.type2_end_to_end(spark, small_dir)))
+    assert_same(spark_rows(runs.current(spark, out3, "dim_customer_prev")), spark_rows(dimension.scd3_previous_email_load(spark, small_dir)))
+    assert_same(spark_rows(runs.current(spark, out4, "customer_history")), spark_rows(versioning.type4_end_to_end(spark, small_dir)))
+    assert_same(spark_rows(runs.current(spark, out4, "dim_customer")), spark_rows(dimension.scd4_current_upsert(spark, small_dir)))
+    assert runs._store(spark, out2).read("customer_changes", 1).count() == 0
