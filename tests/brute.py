@@ -52,10 +52,24 @@ def batches(staged_rows):
     return out
 
 
-def type1(dim_rows, staged_rows, rule):
-    """dim rows: dicts with customer_id, ATTRS, update_timestamp. Returns tuples."""
+def type1(dim_rows, staged_rows, rule, insert_every_new_row=False):
+    """dim rows: dicts with customer_id, ATTRS, update_timestamp. Returns tuples.
+
+    With ``insert_every_new_row`` every line of a key not stored yet is
+    inserted, as a plain MERGE does with several unmatched source rows.
+    """
     table = [[r["customer_id"], tuple(r[a] for a in ATTRS), r["update_timestamp"]] for r in dim_rows]
     for t, rows in batches(staged_rows):
+        if insert_every_new_row:
+            stored = {row[0] for row in table if row[0] is not None}
+            lines = {}
+            for r in staged_rows:
+                if r["file_time"] == t and r["customer_id"] is not None and r["customer_id"] not in stored:
+                    lines[(r["source_file"], r["line_no"])] = r
+            new_keys = {r["customer_id"] for r in lines.values()}
+            for r in lines.values():
+                table.append([r["customer_id"], tuple(r[a] for a in ATTRS), t])
+            rows = [(k, v) for k, v in rows if k is None or k not in new_keys]
         index = defaultdict(list)
         for row in table:
             if row[0] is not None:

@@ -106,3 +106,50 @@ def test_type2_and_type4_chains(spark, small_dir, inputs):
             inputs["dim_customer"], inputs["staged_customers"], start(spark, small_dir).collect(), kind, OPEN_END
         )
         assert_same(spark_rows(job(spark, small_dir)), expected)
+
+
+def test_plain_merge_load(spark, small_dir, inputs):
+    actual = spark_rows(dimension.scd1_plain_merge_load(spark, small_dir))
+    expected = brute.type1(inputs["dim_customer"], inputs["staged_customers"], "blank", insert_every_new_row=True)
+    assert_same(actual, expected)
+
+
+def test_snapshot_feed_round_trip(spark, small_dir, inputs):
+    """Applying the derived feed to the stored dimension gives the loaded dimension."""
+    from collections import Counter
+
+    from chronodim.plans import versioning
+
+    state = Counter(tuple(r[c] for c in ("customer_id", *brute.ATTRS, "update_timestamp")) for r in inputs["dim_customer"] if r["customer_id"] is not None)
+    for r in versioning.snapshot_change_feed(spark, small_dir).collect():
+        row = tuple(r)[:9]
+        state[row] += 1 if r.change_action == "INSERT" else -1
+    after = Counter(r for r in brute.type1(inputs["dim_customer"], inputs["staged_customers"], "blank") if r[0] is not None)
+    assert +state == after
+
+
+def test_attribution_after_refresh(spark, small_dir):
+    """Revenue by city against the refreshed history, by brute force over all valid versions."""
+    import decimal
+    from collections import defaultdict
+
+    from chronodim.plans import versioning
+
+    history = versioning.type2_end_to_end(spark, small_dir).collect()
+    by_key = defaultdict(list)
+    for v in history:
+        if v.customer_id is not None and v.start_time is not None and v.end_time is not None:
+            by_key[v.customer_id].append(v)
+    facts = {r.purchase_id: r for r in read_table(spark, small_dir, "purchase_facts").collect()}
+    sums = defaultdict(lambda: [0, decimal.Decimal("0")])
+
+    def pref(v):
+        return (-v.start_time.timestamp(), *[(getattr(v, a) is not None, getattr(v, a) or "") for a in brute.ATTRS])
+
+    for f in facts.values():
+        valid = [v for v in by_key.get(f.customer_id, []) if v.start_time <= f.purchased_at < v.end_time]
+        key = (min(valid, key=pref).city, True) if valid else (None, False)
+        sums[key][0] += 1
+        sums[key][1] += f.amount
+    expected = [(c, a, n, total) for (c, a), (n, total) in sums.items()]
+    assert_same(spark_rows(versioning.attribution_after_refresh(spark, small_dir)), expected)
