@@ -10,8 +10,9 @@ Joining every fact to every version of its key would emit all pairs within a
 key, which explodes for a hot key such as a shared guest account. Instead:
 
 1. :func:`visible_segments` turns the versions of each key into disjoint
-   "visible" segments with one sorted sweep per key (heap of open versions,
-   memory bounded by the overlap depth, never the key's size).
+   "visible" segments. Keys without overlapping versions use their versions
+   as they are; the others get one sorted sweep per key (heap of open
+   versions, memory bounded by the overlap depth, never the key's size).
 2. :func:`as_of_join` unions facts with segments and takes, per key, the last
    segment started at or before each fact with a running ``last`` window. No
    pairs are formed. A key with many facts is cut into time slices of about
@@ -137,21 +138,35 @@ def _make_sweep(attributes: list[str], payload: list[str]):
 
 
 def visible_segments(
-    history: DataFrame, spec: DimensionSpec = CUSTOMER, version_columns: list[str] | None = None
+    history: DataFrame,
+    spec: DimensionSpec = CUSTOMER,
+    version_columns: list[str] | None = None,
+    sweep_all: bool = False,
 ) -> DataFrame:
     """Disjoint segments ``[seg_start, seg_end)`` per key, each carrying the
     ``version_columns`` of the version that a fact inside it belongs to.
 
-    One shuffle by key and one sorted pass; a version's columns travel with it
-    through the sweep, so no join back to the history is needed.
+    A key whose valid versions do not overlap needs no sweep: each version is
+    its own segment. Only keys with overlapping versions (found by a pair-free
+    running count) go through the sorted per-key sweep in ``mapInPandas``,
+    where a version's columns travel with it, so no join back to the history
+    is needed. ``sweep_all`` sends every key through the sweep.
     """
+    from chronodim.operators.history import overlap_counts
+
     k, s, e = spec.key, spec.start, spec.end
     version_columns = version_columns or spec.history_columns
     payload = list(version_columns)
     attrs = list(spec.attributes)
     versions = valid_versions(history, spec)
+    if sweep_all:
+        clean, dirty = None, versions
+    else:
+        dirty_keys = overlap_counts(versions, spec).where(F.col("overlaps") > 0).select(k)
+        clean = versions.join(dirty_keys, k, "left_anti")
+        dirty = versions.join(dirty_keys, k, "left_semi")
     sweep_in = (
-        versions.select(
+        dirty.select(
             F.col(k).cast("long").alias("_k"),
             to_micros(F.col(s)).alias("_vs"),
             to_micros(F.col(e)).alias("_ve"),
@@ -168,12 +183,15 @@ def visible_segments(
             for c in payload
         ]
     )
-    segments = sweep_in.mapInPandas(_make_sweep([f"_a_{a}" for a in attrs], payload), schema)
-    return segments.select(
+    swept = sweep_in.mapInPandas(_make_sweep([f"_a_{a}" for a in attrs], payload), schema).select(
         *[from_micros(F.col(c)).alias(c) if c in (s, e) else F.col(c) for c in payload],
         from_micros(F.col("seg_start")).alias("seg_start"),
         from_micros(F.col("seg_end")).alias("seg_end"),
     )
+    if clean is None:
+        return swept
+    direct = clean.select(*payload, F.col(s).alias("seg_start"), F.col(e).alias("seg_end"))
+    return direct.unionByName(swept)
 
 
 def time_slice(t: Column) -> Column:

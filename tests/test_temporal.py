@@ -101,3 +101,10 @@ def test_sliced_overlap_counts_equal_plain(spark, small_dir):
 
     h = hx.keyed_distinct(read_table(spark, small_dir, "customer_versions"))
     assert_same(spark_rows(hx.overlap_counts(h, hot_key_rows=10**9)), spark_rows(hx.overlap_counts(h, hot_key_rows=2)))
+
+
+def test_direct_segments_equal_swept(spark, data_root):
+    """Keys without overlapping versions skip the sweep without changing any segment."""
+    for base in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        h = read_table(spark, base, "customer_versions")
+        assert_same(spark_rows(visible_segments(h)), spark_rows(visible_segments(h, sweep_all=True)))
