@@ -16,6 +16,7 @@ from chronodim.operators import facts as fx
 from chronodim.operators import scd
 from chronodim.operators import versioning as vs
 from chronodim.operators.temporal import current_rows
+from chronodim.session import cut_lineage
 from chronodim.sources.tables import read_table
 from chronodim.spec import CUSTOMER
 
@@ -130,5 +131,8 @@ def type4_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
 def attribution_after_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue by city at purchase time against the fully refreshed history."""
     facts = read_table(spark, base_dir, "purchase_facts")
-    attributed = fx.attribute_facts(facts, type2_end_to_end(spark, base_dir))
+    # The refreshed history is read several times by the lookup; materialise it
+    # once in the shared checkpoint folder, as a written history table would be.
+    history = cut_lineage(type2_end_to_end(spark, base_dir))
+    attributed = fx.attribute_facts(facts, history)
     return fx.revenue_by_version_attribute(attributed, "city").select("city", "attributed", "purchases", "revenue")
