@@ -1,4 +1,4 @@
-"""Small hand-made inputs with NULLs, repeated keys and odd values."""
+"""Small hand-made inputs with NULLs, repeated keys and odd values (all rows made up for the tests)."""
 
 from __future__ import annotations
 

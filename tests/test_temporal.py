@@ -1,4 +1,4 @@
-"""Point-in-time lookups with overlapping versions and hot keys."""
+"""Point-in-time lookups with overlapping versions and hot keys (hand-made versions are made up)."""
 
 from __future__ import annotations
 
