@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, per-batch outputs and lineage cuts live below it, so
-    that a lost executor or a restarted job finds them again.
+    that a lost executor or a restarted job finds them again. A session that runs
+    on one machine alone gets a temporary folder if it names none.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        root = tempfile.mkdtemp(prefix="chronodim-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
