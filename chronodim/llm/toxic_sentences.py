@@ -34,12 +34,13 @@ def word_features(word: str) -> list[str]:
 class SentenceScorer:
     """Logistic sentence scores over ``weights`` of features, combined by noisy-or.
 
+    ``bias`` is fixed, so a sentence is clean unless its features have earned weight.
     ``leak`` is the log-odds of a toxic label without a known feature. Sentences
     without known features count as clean, so long clean texts don't add up.
     """
 
     weights: dict[str, float] = field(default_factory=dict)
-    bias: float = 0.0
+    bias: float = -4.0
     leak: float = -20.0
 
     def __post_init__(self) -> None:
@@ -82,23 +83,23 @@ def train(bags: list[list[list[int]]], labels: np.ndarray, names: list[str], rou
     row = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences]).astype(np.int64)
     col = np.array([f for s in sentences for f in s], np.int64)
     k, n = len(names), len(labels)
-    at = np.zeros(k + 2)  # weights, bias, leak
-    at[k:] = -2.0, -4.0
-    mean, square = np.zeros(k + 2), np.zeros(k + 2)
+    bias = SentenceScorer.bias
+    at = np.append(np.zeros(k), -4.0)  # weights and leak
+    mean, square = np.zeros(k + 1), np.zeros(k + 1)
     for step in range(1, rounds + 1):
-        logit = at[k] + np.bincount(row, at[col], len(sentences))
+        logit = bias + np.bincount(row, at[col], len(sentences))
         # Minus the log-probability that a document is clean, and the loss's slope along it.
-        evidence = np.bincount(documents, np.logaddexp(0, logit), n) + np.logaddexp(0, at[k + 1])
+        evidence = np.bincount(documents, np.logaddexp(0, logit), n) + np.logaddexp(0, at[k])
         slope = np.where(labels == 1, -1 / np.maximum(np.expm1(evidence), 1e-9), 1.0) / n
         by_sentence = slope[documents] / (1 + np.exp(-logit))
         gradient = np.concatenate([
             np.bincount(col, by_sentence[row], k) + 1e-5 * (np.sign(at[:k]) + at[:k]),
-            [by_sentence.sum(), (slope / (1 + np.exp(-at[k + 1]))).sum()],
+            [(slope / (1 + np.exp(-at[k]))).sum()],
         ])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         at -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-10)
-    return SentenceScorer(dict(zip(names, at[:k].tolist())), float(at[k]), float(at[k + 1]))
+    return SentenceScorer(dict(zip(names, at[:k].tolist())), bias, float(at[k]))
 
 
 def _association(toxic: np.ndarray, total: np.ndarray, positives: int, rows: int) -> np.ndarray:
@@ -121,7 +122,7 @@ def fit_scorer(
     label: str = "toxic",
     max_rows: int = 10_000,
     max_features: int = 300,
-    min_association: float = 25.0,
+    min_association: float = 8.0,
 ) -> SentenceScorer:
     """A scorer trained on the texts of ``df`` that ``labels`` (key, label) names.
 
