@@ -31,7 +31,7 @@ def crossing_pieces(model: sentencepiece.SentencePieceProcessor) -> list[str]:
 class ChunkEncoder:
     """Encodes texts chunk by chunk; the table holds at most ``max_chunks`` distinct chunks."""
 
-    def __init__(self, model: bytes, max_chunks: int = 200_000):
+    def __init__(self, model: bytes, max_chunks: int = 50_000):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.max_chunks = max_chunks
         self.table: dict[str, bytes] = {}
@@ -82,7 +82,8 @@ def encode_and_decode(
         begin, end = (
             i.to_bytes(4, "little") for i in (encoder.model.bos_id(), encoder.model.eos_id())
         )
-        for texts in batches:
+        # A few hundred texts at a time, as ids take more memory than their text.
+        for texts in (batch[at : at + 200] for batch in batches for at in range(0, len(batch), 200)):
             ids = [begin + encoder.encode(t or "") + end for t in texts]
             yield pd.DataFrame({
                 "piece_ids": ids,

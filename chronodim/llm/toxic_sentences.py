@@ -22,7 +22,7 @@ from chronodim.session import cut_lineage
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
-_MAX_KNOWN_WORDS = 500_000
+_MAX_KNOWN_WORDS = 100_000
 
 
 def word_features(word: str) -> list[str]:
@@ -146,7 +146,8 @@ def fit_scorer(
         return SentenceScorer()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        # Counts of a few hundred texts at a time fit beside the executor's heap.
+        for batch in (b[at : at + 300] for b in batches for at in range(0, len(b), 300)):
             total, toxic = Counter(), Counter()
             for body, mark in zip(batch["text"], batch["label"]):
                 found = {f for w in set(_WORD.findall(body.lower())) for f in word_features(w)}
