@@ -55,11 +55,6 @@ def normalized(col: Column, rule: str) -> Column:
     raise ValueError(f"rule {rule!r} is not an equivalence")
 
 
-def values_key(prefix_cols: list[Column]) -> Column:
-    """A struct of columns, usable for NULL-safe tuple equality and ordering."""
-    return F.struct(*prefix_cols)
-
-
 def py_differs(old, new, rule: str) -> bool:
     """The same rules on Python values, for the per-key folds."""
     if rule == "strict":

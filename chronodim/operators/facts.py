@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.functions.text import strip_white_space
+from chronodim.functions.text import simple_lower, strip_white_space
 from chronodim.functions.timeutil import floor_seconds_between, month_label
 from chronodim.operators.temporal import DEFAULT_HOT_KEY_FACTS, as_of_join
 from chronodim.spec import CUSTOMER, DimensionSpec
@@ -21,7 +21,7 @@ def unique_facts(facts: DataFrame) -> DataFrame:
 
 def normalize_channel(col: Column) -> Column:
     """Trimmed, lower-cased channel; ``unknown`` when NULL or empty."""
-    trimmed = F.lower(strip_white_space(col))
+    trimmed = simple_lower(strip_white_space(col))
     return F.when(trimmed.isNull() | (trimmed == ""), F.lit("unknown")).otherwise(trimmed)
 
 

@@ -43,7 +43,7 @@ def with_previous(
     versions each: the lag then runs per slice, and the first version of a
     slice takes the last version of the previous slice (one aggregate row per
     slice). Slices follow start order, so the result equals one lag per key.
-    The lists broadcast here hold at most one row per slice, fewer than
+    The lists joined here hold at most one row per slice, fewer than
     ``2 * rows / hot_key_rows``. With ``keep_slices`` the slice columns
     (``_slice``, and ``_hk`` set for hot keys) stay for further sliced passes.
     """
@@ -56,7 +56,7 @@ def with_previous(
         .where(F.col("_n") >= hot_key_rows)
         .select("_hk", "_lo", "_hi", F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("long").alias("_slices"))
     )
-    h = history.join(F.broadcast(hot), history[k] == hot["_hk"], "left")
+    h = history.join(hot, history[k] == hot["_hk"], "left")
     piece = (
         F.when(F.col("_hk").isNull(), F.lit(0).cast("long"))
         .when(F.col(start).isNull(), F.lit(-1).cast("long"))
@@ -75,7 +75,7 @@ def with_previous(
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(k).orderBy("_slice"))).select(
         F.col(k).alias("_ck"), F.col("_slice").alias("_cs"), "_carry"
     )
-    h = h.join(F.broadcast(carry), (h[k] == carry["_ck"]) & (h["_slice"] == carry["_cs"]), "left")
+    h = h.join(carry, (h[k] == carry["_ck"]) & (h["_slice"] == carry["_cs"]), "left")
     first_of_slice = (F.col("_rn") == 1) & F.col("_carry").isNotNull()
     for c in columns:
         h = h.withColumn(f"prev_{c}", F.when(first_of_slice, F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}")))
@@ -126,7 +126,7 @@ def compact(history: DataFrame, spec: DimensionSpec = CUSTOMER, hot_key_rows: in
         F.col(k).alias("_ck"), F.col("_slice").alias("_cs"), "_carry_run"
     )
     # One row per hot slice, fewer than 2 * rows / hot_key_rows: bounded.
-    p = p.join(F.broadcast(carry), (p[k] == carry["_ck"]) & (p["_slice"] == carry["_cs"]), "left")
+    p = p.join(carry, (p[k] == carry["_ck"]) & (p["_slice"] == carry["_cs"]), "left")
     p = p.withColumn("_run", F.coalesce(F.col("_run_local"), F.col("_carry_run")))
     last = F.max_by(F.struct(F.col(spec.end), F.col(spec.current)), F.col("_order"))
     return (
@@ -172,8 +172,8 @@ def overlap_counts(history: DataFrame, spec: DimensionSpec = CUSTOMER, hot_key_r
     )
     # Slices span the key's starts; later ends (up to the open end) land in
     # further slices, which keeps the slice order equal to time order.
-    # At most one row per hot_key_rows versions: a bounded list to broadcast.
-    events = events.join(F.broadcast(hot), events[k] == hot["_hk"], "left").withColumn(
+    # At most one row per hot_key_rows versions.
+    events = events.join(hot, events[k] == hot["_hk"], "left").withColumn(
         "_slice", F.when(F.col("_hk").isNull(), F.lit(0).cast("long")).otherwise(time_slice(F.col("_t")))
     )
     w = (
@@ -187,7 +187,7 @@ def overlap_counts(history: DataFrame, spec: DimensionSpec = CUSTOMER, hot_key_r
     carry = totals.withColumn("_carry", F.sum("_total").over(before)).select(
         F.col(k).alias("_ck"), F.col("_slice").alias("_cs"), "_carry"
     )
-    events = events.join(F.broadcast(carry), (events[k] == carry["_ck"]) & (events["_slice"] == carry["_cs"]), "left")
+    events = events.join(carry, (events[k] == carry["_ck"]) & (events["_slice"] == carry["_cs"]), "left")
     open_now = F.col("_open_local") + F.coalesce(F.col("_carry"), F.lit(0))
     # At a start event the running sum includes the version itself.
     return (

@@ -17,14 +17,14 @@ LINE_ID = ("source_file", "file_time", "line_no")
 BATCH_TIME = "file_time"
 
 
-def unique_lines(staged: DataFrame) -> DataFrame:
+def unique_lines(staged: DataFrame, *columns: str) -> DataFrame:
     """Staged rows with copies of one line removed.
 
     Rows equal in ``(source_file, file_time, line_no)`` are copies of one line,
-    identical in every column, so a hash aggregation over all columns
-    (combined map-side) removes them.
+    identical in every column, so a hash aggregation (combined map-side) removes
+    them. Given ``columns``, only these and the line's identity are read.
     """
-    return staged.distinct()
+    return (staged.select(*dict.fromkeys([*LINE_ID, *columns])) if columns else staged).distinct()
 
 
 def latest_per_key(
@@ -83,13 +83,14 @@ def next_later(ts: str, partition: list[str]) -> Column:
     """Smallest strictly later non-NULL ``ts`` within ``partition``; NULL when
     there is none or when ``ts`` itself is NULL.
 
-    A range frame over microseconds, so equal timestamps share one answer.
-    NULL timestamps sort first and never fall in the frame of a later row.
+    A range frame over microseconds, so equal timestamps share one answer. It
+    runs from the latest time down, so that Spark extends it row by row instead
+    of computing it anew. NULL timestamps sort last and fall in no frame.
     """
     w = (
         Window.partitionBy(*partition)
-        .orderBy(to_micros(F.col(ts)))
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(to_micros(F.col(ts)).desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     return F.when(F.col(ts).isNotNull(), F.min(ts).over(w))
 

@@ -244,8 +244,8 @@ def as_of_join(
     key_type = segs.schema[spec.key].dataType
     matchable = F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull()
     payload = F.struct(*[F.col(c) for c in facts.columns])
-    # At most one row per rows/hot_key_facts facts: a bounded list to broadcast.
-    probes = facts.join(F.broadcast(hot), facts[fact_key] == hot["_hk"], "left").select(
+    # At most one row per hot_key_facts facts; adaptive execution picks the join.
+    probes = facts.join(hot, facts[fact_key] == hot["_hk"], "left").select(
         F.when(matchable, F.col(fact_key).cast(key_type)).alias("_k"),
         F.when(F.col("_hk").isNotNull(), time_slice(F.col(fact_time)))
         .when(matchable, F.lit(0))
@@ -257,7 +257,7 @@ def as_of_join(
         payload.alias("_fact"),
     )
 
-    segs_h = segs.join(F.broadcast(hot), segs[spec.key] == hot["_hk"], "left")
+    segs_h = segs.join(hot, segs[spec.key] == hot["_hk"], "left")
     one_us = F.expr("INTERVAL 1 MICROSECOND")
     lo = F.greatest(F.col("seg_start"), F.col("_lo"))
     hi = F.least(F.col("seg_end") - one_us, F.col("_hi"))

@@ -122,6 +122,7 @@ def type2_rows(
         F.when(is_delete, F.lit(False)).otherwise(F.col(spec.current)).alias(spec.current),
         spec.dml,
         "_part",
+        *by,
     )
 
 
@@ -136,7 +137,7 @@ def scd2_update_versions(
     """New images as open ``I`` versions plus ``U`` rows closing the versions they
     replace, dated together per key (see :func:`type2_rows`)."""
     rows = type2_rows(feed, history, now, spec, now_column, by)
-    return rows.where(F.col("_part") == "update").drop("_part").distinct()
+    return rows.where(F.col("_part") == "update").drop("_part", *(by or [])).distinct()
 
 
 def delete_versions(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronodim.functions.compare import changed
-from chronodim.functions.text import strip_white_space
+from chronodim.functions.text import simple_lower, strip_white_space
 from chronodim.operators import merge as mg
 from chronodim.operators import scd
 from chronodim.operators import staging as st
@@ -121,7 +121,7 @@ def append_staged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def email_normalize_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """Emails trimmed and lower-cased in place; timestamps untouched."""
     dim = _dim(spark, base_dir)
-    return mg.update_where(dim, F.col("email").isNotNull(), {"email": F.lower(strip_white_space(F.col("email")))})
+    return mg.update_where(dim, F.col("email").isNotNull(), {"email": simple_lower(strip_white_space(F.col("email")))})
 
 
 def guest_row_delete(spark: SparkSession, base_dir: str) -> DataFrame:

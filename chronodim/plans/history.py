@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronodim.functions.timeutil import exact_seconds_between, floor_seconds_between, month_label, open_end
 from chronodim.operators import history as hx
-from chronodim.operators.temporal import current_rows, state_at
+from chronodim.operators.temporal import current_rows, expired_rows, state_at
 from chronodim.sources.tables import read_table
 from chronodim.spec import CUSTOMER
 
@@ -27,6 +27,36 @@ def history_current_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_rows(_history(spark, base_dir))
 
 
+def history_expired_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history's expired versions, repeats kept."""
+    return expired_rows(_history(spark, base_dir))
+
+
+def changed_customer_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All that dimension, history and pending feed hold on the customers in the feed."""
+    spec = CUSTOMER
+    feed = read_table(spark, base_dir, "customer_changes")
+    changed = feed.select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
+    places = {
+        "dimension": (read_table(spark, base_dir, "dim_customer"), spec.updated),
+        "history": (_history(spark, base_dir), spec.start),
+        "feed": (feed, spec.updated),
+    }
+    own = {spec.end: "timestamp_ntz", spec.current: "boolean", spec.action: "string",
+           spec.is_update: "boolean", spec.commit: "timestamp_ntz"}
+    found = [
+        rows.join(changed, spec.key, "left_semi").select(
+            F.lit(place).alias("found_in"),
+            spec.key,
+            *spec.attributes,
+            F.col(since).alias("valid_from"),
+            *(F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in own.items()),
+        )
+        for place, (rows, since) in places.items()
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def history_as_of(spark: SparkSession, base_dir: str, at: dt.datetime = AS_OF) -> DataFrame:
     """The dimension as it stood at ``at``: every valid version with the key's latest start."""
     spec = CUSTOMER

@@ -23,7 +23,7 @@ def _staged(spark: SparkSession, base_dir: str) -> DataFrame:
 def staging_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, NULL keys, distinct keys and rows of repeated keys per loaded file."""
     spec = CUSTOMER
-    rows = st.unique_lines(_staged(spark, base_dir))
+    rows = st.unique_lines(_staged(spark, base_dir), spec.key)
     per_key = rows.groupBy("source_file", "file_time", spec.key).agg(F.count("*").alias("_n"))
     keyed = F.col(spec.key).isNotNull()
     return per_key.groupBy("source_file", "file_time").agg(
@@ -118,7 +118,7 @@ def staging_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def staging_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys sent more than once in one file batch with differing attribute values."""
     spec = CUSTOMER
-    rows = st.unique_lines(_staged(spark, base_dir)).where(F.col(spec.key).isNotNull())
+    rows = st.unique_lines(_staged(spark, base_dir), spec.key).where(F.col(spec.key).isNotNull())
     per_key = rows.groupBy("source_file", "file_time", spec.key).agg(
         F.count("*").alias("rows"),
         F.count_distinct(F.struct(*spec.attributes)).alias("variants"),
@@ -144,7 +144,7 @@ def approx_top_staged_keys(spark: SparkSession, base_dir: str, k: int = 100) ->
     error bound; the top ``k`` is taken per partition and merged.
     """
     spec = CUSTOMER
-    rows = st.unique_lines(_staged(spark, base_dir)).where(F.col(spec.key).isNotNull())
+    rows = st.unique_lines(_staged(spark, base_dir), spec.key).where(F.col(spec.key).isNotNull())
     counts = rows.groupBy(spec.key).agg(F.count("*").alias("estimated_rows"))
     return counts.orderBy(F.col("estimated_rows").desc(), F.col(spec.key)).limit(k)
 

@@ -109,19 +109,19 @@ def test_update_and_delete_where(spark):
     assert kept.count() == 2
     gone = mg.delete_where(dim, (F.col("customer_id") == 0) & (F.col("first_name") == "Guest"))
     assert [r.customer_id for r in gone.collect()] == [136]
-    upd = mg.update_where(dim, F.col("customer_id") == 136, {"first_name": F.lit("Jessica")}).collect()
-    assert {(r.customer_id, r.first_name, r.update_timestamp) for r in upd} == {(136, "Jessica", T0), (0, "Guest", T0)}
+    upd = mg.update_where(dim, F.col("customer_id") == 136, {"first_name": F.lit("Mirela")}).collect()
+    assert {(r.customer_id, r.first_name, r.update_timestamp) for r in upd} == {(136, "Mirela", T0), (0, "Guest", T0)}
 
 
 def test_change_feed_and_type2_history(spark):
-    """Insert 223136, update 72, delete 73, then version the feed."""
+    """Insert 41007, update 72, delete 73, then version the feed."""
     base = [(72, "Ann", "A", "a@x", "s", "c", "st", "co", T0), (73, "Ann", "B", "b@x", "s", "c", "st", "co", T0)]
     before = spark.createDataFrame(base, dimension_schema(CUSTOMER))
     after = spark.createDataFrame(
         [
-            (72, "Jessica", "A", "a@x", "s", "c", "st", "co", T1),
-            (223136, "Jessica", "Arnold", "tanner39@smith.com", "595 Benjamin Forge Suite 124", "Michaelstad",
-             "Connecticut", "Cape Verde", T1),
+            (72, "Mirela", "A", "a@x", "s", "c", "st", "co", T1),
+            (41007, "Mirela", "Kovar", "mirela@post.example", "8 Weaver Row", "Norrby",
+             "Upland", "Sweden", T1),
         ],
         dimension_schema(CUSTOMER),
     )
@@ -129,26 +129,26 @@ def test_change_feed_and_type2_history(spark):
     got = {(r.customer_id, r.first_name, r.update_timestamp, r.change_action, r.change_is_update) for r in feed.collect()}
     assert got == {
         (72, "Ann", T0, "DELETE", True),
-        (72, "Jessica", T1, "INSERT", True),
+        (72, "Mirela", T1, "INSERT", True),
         (73, "Ann", T0, "DELETE", False),
-        (223136, "Jessica", T1, "INSERT", False),
+        (41007, "Mirela", T1, "INSERT", False),
     }
     history = spark.createDataFrame([(*r[:8], T0, OPEN_END, True) for r in base], history_schema(CUSTOMER))
     change_set = vs.scd2_change_set(feed, history, T2)
     got = {(r.customer_id, r.first_name, r.start_time, r.end_time, r.is_current, r.dml_type) for r in change_set.collect()}
     assert got == {
         (72, None, T0, T1, False, "U"),
-        (72, "Jessica", T1, OPEN_END, True, "I"),
+        (72, "Mirela", T1, OPEN_END, True, "I"),
         (73, None, T0, T2, False, "D"),
-        (223136, "Jessica", T1, OPEN_END, True, "I"),
+        (41007, "Mirela", T1, OPEN_END, True, "I"),
     }
     merged = vs.merge_change_set(history, change_set)
     got = {(r.customer_id, r.first_name, r.start_time, r.end_time, r.is_current) for r in merged.collect()}
     assert got == {
         (72, "Ann", T0, T1, False),
-        (72, "Jessica", T1, OPEN_END, True),
+        (72, "Mirela", T1, OPEN_END, True),
         (73, "Ann", T0, T2, False),
-        (223136, "Jessica", T1, OPEN_END, True),
+        (41007, "Mirela", T1, OPEN_END, True),
     }
 
 

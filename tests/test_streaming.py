@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from chronodim.operators import scd
@@ -138,7 +140,6 @@ def test_file_ingest_picks_whole_path_matches_once(spark):
 
 
 def test_unique_key_check_fails_on_repeats(spark):
-    import pytest
 
     from chronodim.operators import staging as st
 
@@ -187,23 +188,43 @@ def test_landing_and_fact_runs_load_once(spark, small_dir):
     assert_same(spark_rows(runs.current(spark, out, "purchase_facts")), spark_rows(facts.purchase_fact_load(spark, small_dir)))
 
 
-def test_without_hold_back_each_micro_batch_applies_at_once(spark, small_dir):
+def _parts(df, parts):
+    """The table's rows dealt over ``parts`` without regard to batches."""
+    dealt = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    return [df.where(dealt == n) for n in range(parts)]
+
+
+def test_rows_in_any_order_and_split_batches_equal_one_load(spark, small_dir):
+    """Three micro-batches, each with a part of every batch; the stored tables hold all rows."""
     dim = read_table(spark, small_dir, "dim_customer")
     staged = read_table(spark, small_dir, "staged_customers")
-    times = sorted(r[0] for r in staged.select("file_time").distinct().collect())
     stream = jobs.OrderedBatchStream(
         spark,
         tempfile.mkdtemp(prefix="work-"),
         {"dimension": dim},
         "file_time",
-        lambda state, rows: ({"dimension": scd.type1_load(state["dimension"], rows)}, {}),
+        lambda state, rows: (
+            {"dimension": scd.type1_load(state["dimension"], rows)},
+            {"load_counts": scd.type1_batch_counts(state["dimension"], rows)},
+        ),
         list(jobs.LINE_ID),
-        hold_back=False,
     )
-    stream.process(staged.where(F.col("file_time") <= F.lit(times[1])), 0)
-    stream.process(staged, 1)
-    state = stream.store.read("dimension", 1)
-    assert_same(spark_rows(state), spark_rows(scd.type1_load(dim, staged)))
+    for n, part in enumerate(_parts(staged, 3)):
+        stream.process(part, n)
+    stream.process(staged, 3)  # all of it again: nothing new
+    assert_same(spark_rows(stream.store.read("dimension", 2)), spark_rows(scd.type1_load(dim, staged)))
+    assert_same(spark_rows(stream.result()[1]["load_counts"]), spark_rows(scd.type1_batch_counts(dim, staged)))
+
+
+@pytest.mark.parametrize("job", ["stream_scd1_maintain", "landing_stream_ingest"])
+def test_a_folder_of_part_files_resumes_and_equals_one_file(spark, small_dir, job):
+    folder, work = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="work-")
+    read_table(spark, small_dir, "dim_customer").write.parquet(f"{folder}/dim_customer.parquet")
+    table = "landing_lines" if job == "landing_stream_ingest" else "staged_customers"
+    for part in _parts(read_table(spark, small_dir, table), 2):
+        part.repartition(2).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        found = getattr(jobs, job)(spark, folder, work_dir=work)
+    assert_same(spark_rows(found), spark_rows(getattr(jobs, job)(spark, small_dir)))
 
 
 def test_type_runs_equal_batch_jobs(spark, small_dir):
