@@ -218,3 +218,35 @@ def test_change_sets_in_rounds_date_null_keys_per_set(spark):
         ],
         key=repr,
     )
+
+
+def test_exact_text_rules(spark):
+    """One carriage return goes, letters lower one by one, capitals count without a lower form."""
+    from chronodim.functions.text import is_all_upper, simple_lower
+    from chronodim.sources.landing import strip_cr
+
+    df = spark.createDataFrame([("ab\r\r",), ("İΣΑΣ",), ("ϒ",), ("12",), (None,)], "v string")
+    rows = df.select(
+        strip_cr(F.col("v")).alias("cut"), simple_lower(F.col("v")).alias("low"), is_all_upper(F.col("v")).alias("up")
+    ).collect()
+    assert rows[0].cut == "ab\r"
+    assert rows[1].low == "iσασ"
+    assert [r.up for r in rows[1:]] == [True, True, False, None]
+
+
+def test_version_dating_extends_its_frame_row_by_row(spark, small_dir):
+    """No frame reaches to the end of the partition, which Spark would compute anew for each row."""
+    from chronodim.plans import versioning
+
+    plan = versioning.scd2_insert_versions(spark, small_dir)._jdf.queryExecution().toString().lower()
+    assert "window" in plan and "unboundedfollowing" not in plan
+
+
+def test_keyless_inserts_of_two_change_sets_stay_apart(spark):
+    """Two equal new rows without a key, committed at different times, are two versions."""
+    rows = [(None, "Ida", "B", "i@x", "s", "c", "st", "co", T1, "INSERT", False, t) for t in (T1, T2)]
+    columns = [*dimension_schema(CUSTOMER).names, CUSTOMER.action, CUSTOMER.is_update, CUSTOMER.commit]
+    types = ["long", *["string"] * 7, "timestamp_ntz", "string", "boolean", "timestamp_ntz"]
+    feed = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(columns, types)))
+    history = spark.createDataFrame([], history_schema(CUSTOMER))
+    assert vs.apply_change_groups(history, feed).count() == 2
