@@ -102,3 +102,29 @@ def capture_changes(before: DataFrame, after: DataFrame, spec: DimensionSpec = C
         both.alias(spec.is_update),
         F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_diff")).cast("int"))).alias("_n"),
     ).drop("_n")
+
+
+def undo_changes(dim: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """``dim`` as it stood before the commits of ``feed``.
+
+    Undoing a commit takes out the rows it inserted, found by key and timestamp since
+    their attributes may have been corrected later, and puts back the rows it deleted.
+    Undone from the latest commit on, a row put back stays unless an earlier commit had
+    inserted it. So the first insert of each key and timestamp decides about every row,
+    and one join undoes all commits.
+    """
+    identity = [spec.key, spec.updated]
+    changes = unique_changes(feed)
+    inserted = (
+        changes.where(F.col(spec.action) == "INSERT")
+        .groupBy(*(F.col(c).alias(f"_{c}") for c in identity))
+        .agg(F.min(spec.commit).alias("_first"))
+    )
+    columns = spec.dimension_columns
+    deleted = changes.where(F.col(spec.action) == "DELETE").select(*columns, F.col(spec.commit).alias("_commit"))
+    rows = dim.select(*columns).unionByName(deleted, allowMissingColumns=True)
+    same = F.lit(True)
+    for c in identity:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    stays = F.col("_first").isNull() | F.coalesce(F.col("_commit") <= F.col("_first"), F.lit(False))
+    return rows.join(inserted, same, "left").where(stays).select(*columns)

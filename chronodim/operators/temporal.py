@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronodim.functions.timeutil import to_micros, ts_literal
+from chronodim.functions.timeutil import open_end, to_micros, ts_literal
 from chronodim.spec import CUSTOMER, DimensionSpec
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -332,3 +332,27 @@ def current_rows(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFram
 
 def expired_rows(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     return history.where(F.col(spec.current) == F.lit(False))
+
+
+def merged_versions(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """One row per key, start and attributes, lasting until the latest end stored for them.
+
+    Point-in-time lookups give the same answers as on ``history``.
+    """
+    return history.groupBy(spec.key, *spec.attributes, spec.start).agg(F.max(spec.end).alias(spec.end))
+
+
+def repaired_versions(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """``history`` without overlaps: each row lasts as long as lookups find its version.
+
+    A version interrupted by a later, shorter one resumes after it as a row of its own.
+    Rows that are never valid are left out. A row is current if it has no end.
+    """
+    versions = merged_versions(valid_versions(history, spec), spec)
+    return visible_segments(versions, spec, [spec.key, *spec.attributes]).select(
+        spec.key,
+        *spec.attributes,
+        F.col("seg_start").alias(spec.start),
+        F.col("seg_end").alias(spec.end),
+        (F.col("seg_end") == open_end()).alias(spec.current),
+    )

@@ -6,15 +6,21 @@ order, each batch stamped with its arrival time (see ``operators.scd``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronodim.functions.compare import changed
 from chronodim.functions.text import simple_lower, strip_white_space
+from chronodim.functions.timeutil import ts_literal
 from chronodim.operators import merge as mg
 from chronodim.operators import scd
 from chronodim.operators import staging as st
-from chronodim.sources.tables import append_rows, read_table
+from chronodim.operators.changes import undo_changes
+from chronodim.session import new_work_dir
+from chronodim.sources.tables import append_rows, dimension_schema, history_schema, read_table, write_table
 from chronodim.spec import CUSTOMER
 
 
@@ -146,3 +152,38 @@ def dimension_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(spec.updated).alias("latest_update"),
     )
     return g.where((F.col("rows") > 1) | F.col(spec.key).isNull())
+
+
+def dimension_rollback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dimension as it stood before the pending changes, to undo a bad load."""
+    return undo_changes(_dim(spark, base_dir), read_table(spark, base_dir, "customer_changes"))
+
+
+def dimension_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed customer tables set up from nothing, and everything staged loaded in one run.
+
+    The load gives no update time, so rows take the column's default: the time of the
+    run, read from the clock once.
+    """
+    spec = CUSTOMER
+    folder = new_work_dir(spark, "first-load")
+    customers = dimension_schema(spec)
+    previous = T.StructType([*customers.fields, T.StructField("previous_email", T.StringType())])
+    tables = {"dim_customer": customers, "customer_versions": history_schema(spec), "dim_customer_prev": previous}
+    for name, schema in tables.items():
+        write_table(spark.createDataFrame([], schema), f"{folder}/{name}")
+    run_time = dt.datetime.now(dt.UTC)
+
+    staged = st.unique_lines(_staged(spark, base_dir), spec.key, *spec.attributes)
+    row = F.struct(*spec.attributes)
+    latest = (
+        staged.where(F.col(spec.key).isNotNull())
+        .groupBy(spec.key)
+        .agg(F.max_by(row, F.struct("file_time", "source_file", "line_no")).alias("row"))
+        .select(spec.key, "row.*")
+    )
+    unkeyed = staged.where(F.col(spec.key).isNull()).select(spec.key, *spec.attributes)
+    empty = spark.read.parquet(f"{folder}/dim_customer")
+    loaded = append_rows(empty, latest.unionByName(unkeyed), {spec.updated: ts_literal(run_time)})
+    write_table(loaded, f"{folder}/dim_customer", mode="append")
+    return spark.read.parquet(f"{folder}/dim_customer")

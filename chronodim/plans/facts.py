@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from chronodim.functions.timeutil import month_label
 from chronodim.operators import facts as fx
-from chronodim.operators.temporal import current_rows, version_order
-from chronodim.sources.tables import read_table
+from chronodim.operators.temporal import as_of_join, current_rows, merged_versions, version_order
+from chronodim.operators.versioning import merge_change_set, scd2_change_set
+from chronodim.plans.versioning import RUN_TIME
+from chronodim.session import cut_lineage, new_work_dir
+from chronodim.sources.tables import read_table, write_table
 from chronodim.spec import CUSTOMER
 
 
@@ -127,6 +130,62 @@ def late_fact_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return fx.late_by_month(read_table(spark, base_dir, "purchase_facts"))
 
 
+def purchase_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases whose place changes once the pending changes reach the history.
+
+    Only customers in the pending feed can change, so only their purchases and
+    versions are looked at.
+    """
+    facts, history = _inputs(spark, base_dir)
+    feed = read_table(spark, base_dir, "customer_changes")
+    key, place = "customer_id", ["city", "state", "country"]
+    touched = feed.where(F.col(key).isNotNull()).select(key).distinct()
+    bought = facts.join(touched, key, "left_semi").select("purchase_id", key, "purchased_at", "amount")
+    before = history.join(touched, key, "left_semi")
+    after = cut_lineage(merge_change_set(before, scd2_change_set(feed.where(F.col(key).isNotNull()), before, RUN_TIME)))
+    attributed = fx.unique_facts(bought)
+    for name, versions in (("before", before), ("after", after)):
+        attributed = as_of_join(
+            attributed, versions, key, "purchased_at", version_columns=[key, *place], version_alias=name, hot_source=bought
+        )
+    return attributed.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *bought.columns,
+        F.col("before").isNotNull().alias("attributed_before"),
+        F.col("after").isNotNull().alias("attributed_after"),
+        *(F.col(f"{name}.{c}").alias(f"{c}_{name}") for c in place for name in ("before", "after")),
+    )
+
+
+def sales_star_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales star schema: purchases keyed to the customer version valid when they were made.
+
+    The version dimension is written first, with one row per version and key 0 for
+    purchases without any. Its keys are numbers given at that write, not hashes, so they never
+    collide. The fact table holds the keys only. The result is both tables joined.
+    """
+    facts, history = _inputs(spark, base_dir)
+    folder = new_work_dir(spark, "sales-star")
+    numbered = merged_versions(history).withColumn("version_key", F.monotonically_increasing_id() + 1)
+    unknown = spark.range(1).select(F.lit(0).cast("long").alias("version_key"))
+    write_table(numbered.unionByName(unknown, allowMissingColumns=True), f"{folder}/dim_customer_version")
+    versions = spark.read.parquet(f"{folder}/dim_customer_version")
+
+    bought = facts.select("purchase_id", "customer_id", "purchased_at", "amount")
+    attributed = as_of_join(
+        fx.unique_facts(bought), versions, "customer_id", "purchased_at",
+        version_columns=["customer_id", "version_key"], hot_source=bought,
+    )
+    key = F.coalesce("version.version_key", F.lit(0)).alias("version_key")
+    write_table(attributed.select(*bought.columns, key), f"{folder}/fact_purchase")
+    sales = spark.read.parquet(f"{folder}/fact_purchase")
+    if not sales.join(versions, "version_key", "left_anti").isEmpty():
+        raise ValueError("purchases refer to versions that the dimension lacks")
+    described = versions.select("version_key", F.col("start_time").alias("version_start"), *CUSTOMER.attributes)
+    return sales.join(described, "version_key").select(
+        *bought.columns, "version_key", "version_start", *CUSTOMER.attributes
+    )
+
+
 __all__ = [
     "point_in_time_revenue",
     "monthly_revenue_by_state",
@@ -136,4 +195,6 @@ __all__ = [
     "facts_on_version_boundary",
     "purchase_fact_load",
     "late_fact_report",
+    "purchase_restatement",
+    "sales_star_load",
 ]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chronodim.functions.timeutil import exact_seconds_between, floor_seconds_between, month_label, open_end
 from chronodim.operators import history as hx
-from chronodim.operators.temporal import current_rows, expired_rows, state_at
-from chronodim.sources.tables import read_table
+from chronodim.operators.temporal import current_rows, expired_rows, repaired_versions, state_at
+from chronodim.session import new_work_dir
+from chronodim.sources.tables import read_table, write_table
 from chronodim.spec import CUSTOMER
 
 AS_OF = dt.datetime(2023, 6, 30)
@@ -215,3 +216,16 @@ def deleted_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select(spec.key)
     return _history(spark, base_dir).join(deleted, spec.key, "left_semi")
 
+
+def history_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history repaired so that a customer never has two versions valid at once.
+
+    The repaired history is written as a table, and rows that can never be valid go
+    to a quarantine table beside it.
+    """
+    history = read_table(spark, base_dir, "customer_versions")
+    folder = new_work_dir(spark, "history-repair")
+    usable = F.col("customer_id").isNotNull() & (F.col("end_time") > F.col("start_time"))
+    write_table(history.where(~F.coalesce(usable, F.lit(False))), f"{folder}/quarantine")
+    write_table(repaired_versions(history), f"{folder}/customer_versions")
+    return spark.read.parquet(f"{folder}/customer_versions")

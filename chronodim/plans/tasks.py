@@ -102,3 +102,40 @@ def task_reported_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(updated.cast("long")).alias("rows_updated"),
         F.sum(inserted.cast("long")).alias("rows_inserted"),
     )
+
+
+def task_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every task stands: tasks that never finished first, then by latest completion.
+
+    Failures count from the task's last success on, found by a first aggregation, so
+    no task's whole log is sorted. Only the final numbering sees all tasks together,
+    one row for each.
+    """
+    runs = _runs(spark, base_dir)
+    task = ["schema_name", "task_name"]
+    place = F.struct("scheduled_time", "run_id")
+    completed = F.when(F.col("completed_time").isNotNull(), F.struct("completed_time", "run_id"))
+    tasks = runs.groupBy(*task).agg(
+        F.min(F.when(F.col("state") == "SCHEDULED", F.col("scheduled_time"))).alias("next_run"),
+        F.count_if(F.col("state") == "EXECUTING").alias("executing"),
+        F.max("completed_time").alias("last_completed"),
+        F.max_by("state", completed).alias("last_state"),
+        F.max(F.when(F.col("state") == "SUCCEEDED", place)).alias("last_success"),
+    )
+    failures = (
+        runs.where(F.col("state") == "FAILED")
+        .join(tasks.select(*task, "last_success"), task)
+        .where(F.col("last_success").isNull() | (place > F.col("last_success")))
+        .groupBy(*task)
+        .agg(F.count("*").alias("failures"))
+    )
+    order = Window.orderBy(F.col("last_completed").desc_nulls_first(), *task)
+    return tasks.join(failures, task, "left").select(
+        F.row_number().over(order).cast("long").alias("position"),
+        *task,
+        whole_seconds_between(ts_literal(PENDING_AS_OF), F.col("next_run")).alias("next_run_seconds"),
+        "executing",
+        "last_completed",
+        "last_state",
+        F.coalesce("failures", F.lit(0)).cast("long").alias("failures_since_success"),
+    )
