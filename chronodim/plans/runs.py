@@ -5,6 +5,7 @@ them the way a schedule does: each run writes a new version folder of every
 table it produces (Parquet cannot be changed in place), records what it
 consumed, and skips input consumed by an earlier run. Output folders are
 ``<out_root>/<table>/run=<n>``; the newest finished run is the current table.
+A run reads only what earlier runs wrote, so one that stopped half-way can be repeated.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronodim.functions.timeutil import ts_literal
 from chronodim.operators import changes as ch
 from chronodim.operators import facts as fx
 from chronodim.operators import scd
 from chronodim.operators import versioning as vs
+from chronodim.operators.staging import unique_lines
 from chronodim.plans.versioning import RUN_TIME
 from chronodim.sources import landing as ld
 from chronodim.sources.tables import read_table
@@ -32,121 +35,115 @@ def _next_run(store: BatchStore, name: str) -> int:
     return 0 if last is None else last + 1
 
 
-def current(spark: SparkSession, out_root: str, name: str) -> DataFrame | None:
-    """The newest finished version of table ``name`` below ``out_root``."""
+def current(spark: SparkSession, out_root: str, name: str, before: int | None = None) -> DataFrame | None:
+    """The newest finished version of table ``name``, of a run below ``before`` if given."""
     store = _store(spark, out_root)
-    last = store.latest(name)
+    last = store.latest(name, before)
     return None if last is None else store.read(name, last)
 
 
-def _unconsumed_staging(spark: SparkSession, base_dir: str, out_root: str):
-    """Staged rows of batches no earlier run consumed, and the previous mark."""
-    staged = read_table(spark, base_dir, "staged_customers")
-    mark = current(spark, out_root, "_consumed_staging")
-    done = mark.first()["through"] if mark is not None else None
-    if done is not None:
-        staged = staged.where(F.col("file_time") > F.lit(done))
-    return staged, done
+class InputRun:
+    """One run over an input that grows: its new ``rows`` and the tables to apply them to.
+
+    Table ``mark`` records up to which time earlier runs consumed the input, and how many
+    rows that were. Rows that arrive late, or complete a batch already consumed, change that
+    number; then this run applies the whole input to the starting tables again.
+    """
 
+    def __init__(self, spark: SparkSession, out_root: str, mark: str, rows: DataFrame, ids: DataFrame, time: str):
+        self.store = _store(spark, out_root)
+        self.mark = mark
+        self.number = _next_run(self.store, mark)
+        self.consumed = ids.agg(F.max(time).alias("through"), F.count("*").alias("rows"))
+        done = self.store.read(mark, self.number - 1).first() if self.number else None
+        self.anew = done is None or done["through"] is None
+        if not self.anew:
+            through = ts_literal(done["through"])
+            self.anew = ids.where(F.col(time) <= through).count() != done["rows"]
+        self.rows = rows if self.anew else rows.where(F.col(time) > through)
 
-def _consumed_mark(staged: DataFrame, done) -> DataFrame:
-    through = staged.agg(F.max("file_time").alias("through"))
-    if done is not None:
-        through = through.select(F.coalesce(F.col("through"), F.lit(done)).alias("through"))
-    return through
+    def previous(self, name: str, start: DataFrame) -> DataFrame:
+        """Table ``name`` as the run before left it."""
+        last = self.store.latest(name, self.number)
+        return start if last is None else self.store.read(name, last)
 
+    def base(self, name: str, start: DataFrame) -> DataFrame:
+        """Table ``name`` that this run's rows apply to."""
+        return start if self.anew else self.previous(name, start)
 
-def _table_or_start(spark: SparkSession, out_root: str, name: str, start: DataFrame) -> DataFrame:
-    table = current(spark, out_root, name)
-    return start if table is None else table
+    def write(self, name: str, df: DataFrame) -> None:
+        self.store.write(name, self.number, df)
+
+    def finish(self) -> int:
+        """Record the input as consumed; until then the run counts as not done."""
+        self.write(self.mark, self.consumed)
+        return self.number
+
+
+def _staging_run(spark: SparkSession, base_dir: str, out_root: str) -> InputRun:
+    staged = read_table(spark, base_dir, "staged_customers")
+    return InputRun(spark, out_root, "_consumed_staging", staged, unique_lines(staged, "file_time"), "file_time")
 
 
 def scheduled_type1_run(spark: SparkSession, base_dir: str, out_root: str) -> int:
     """One scheduled Type 1 run: apply the staged batches not consumed yet to
-    the current dimension, then write the dimension, the per-batch counts and
-    the consumed mark. Returns the run number."""
-    store = _store(spark, out_root)
-    run = _next_run(store, "_consumed_staging")
-    dim = _table_or_start(spark, out_root, "dim_customer", read_table(spark, base_dir, "dim_customer"))
-    staged, done = _unconsumed_staging(spark, base_dir, out_root)
-    store.write("dim_customer", run, scd.type1_load(dim, staged, CUSTOMER, "blank"))
-    store.write("load_counts", run, scd.type1_batch_counts(dim, staged, CUSTOMER, "blank"))
-    store.write("_consumed_staging", run, _consumed_mark(staged, done))
-    return run
+    the current dimension, then write the dimension and the counts of the batches
+    applied. Returns the run number."""
+    run = _staging_run(spark, base_dir, out_root)
+    dim = run.base("dim_customer", read_table(spark, base_dir, "dim_customer"))
+    run.write("dim_customer", scd.type1_load(dim, run.rows, CUSTOMER, "blank"))
+    run.write("load_counts", scd.type1_batch_counts(dim, run.rows, CUSTOMER, "blank"))
+    return run.finish()
 
 
 def scheduled_type3_run(spark: SparkSession, base_dir: str, out_root: str) -> int:
     """One scheduled Type 3 run: new staged batches into the previous-email table."""
-    store = _store(spark, out_root)
-    run = _next_run(store, "_consumed_staging")
-    start = read_table(spark, base_dir, "dim_customer_prev")
-    table = _table_or_start(spark, out_root, "dim_customer_prev", start)
-    staged, done = _unconsumed_staging(spark, base_dir, out_root)
-    out = scd.type3_load(table, staged, CUSTOMER, "previous_email", "email", "any_change")
-    store.write("dim_customer_prev", run, out.select(*start.columns))
-    store.write("_consumed_staging", run, _consumed_mark(staged, done))
-    return run
+    run = _staging_run(spark, base_dir, out_root)
+    table = run.base("dim_customer_prev", read_table(spark, base_dir, "dim_customer_prev"))
+    out = scd.type3_load(table, run.rows, CUSTOMER, "previous_email", "email", "any_change")
+    run.write("dim_customer_prev", out.select(*table.columns))
+    return run.finish()
 
 
 def type4_chain_run(spark: SparkSession, base_dir: str, out_root: str, now=RUN_TIME) -> int:
     """One Type 4 run: the current table restamped by the new staged batches,
     written before the separate history, which versions every touched key.
-    The first run applies the pending change feed to the history first."""
-    store = _store(spark, out_root)
-    run = _next_run(store, "_consumed_staging")
-    history = current(spark, out_root, "customer_history")
-    if history is None:
-        start = read_table(spark, base_dir, "customer_versions")
-        history = vs.merge_change_set(start, vs.scd4_change_set(read_table(spark, base_dir, "customer_changes"), start, now))
-    dim = _table_or_start(spark, out_root, "dim_customer", read_table(spark, base_dir, "dim_customer"))
-    staged, done = _unconsumed_staging(spark, base_dir, out_root)
-    store.write("dim_customer", run, scd.type1_load(dim, staged, CUSTOMER, "always"))
-    store.write("customer_history", run, vs.version_events(history, vs.touch_events(staged)))
-    store.write("_consumed_staging", run, _consumed_mark(staged, done))
-    return run
+    The history starts with the pending change feed applied."""
+    run = _staging_run(spark, base_dir, out_root)
+    start = read_table(spark, base_dir, "customer_versions")
+    start = vs.merge_change_set(start, vs.scd4_change_set(read_table(spark, base_dir, "customer_changes"), start, now))
+    dim = run.base("dim_customer", read_table(spark, base_dir, "dim_customer"))
+    run.write("dim_customer", scd.type1_load(dim, run.rows, CUSTOMER, "always"))
+    run.write("customer_history", vs.version_events(run.base("customer_history", start), vs.touch_events(run.rows)))
+    return run.finish()
 
 
 def type2_chain_run(spark: SparkSession, base_dir: str, out_root: str, now=RUN_TIME) -> int:
     """One Type 2 run: the Type 1 load of the new staged batches, written
     before the history that versions its changes, plus the net change feed
-    between the dimension before and after. The first run applies the pending
-    change feed to the history first."""
-    store = _store(spark, out_root)
-    run = _next_run(store, "_consumed_staging")
-    history = current(spark, out_root, "customer_versions")
-    if history is None:
-        start = read_table(spark, base_dir, "customer_versions")
-        history = vs.merge_change_set(start, vs.scd2_change_set(read_table(spark, base_dir, "customer_changes"), start, now))
-    dim = _table_or_start(spark, out_root, "dim_customer", read_table(spark, base_dir, "dim_customer"))
-    staged, done = _unconsumed_staging(spark, base_dir, out_root)
-    store.write("dim_customer", run, scd.type1_load(dim, staged, CUSTOMER, "blank"))
-    store.write("customer_changes", run, ch.capture_changes(dim, store.read("dim_customer", run)))
-    events = vs.type1_change_events(dim, staged, CUSTOMER, "blank")
-    store.write("customer_versions", run, vs.version_events(history, events))
-    store.write("_consumed_staging", run, _consumed_mark(staged, done))
-    return run
+    between the dimension before and after. The history starts with the pending
+    change feed applied."""
+    run = _staging_run(spark, base_dir, out_root)
+    start = read_table(spark, base_dir, "customer_versions")
+    start = vs.merge_change_set(start, vs.scd2_change_set(read_table(spark, base_dir, "customer_changes"), start, now))
+    stored = read_table(spark, base_dir, "dim_customer")
+    dim = run.base("dim_customer", stored)
+    run.write("dim_customer", scd.type1_load(dim, run.rows, CUSTOMER, "blank"))
+    after = run.store.read("dim_customer", run.number)
+    run.write("customer_changes", ch.capture_changes(run.previous("dim_customer", stored), after))
+    events = vs.type1_change_events(dim, run.rows, CUSTOMER, "blank")
+    run.write("customer_versions", vs.version_events(run.base("customer_versions", start), events))
+    return run.finish()
 
 
 def type2_refresh_run(spark: SparkSession, base_dir: str, out_root: str, now=RUN_TIME) -> int:
     """One Type 2 refresh: apply feed rows not consumed yet to the current
-    history and write the new history and the consumed mark. History rows are
-    never removed."""
-    store = _store(spark, out_root)
-    run = _next_run(store, "_consumed_feed")
-    history = current(spark, out_root, "customer_versions")
-    if history is None:
-        history = read_table(spark, base_dir, "customer_versions")
+    history and write the new history. History rows are never removed."""
     feed = read_table(spark, base_dir, "customer_changes")
-    mark = current(spark, out_root, "_consumed_feed")
-    done = mark.first()["through"] if mark is not None else None
-    if done is not None:
-        feed = feed.where(F.col(CUSTOMER.commit) > F.lit(done))
-    store.write("customer_versions", run, vs.merge_change_set(history, vs.scd2_change_set(feed, history, now)))
-    through = feed.agg(F.max(CUSTOMER.commit).alias("through"))
-    if done is not None:
-        through = through.select(F.coalesce(F.col("through"), F.lit(done)).alias("through"))
-    store.write("_consumed_feed", run, through)
-    return run
+    run = InputRun(spark, out_root, "_consumed_feed", feed, ch.unique_changes(feed), CUSTOMER.commit)
+    history = run.base("customer_versions", read_table(spark, base_dir, "customer_versions"))
+    run.write("customer_versions", vs.merge_change_set(history, vs.scd2_change_set(run.rows, history, now)))
+    return run.finish()
 
 
 def landing_load_run(spark: SparkSession, base_dir: str, out_root: str) -> int:
@@ -156,10 +153,10 @@ def landing_load_run(spark: SparkSession, base_dir: str, out_root: str) -> int:
     store = _store(spark, out_root)
     run = _next_run(store, "_loaded_paths")
     lines = ld.first_versions(read_table(spark, base_dir, "landing_lines"))
-    seen = current(spark, out_root, "_loaded_paths")
+    seen = current(spark, out_root, "_loaded_paths", run)
     if seen is not None:
         lines = lines.join(seen, "file_path", "left_anti")
-    staged = current(spark, out_root, "staged_customers")
+    staged = current(spark, out_root, "staged_customers", run)
     rows = ld.parse_customer_lines(lines)
     store.write("staged_customers", run, rows if staged is None else staged.unionByName(rows))
     store.write("rejected_files", run, ld.rejected_files(lines))
