@@ -53,22 +53,3 @@ def normalized(col: Column, rule: str) -> Column:
     if rule == "null_safe":
         return col
     raise ValueError(f"rule {rule!r} is not an equivalence")
-
-
-def py_differs(old, new, rule: str) -> bool:
-    """The same rules on Python values, for the per-key folds."""
-    if rule == "strict":
-        return old is not None and new is not None and old != new
-    if rule == "blank":
-        return (old if old is not None else "") != (new if new is not None else "")
-    if rule == "null_safe":
-        return old != new
-    if rule == "always":
-        return True
-    raise ValueError(rule)
-
-
-def py_changed(old: tuple, new: tuple, rule: str) -> bool:
-    if rule == "always":
-        return True
-    return any(py_differs(o, n, rule) for o, n in zip(old, new))

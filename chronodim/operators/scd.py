@@ -18,25 +18,20 @@ are applied at once:
   with the previous batch row of the key (one ``lag`` window), plus one
   comparison of every stored row with the key's first batch row.
 * ``strict`` (plain ``<>``) is not transitive: whether batch ``i`` changes the
-  row depends on which earlier batch last changed it. It runs as a per-key fold
-  over the key's sorted batch rows in ``mapInPandas``, which keeps only the
-  states of the current key in memory.
+  row depends on which earlier batch last changed it. Each stored row is
+  folded over its key's sorted batch rows with ``aggregate``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chronodim.functions.compare import changed, normalized
-from chronodim.functions.timeutil import to_micros
 from chronodim.operators import staging as st
-from chronodim.operators.temporal import from_micros
 from chronodim.spec import CUSTOMER, DimensionSpec
 
 EQUIVALENCE_RULES = ("blank", "null_safe", "always")
-_NULL_TS = -(2**62)
 
 
 def change_signature(spec: DimensionSpec, rule: str, prefix: str = "") -> Column:
@@ -197,66 +192,6 @@ def type1_batch_counts(dim: DataFrame, staged: DataFrame, spec: DimensionSpec =
     )
 
 
-# --------------------------------------------------------------------------
-# Per-key fold for rules that are not equivalences, and for Type 3 columns.
-# --------------------------------------------------------------------------
-
-
-def _fold_schema(spec: DimensionSpec) -> T.StructType:
-    fields = [T.StructField("k", T.LongType()), T.StructField("t", T.LongType())]
-    fields += [T.StructField(a, T.StringType()) for a in spec.attributes]
-    fields.append(T.StructField("prev", T.StringType()))
-    return T.StructType(fields)
-
-
-def _make_fold(attrs: list[str], rule: str, prev_source: str | None, prev_mode: str | None):
-    from chronodim.functions.compare import py_changed, py_differs
-
-    src = attrs.index(prev_source) if prev_source else None
-
-    def fold(batches):
-        import pandas as pd
-
-        out_cols = ["k", "t", *attrs, "prev"]
-        out: list[tuple] = []
-        key = None
-        states: list[list] = []
-
-        def flush():
-            for s in states:
-                out.append((key, s[1], *s[0], s[2]))
-
-        for pdf in batches:
-            cols = [pdf[c].tolist() for c in ["k", "kind", "t", *attrs, "prev"]]
-            for row in zip(*cols):
-                k, kind, t = row[0], row[1], row[2]
-                values = tuple(row[3 : 3 + len(attrs)])
-                prev = row[3 + len(attrs)]
-                if k != key:
-                    flush()
-                    key, states = k, []
-                if kind == 0:
-                    states.append([values, t, prev])
-                    continue
-                if not states:
-                    states.append([values, t, None])
-                    continue
-                for s in states:
-                    if py_changed(s[0], values, rule):
-                        if prev_mode == "any_change":
-                            s[2] = s[0][src]
-                        elif prev_mode == "own_change" and py_differs(s[0][src], values[src], "null_safe"):
-                            s[2] = s[0][src]
-                        s[0], s[1] = values, t
-            if len(out) >= 50_000:
-                yield pd.DataFrame(out, columns=out_cols)
-                out.clear()
-        flush()
-        yield pd.DataFrame(out, columns=out_cols)
-
-    return fold
-
-
 def fold_load(
     dim: DataFrame,
     keyed: DataFrame,
@@ -266,44 +201,41 @@ def fold_load(
     prev_source: str | None = None,
     prev_mode: str | None = None,
 ) -> DataFrame:
-    """Apply keyed batch rows to ``dim`` with a per-key fold; NULL-key stored rows pass through.
+    """Apply keyed batch rows to ``dim`` one after another; NULL keys pass through.
 
     With ``prev_column`` (Type 3) a changed row copies its stored
     ``prev_source`` value into ``prev_column``: on any change
     (``prev_mode="any_change"``) or only when ``prev_source`` itself changes
     (``"own_change"``). New keys start with ``prev_column`` NULL.
+
+    A key's batch rows, at most one for each batch, are collected in order and
+    folded over every stored row of the key.
     """
     k, attrs = spec.key, list(spec.attributes)
-    prev = F.col(prev_column) if prev_column else F.lit(None).cast("string")
-    stored = dim.where(F.col(k).isNotNull()).select(
-        F.col(k).cast("long").alias("k"),
-        F.lit(0).alias("kind"),
-        F.coalesce(to_micros(F.col(spec.updated)), F.lit(_NULL_TS)).alias("t"),
-        *attrs,
-        prev.alias("prev"),
-    )
-    batch = keyed.select(
-        F.col(k).cast("long").alias("k"),
-        F.lit(1).alias("kind"),
-        to_micros(F.col("batch_time")).alias("t"),
-        *attrs,
-        F.lit(None).cast("string").alias("prev"),
-    )
-    fold = _make_fold(attrs, rule, prev_source, prev_mode)
-    folded = (
-        stored.unionByName(batch)
-        .repartition("k")
-        .sortWithinPartitions("k", "kind", "t")
-        .mapInPandas(fold, _fold_schema(spec))
-    )
-    key_type = dim.schema[k].dataType
-    out = [F.col("k").cast(key_type).alias(k), *attrs]
-    if prev_column:
-        out.append(F.col("prev").alias(prev_column))
-    out.append(F.when(F.col("t") != _NULL_TS, from_micros(F.col("t"))).alias(spec.updated))
-    result = folded.select(*out)
-    passthrough = dim.where(F.col(k).isNull()).select(*result.columns)
-    return result.unionByName(passthrough)
+    columns = [*attrs, spec.updated, *([prev_column] if prev_column else [])]
+    batch_row = F.struct("batch_time", *attrs)
+    per_key = keyed.groupBy(k).agg(F.sort_array(F.collect_list(batch_row)).alias("_batches"))
+
+    def taken(batch: Column, prev: Column) -> Column:
+        """The row's state once it has the values of ``batch``."""
+        values = [batch[a].alias(a) for a in attrs]
+        return F.struct(*values, batch["batch_time"].alias(spec.updated), *([prev.alias(prev_column)] if prev_column else []))
+
+    def step(row: Column, batch: Column) -> Column:
+        prev = row[prev_source] if prev_column else F.lit(None)
+        if prev_mode == "own_change":
+            prev = F.when(row[prev_source].eqNullSafe(batch[prev_source]), row[prev_column]).otherwise(prev)
+        return F.when(changed(lambda a: row[a], lambda a: batch[a], attrs, rule), taken(batch, prev)).otherwise(row)
+
+    first = F.get("_batches", F.lit(0))
+    stored = dim.where(F.col(k).isNotNull()).select(k, F.struct(*columns).alias("_row"))
+    is_new = F.col("_row").isNull()
+    start = F.coalesce("_row", taken(first, F.lit(None).cast("string")))
+    to_apply = F.when(is_new, F.slice("_batches", F.lit(2), F.size("_batches"))).otherwise(F.col("_batches"))
+    folded = F.aggregate(F.coalesce(to_apply, F.array().cast(per_key.schema["_batches"].dataType)), start, step)
+    out = stored.join(per_key, k, "full_outer").select(k, folded.alias("_row"))
+    result = out.select(k, *(F.col("_row")[c].alias(c) for c in columns))
+    return result.unionByName(dim.where(F.col(k).isNull()).select(*result.columns))
 
 
 def type3_load(
