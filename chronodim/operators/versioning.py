@@ -237,6 +237,36 @@ def merge_change_set(history: DataFrame, change_set: DataFrame, spec: DimensionS
     return updated.unionByName(inserted)
 
 
+def with_part(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """``history`` with ``part``: ``open`` for current rows and rows of the same key and
+    start as a current one, which a refresh may change; ``closed`` for all others."""
+    k, s = spec.key, spec.start
+    identities = (
+        current_rows(history, spec)
+        .where(F.col(k).isNotNull() & F.col(s).isNotNull())
+        .select(F.col(k).alias("_ok"), F.col(s).alias("_os"))
+        .distinct()
+    )
+    marked = history.join(identities, (F.col(k) == F.col("_ok")) & (F.col(s) == F.col("_os")), "left")
+    is_open = F.coalesce(F.col(spec.current), F.lit(False)) | F.col("_ok").isNotNull()
+    return marked.select(*spec.history_columns, F.when(is_open, "open").otherwise("closed").alias("part"))
+
+
+def refresh_open_part(
+    opened: DataFrame, closed: DataFrame, feed: DataFrame, now, spec: DimensionSpec = CUSTOMER
+) -> DataFrame:
+    """The open part after a Type 2 refresh, with the new ``part`` of each row.
+
+    Of the closed part only keys and starts are read, for customers in the feed: a
+    version stored there already isn't inserted again.
+    """
+    k, s = spec.key, spec.start
+    touched = feed.where(F.col(k).isNotNull()).select(k).distinct()
+    stored = closed.select(k, s).join(touched, k, "left_semi")
+    changes = scd2_change_set(feed, opened, now, spec).join(stored, [k, s], "left_anti")
+    return with_part(merge_change_set(opened, changes, spec), spec)
+
+
 def version_events(history: DataFrame, events: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """Apply per-key change events (key, ``event_time``, attributes) to ``history``.
 

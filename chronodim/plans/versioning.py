@@ -16,9 +16,10 @@ from chronodim.operators import facts as fx
 from chronodim.operators import scd
 from chronodim.operators import versioning as vs
 from chronodim.operators.temporal import current_rows
-from chronodim.session import cut_lineage
+from chronodim.session import cut_lineage, new_work_dir
 from chronodim.sources.tables import read_table
 from chronodim.spec import CUSTOMER
+from chronodim.streaming.store import BatchStore
 
 RUN_TIME = dt.datetime(2024, 1, 1)
 
@@ -69,6 +70,23 @@ def scd2_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return vs.merge_change_set(h, vs.scd2_change_set(_feed(spark, base_dir), h, RUN_TIME))
 
 
+def history_partition_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Type 2 refresh of a history stored as an open and a closed part.
+
+    A refresh writes the open part anew and adds newly closed versions to the closed
+    part as further files, so its cost follows the current versions, not the history.
+    """
+    store = BatchStore(spark, new_work_dir(spark, "history-parts"))
+    before = vs.with_part(_history(spark, base_dir))
+    for part in ("open", "closed"):
+        store.write(part, 0, before.where(F.col("part") == part))
+    stored = (store.read(part, 0).drop("part") for part in ("open", "closed"))
+    refreshed = cut_lineage(vs.refresh_open_part(*stored, _feed(spark, base_dir), RUN_TIME))
+    for part in ("closed", "open"):
+        store.write(part, 1, refreshed.where(F.col("part") == part))
+    return store.read_all("closed").unionByName(store.read("open", 1))
+
+
 def scd4_change_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """The Type 4 change set of the pending feed."""
     return vs.scd4_change_set(_feed(spark, base_dir), _history(spark, base_dir), RUN_TIME)
