@@ -39,10 +39,10 @@ def rotate_perspectives(
     so no row holds an unbounded dialogue; joined in order the parts are the whole.
 
     Fully equal rows are one turn. Different rows with one turn number follow each
-    other by role and text; turns without a number come last, in parts of their own.
-    A null role is a user called unknown and takes no perspective; a null text is
-    empty. Rows without a conversation are one dialogue. A dialogue without
-    participants has no examples.
+    other by role and text; every turn without a number is a part of its own, after
+    all others. A null role is a user called unknown and takes no perspective; a null
+    text is empty. Every row without a conversation is a dialogue of its own. A
+    dialogue without participants has no examples.
     """
     turns = df.select(
         column(conversation).alias("conv_id"),
@@ -50,19 +50,23 @@ def rotate_perspectives(
         column(role).alias("role"),
         F.coalesce(column(text), F.lit("")).alias("text"),
     ).distinct()
+    # Rows that belong nowhere may be many, so each stands alone by its hash.
+    turns = turns.withColumn(
+        "alone", F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).otherwise(0)
+    )
     part = F.coalesce(
         F.floor(F.col("turn") / turns_per_example),
-        # Beyond every numbered part; spread, as nothing bounds their number.
-        F.lit(1 << 40) + F.pmod(F.xxhash64("role", "text"), F.lit(1 << 10)),
+        F.lit(1 << 40) + F.shiftrightunsigned(F.xxhash64("role", "text"), 2),
     )
-    dialogues = turns.groupBy("conv_id", part.alias("part")).agg(
+    dialogues = turns.groupBy("conv_id", "alone", part.alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
     speakers = (
-        turns.where("role != 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
+        turns.where("role != 'system'").select("conv_id", "alone", F.col("role").alias("speaker")).distinct()
     )
     seen = dialogues.alias("d").join(
-        speakers.alias("s"), F.col("d.conv_id").eqNullSafe(F.col("s.conv_id"))
+        speakers.alias("s"),
+        F.col("d.conv_id").eqNullSafe(F.col("s.conv_id")) & (F.col("d.alone") == F.col("s.alone")),
     ).select("d.*", "speaker")
 
     pieces = F.transform(

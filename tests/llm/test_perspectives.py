@@ -41,3 +41,11 @@ def test_parts_of_a_long_dialogue_join_to_the_whole(spark):
     for speaker in "ab":
         assert "".join(r.text for r in parts if r.speaker == speaker) == whole[speaker]
     assert _rows(spark, []) == []
+
+
+def test_rows_without_a_conversation_stand_alone(spark):
+    """Made-up rows: two share a turn number, one has none."""
+    rows = _rows(spark, [(None, 0, "ann", "a"), (None, 0, "bob", "b"), (None, None, "ann", "c"), (None, 1, None, "d")])
+    assert sorted((r.speaker, r.text) for r in rows) == [
+        (speaker, f"{OPEN}assistant\n{text}{CLOSE}") for speaker, text in [("ann", "a"), ("ann", "c"), ("bob", "b")]
+    ]
