@@ -342,11 +342,13 @@ def apply_change_groups(
 
     Keys are independent, so the sets are applied in rounds rather than one by
     one: round ``r`` applies, for every key at once, that key's ``r``-th set.
-    The number of rounds is the largest number of sets touching one key, not
-    the number of sets. ``cut`` (by default a checkpoint in the shared folder)
-    is applied to the history between rounds, since each round reads the
-    history several times and plans would otherwise grow with every round.
+    Only keys with sets left take part: those without any are set aside before
+    the first round, those that are done before rounds 2, 4, 8 and so on. A key
+    with very many sets thus rewrites its own versions only, not the history.
+    ``cut`` (by default a checkpoint in the shared folder) is applied between rounds,
+    since each round reads the versions several times and plans would otherwise grow.
     """
+    cut = cut or (lambda df: df)
     f = ch.unique_changes(feed)
     # Rows without a key never match or close a version; they only open
     # versions, dated within their own change set, so they need no rounds.
@@ -355,12 +357,16 @@ def apply_change_groups(
         F.col(spec.dml) == "I"
     ).drop("_part").distinct()
     keyed = f.where(F.col(spec.key).isNotNull())
-    keyed = keyed.withColumn("_round", F.dense_rank().over(Window.partitionBy(spec.key).orderBy(group_column)))
+    in_order = Window.partitionBy(spec.key).orderBy(group_column)
+    keyed = cut(keyed.withColumn("_round", F.dense_rank().over(in_order)))
     rounds = keyed.agg(F.max("_round")).first()[0] or 0
-    h = history.select(*spec.history_columns).unionByName(opened.select(*spec.history_columns))
+    done = opened.select(*spec.history_columns)
+    h = history.select(*spec.history_columns)
     for r in range(1, rounds + 1):
+        if r & (r - 1) == 0:
+            busy = keyed.where(F.col("_round") >= r).select(spec.key).distinct()
+            done = done.unionByName(h.join(busy, spec.key, "left_anti"))
+            h = h.join(busy, spec.key, "left_semi").select(*spec.history_columns)
         part = keyed.where(F.col("_round") == r).drop("_round")
-        h = merge_change_set(h, scd2_change_set(part, h, None, spec, now_column=group_column), spec)
-        if cut is not None and r < rounds:
-            h = cut(h)
-    return h
+        h = cut(merge_change_set(h, scd2_change_set(part, h, None, spec, now_column=group_column), spec))
+    return h.unionByName(done)

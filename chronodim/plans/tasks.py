@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronodim.functions.timeutil import exact_seconds_between, ts_literal, whole_seconds_between
@@ -104,6 +104,30 @@ def task_reported_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def compare_load_counts(recorded: DataFrame, reports: DataFrame) -> DataFrame:
+    """Recorded counts (file_time, rows_updated, rows_inserted) against load reports.
+
+    The claims of all successful reports of a time are summed; reports whose text
+    names no counts claim nothing. A time known to one side only has NULLs on the other.
+    """
+    text = F.col("return_value")
+    claims = (F.col("state") == "SUCCEEDED") & text.rlike(UPDATED_PATTERN) & text.rlike(INSERTED_PATTERN)
+
+    def claimed(pattern: str) -> Column:
+        return F.sum(F.when(claims, F.regexp_extract(text, pattern, 1).cast("long")))
+
+    reported = reports.groupBy(F.col("batch_time").alias("file_time")).agg(
+        claimed(UPDATED_PATTERN).alias("reported_updated"), claimed(INSERTED_PATTERN).alias("reported_inserted")
+    )
+    agrees = (F.col("rows_updated") == F.col("reported_updated")) & (
+        F.col("rows_inserted") == F.col("reported_inserted")
+    )
+    return recorded.join(reported, "file_time", "full").select(
+        "file_time", "rows_updated", "rows_inserted", "reported_updated", "reported_inserted",
+        F.coalesce(agrees, F.lit(False)).alias("agrees"),
+    )
+
+
 def task_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every task stands: tasks that never finished first, then by latest completion.
 

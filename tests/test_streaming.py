@@ -56,6 +56,41 @@ def test_type1_stream_split_restart_equals_batch(spark, small_dir):
     )
 
 
+def test_load_counts_against_reports(spark, small_dir):
+    """Made-up reports: two agree in sum, one failed, one is for a time without a batch."""
+    from datetime import datetime
+
+    from chronodim.plans.tasks import compare_load_counts
+
+    t = [datetime(2024, 1, n) for n in range(1, 5)]
+    recorded = spark.createDataFrame(
+        [(t[0], 3, 2), (t[1], 1, 0), (t[3], 5, 5)], "file_time timestamp_ntz, rows_updated long, rows_inserted long"
+    )
+    reports = spark.createDataFrame(
+        [
+            (t[0], "SUCCEEDED", "1 rows updated, 2 rows inserted"),
+            (t[0], "SUCCEEDED", "2 rows updated, 0 rows inserted"),
+            (t[1], "FAILED", None),
+            (t[2], "SUCCEEDED", "4 rows updated, 4 rows inserted"),
+            (t[3], "SUCCEEDED", "5 rows updated"),
+        ],
+        "batch_time timestamp_ntz, state string, return_value string",
+    )
+    assert sorted(map(tuple, compare_load_counts(recorded, reports).collect())) == [
+        (t[0], 3, 2, 3, 2, True),
+        (t[1], 1, 0, None, None, False),
+        (t[2], None, None, 4, 4, False),
+        (t[3], 5, 5, None, None, False),
+    ]
+    found = jobs.scd1_load_counts_stream(spark, small_dir)
+    counts = scd.type1_batch_counts(
+        read_table(spark, small_dir, "dim_customer"), read_table(spark, small_dir, "staged_customers")
+    )
+    assert_same(
+        spark_rows(found), spark_rows(compare_load_counts(counts.drop("files"), read_table(spark, small_dir, "load_reports")))
+    )
+
+
 def test_replayed_micro_batch_applies_once(spark, small_dir):
     dim = read_table(spark, small_dir, "dim_customer")
     staged = read_table(spark, small_dir, "staged_customers")
@@ -89,6 +124,38 @@ def test_feed_stream_equals_sets_applied_one_by_one(spark, small_dir):
     assert_same(spark_rows(actual), spark_rows(expected))
 
 
+def test_a_key_with_many_change_sets_leaves_other_versions_alone(spark, small_dir):
+    """Made-up feed: one customer changes in six sets, another in one, the rest never."""
+    from datetime import datetime
+
+    history = read_table(spark, small_dir, "customer_versions")
+    feed = read_table(spark, small_dir, "customer_changes")
+    current = history.where("is_current AND customer_id > 0")
+    keys = sorted(r.customer_id for r in current.select("customer_id").distinct().collect())[:2]
+    row = feed.where("customer_id IS NOT NULL").first().asDict()
+    sets = [(keys[0], datetime(2030, 1, n)) for n in range(1, 7)] + [(keys[1], datetime(2030, 1, 3))]
+    made = [
+        row | {"customer_id": key, "email": f"{at:%d}@example.org", "update_timestamp": at, "commit_time": at,
+               "change_action": "INSERT", "change_is_update": True}
+        for key, at in sets
+    ]
+    made = spark.createDataFrame([tuple(r[c] for c in feed.columns) for r in made], feed.schema)
+    sizes = []
+
+    def cut(df):
+        df = df.checkpoint()
+        sizes.append(df.count())
+        return df
+
+    found = vs.apply_change_groups(history, made, cut=cut)
+    expected = history
+    for at in sorted({at for _, at in sets}):
+        part = made.where(F.col("commit_time") == F.lit(at))
+        expected = vs.merge_change_set(expected, vs.scd2_change_set(part, expected, at)).checkpoint()
+    assert_same(spark_rows(found), spark_rows(expected))
+    assert max(sizes) < history.count() / 4
+
+
 def test_daily_counts_stream(spark, small_dir):
     staged = read_table(spark, small_dir, "staged_customers").dropDuplicates(list(jobs.LINE_ID))
     expected = staged.groupBy(F.to_date("file_time").alias("file_date")).agg(
