@@ -93,7 +93,7 @@ def mix_sources(
 
     running = Window.partitionBy("source").orderBy("bucket")
     cut = (
-        _join_source(histogram.withColumn("sum", F.sum("words").over(running)), plan, "source", "part")
+        _join_source(histogram.withColumn("sum", F.sum("words").over(running)), plan, "part")
         .where("part > 0 AND sum >= part AND sum - words < part")
         .select("source", "bucket", "part", (F.col("sum") - F.col("words")).alias("before"))
     )
@@ -112,8 +112,12 @@ def mix_sources(
             ).alias("limit")
         )
     )
-    decided = _join_source(plan, limits, "source", "limit")
-    mixed = _join_source(sized, decided, "source", "source_size", "target", "whole", "limit")
+    decided = _join_source(plan, limits, "limit")
+    # Told to every bucket, so that rows of a large source meet their plan in many tasks.
+    told = _join_source(
+        histogram.select("source", "bucket"), decided, "source_size", "target", "whole", "limit"
+    )
+    mixed = _join_source(sized, told, "source_size", "target", "whole", "limit", by_bucket=True)
     extra = F.when(F.col("draw") <= F.col("limit"), 1).otherwise(0)
     return unpacked(
         mixed.withColumn("copies", (F.col("whole") + extra).cast("long")),
@@ -121,8 +125,13 @@ def mix_sources(
     )
 
 
-def _join_source(left: DataFrame, right: DataFrame, on: str, *take: str) -> DataFrame:
+def _join_source(
+    left: DataFrame, right: DataFrame, *take: str, by_bucket: bool = False
+) -> DataFrame:
     """Columns ``take`` of ``right`` added to ``left`` by source, null matching null."""
-    return left.alias("l").join(
-        right.alias("r"), F.col(f"l.{on}").eqNullSafe(F.col(f"r.{on}")), "left"
-    ).select("l.*", *(f"r.{name}" for name in take))
+    same = F.col("l.source").eqNullSafe(F.col("r.source"))
+    if by_bucket:
+        same &= F.col("l.bucket") == F.col("r.bucket")
+    return left.alias("l").join(right.alias("r"), same, "left").select(
+        "l.*", *(f"r.{name}" for name in take)
+    )
