@@ -145,7 +145,9 @@ def template_places(df: DataFrame, url: str, html: str, min_pages: int = 4) -> D
     """(host, template): the places that a host's template fills itself.
 
     The occurrence vector of a place over a host's pages is a sum of hashes of the
-    page and the count, so that it is put together from parts in any order.
+    page and the count, so that it is put together from parts in any order. Copies of
+    a page add to it without cancelling out, and only different pages count towards
+    ``min_pages``.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,23 +164,24 @@ def template_places(df: DataFrame, url: str, html: str, min_pages: int = 4) -> D
                     own[3] = xxhash.xxh64_intdigest(text, own[3])
                 for place, (times, size, linked, words) in places.items():
                     vector = xxhash.xxh64_intdigest(f"{page} {times}")
-                    rows.append((host, place, vector, 1, size, linked, words, words))
+                    rows.append((host, place, vector, page, size, linked, words, words))
             found = pd.DataFrame(rows, columns=["host", "place", "vector", "pages", "size", "linked", "low", "high"])
-            for name in ("vector", "low", "high"):
+            for name in ("vector", "pages", "low", "high"):
                 found[name] = found[name].to_numpy(np.uint64).view(np.int64)
             yield found.groupby(["host", "place"], as_index=False).agg(
-                {"vector": np.bitwise_xor.reduce, "pages": "sum", "size": "sum", "linked": "sum",
-                 "low": "min", "high": "max"}
+                {"vector": "sum", "pages": lambda seen: seen.unique()[:min_pages].tolist(), "size": "sum",
+                 "linked": "sum", "low": "min", "high": "max"}
             )
 
     pages = df.select(_host(column(url)).alias("host"), F.coalesce(column(html), F.lit("")).alias("html"))
     tokens = (
         pages.mapInPandas(
             count,
-            "host string, place string, vector long, pages long, size long, linked long, low long, high long",
+            "host string, place string, vector long, pages array<long>, size long, linked long, low long, high long",
         )
         .groupBy("host", "place")
-        .agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"), F.sum("size").alias("size"),
+        .agg(F.sum(F.col("vector").cast("decimal(20,0)")).alias("vector"),
+             F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).alias("pages"), F.sum("size").alias("size"),
              F.sum("linked").alias("linked"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
     # Pages that are all alike tell nothing about what their template is.

@@ -31,6 +31,13 @@ def test_copies_of_one_page_have_no_template(spark):
     assert all("Story 1" in text for text in _texts(spark, pages))
 
 
+def test_pages_stored_twice_keep_what_one_page_alone_has(spark):
+    quoted = PLAIN.replace("<p>It ends.</p>", "<blockquote>Only {n} says so.</blockquote>")
+    pages = [(f"http://t.example/{n}", (quoted if n == 3 else PLAIN).format(n=n), None, None) for n in range(6)]
+    told = [f"Story {n} is told here.\n\n" + ("Only 3 says so." if n == 3 else "It ends.") for n in range(6)]
+    assert _texts(spark, pages * 2) == [text for text in told for _ in range(2)]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "just text", "a < b & c &lt; d", "<p>open", "</p></div>x", "<script>never closed",
            "<p title='a>b'>q", "<p title=\"broken>r", "<" * 3_000, "<div>" * 3_000 + "deep"]
