@@ -38,33 +38,52 @@ _INLINE = frozenset(
 # An element closes an open one of its row when it starts.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_OUTSIDE = frozenset("head nav footer aside form button select menu dialog".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[-_ ])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|"
-    r"nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[-_ ])"
+_UNTOLD = frozenset("head button select".split())
+_OUTSIDE = frozenset("nav header footer aside form menu dialog".split())
+_ASIDE = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav|navbar|navigation|"
+    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
+# Words that leave the name of an aside one.
+_ABOUT = frozenset(
+    "area article articles bar block bottom box button buttons container entry form icons inner item items "
+    "left link links list main page post posts primary right secondary section site slot top unit wrap wrapper".split()
+)
+_NAMELESS = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 
 
 @lru_cache(maxsize=100_000)
 def _place(above: str, tag: str, attributes: str) -> str:
     """The chain of elements down to a new one, with its classes and without digits."""
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
+    names = " ".join(" ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split()).replace("/", "|")
     return re.sub(r"\d+", "#", f"{above}/{tag}" + (f" {names}" if names else ""))
 
 
+def _is_aside_name(name: str) -> bool:
+    """Whether all of a class or id names an aside: "related-posts" does, "related-work" and "has-sidebar" do not."""
+    words = [word for word in re.split(r"[-_#]+", name) if word and word not in _ABOUT]
+    return bool(words) and all(_ASIDE.fullmatch(word) for word in words)
+
+
 @lru_cache(maxsize=100_000)
-def _is_outside(place: str) -> bool:
-    """Whether an element of the chain holds menus, notices, adverts, comments or the like."""
-    article = False
-    for element in place.split("/")[1:]:
-        tag, _, names = element.partition(" ")
-        if tag in _OUTSIDE or (tag == "header" and not article):
-            return True
-        if tag not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names):
-            return True
-        article |= tag in ("article", "main")
-    return False
+def _asides(place: str) -> tuple[str, ...] | None:
+    """The elements of the chain that seem to hold menus, notices, adverts, comments or the like.
+
+    None if one of them never holds a story.
+    """
+    elements = place.split("/")
+    tags = [e.split(" ")[0] for e in elements]
+    last = max((n for n, tag in enumerate(tags) if tag in ("article", "main")), default=-1)
+    first = next((n for n, tag in enumerate(tags) if tag in ("article", "main")), len(tags))
+    found = []
+    for n, (tag, element) in enumerate(zip(tags, elements)):
+        outside = tag in _OUTSIDE and not (tag == "header" and n > first)
+        if tag in _UNTOLD or (outside and tag != "form" and n > last):
+            return None
+        named = tag not in _NAMELESS and any(map(_is_aside_name, element.split(" ")[1:]))
+        if outside or named:
+            found.append("/".join(elements[: n + 1]))
+    return tuple(found)
 
 
 @lru_cache(maxsize=100_000)
@@ -130,9 +149,32 @@ def _close_before(open_elements: list[tuple[str, str]], tag: str) -> None:
             return
 
 
+def _told(html: str) -> list[tuple[str, str]]:
+    """The page's blocks (place, text) without asides.
+
+    What seems to be an aside holds the story after all if no article is left without
+    it. A form does so if most of the text stands in it, as some sites wrap whole pages.
+    """
+    found = [(place, text, asides) for place, text, _ in blocks(html) if (asides := _asides(place)) is not None]
+    story = [b for b in found if _is_article(b[0])]
+    if not story and not re.search(r"<(?:article|main)\b", html, re.IGNORECASE):
+        story = found
+    held: dict[str, int] = {}
+    for _, text, asides in story:
+        for element in asides:
+            held[element] = held.get(element, 0) + len(text)
+    half = sum(len(text) for _, text, _ in story) / 2
+    nothing_left = all(asides for _, _, asides in story)
+    around = {
+        e for e, size in held.items()
+        if size > half and (nothing_left or e.rpartition("/")[2].split(" ")[0] == "form")
+    }
+    return [(place, text) for place, text, asides in found if around.issuperset(asides)]
+
+
 def main_text(html: str, template: frozenset[str]) -> str:
     """The text of the article's blocks outside ``template``, parted by blank lines."""
-    slots = [(p, text) for p, text, _ in blocks(html) if not _is_outside(p)]
+    slots = _told(html)
     inside = [text for place, text in slots if _is_article(place)]
     return "\n\n".join(inside or [text for place, text in slots if place not in template])
 

@@ -1,6 +1,6 @@
 """All pages are made up for the tests."""
 
-from chronodim.llm.page_text import blocks, extract_main_text
+from chronodim.llm.page_text import blocks, extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p>";</script></head>
 <body><nav><ul><li><a href="/">Home</a></li></ul></nav><header><h2>Site</h2></header><!-- <p>no</p> -->
@@ -38,6 +38,22 @@ def test_pages_stored_twice_keep_what_one_page_alone_has(spark):
     assert _texts(spark, pages * 2) == [text for text in told for _ in range(2)]
 
 
+def test_names_around_an_article_or_in_part_do_not_drop_it():
+    told = "<h1>Mills</h1><p>They turn.</p>"
+    for above in ('<div class="content-sidebar-wrap">', '<div class="has-sidebar">', '<div class="sidebar">', "<form>",
+                  "<aside>", '<div class="w-1/2 social">'):
+        closing = above[1:].split(" ")[0].rstrip(">")
+        page = f"<body><p>Hello</p>{above}<article>{told}</article></{closing}><div class=related-posts><p>More</div>"
+        assert main_text(page, frozenset()) == "Mills\n\nThey turn.", above
+    page = f"<body><p>Hi</p><form id=all><div class=has-sidebar>{told}</div><div class=ad>Buy</div></form>"
+    assert main_text(page, frozenset()) == "Hi\n\nMills\n\nThey turn."
+    page = """<article><h2 id="related-work">Related work</h2><section id="social-history"><p>Guilds.</p></section>
+    <div class="related-posts">More</div><div id="comments"><article><p>Nice, and much longer than it.</p></article></div>
+    <form>Your name</form></article>"""
+    assert main_text(page, frozenset()) == "Related work\n\nGuilds."
+    assert main_text('<div class="ad">Buy</div><article></article><footer>End</footer>', frozenset()) == ""
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "just text", "a < b & c &lt; d", "<p>open", "</p></div>x", "<script>never closed",
            "<p title='a>b'>q", "<p title=\"broken>r", "<" * 3_000, "<div>" * 3_000 + "deep"]
