@@ -1,16 +1,19 @@
 """Main text of web pages by deducing the template that pages of one host share.
 
 Every place in a page, the chain of elements down to it, is a token. Places that
-occur equally often on each page of a host form an equivalence class. The class of
-the page's root occurs exactly once on every page and is the template; the classes
-of repeated places nest in it. What a template place fills with the same words
-everywhere, or with links alone, belongs to the template. The rest are its slots,
-and the text of those in the article is extracted.
+occur equally often on each page of a host and lie in one another form an equivalence
+class. The class of the page's root occurs once on every page and is the template's
+frame; the classes of repeated or optional places nest in it. Text belongs to the
+template where it says the same on every page, or is the same label each time beside
+other places of its class that vary. All other places are slots, and a page's text is
+taken from them. Elements and names that mark articles, menus or adverts then only
+tell which slots are the story.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -35,6 +38,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+# What a template says of a place, as the first character before it.
+_FILLED, _LINKS, _REPEATED = "=@*"
 # An element closes an open one of its row when it starts.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -87,12 +92,23 @@ def _asides(place: str) -> tuple[str, ...] | None:
 
 
 @lru_cache(maxsize=100_000)
+def _within(place: str, tag: str) -> str:
+    """The innermost place of the chain that is a ``tag`` element, or nothing."""
+    elements = place.split("/")
+    while elements and elements[-1].split(" ")[0] != tag:
+        elements.pop()
+    return "/".join(elements)
+
+
 def _is_article(place: str) -> bool:
-    return any(e.split(" ")[0] in ("article", "main") for e in place.split("/"))
+    return bool(_within(place, "article") or _within(place, "main"))
+
 
+def blocks(html: str, elements: Counter[str] | None = None) -> Iterator[tuple[str, str, int]]:
+    """The page's blocks of text in order as (place, text, characters in links).
 
-def blocks(html: str) -> Iterator[tuple[str, str, int]]:
-    """The page's blocks of text in order as (place, text, characters in links)."""
+    ``elements`` counts how often each place occurs, with or without text.
+    """
     open_elements: list[tuple[str, str]] = []
     words: list[str] = []
     linked = links = at = 0
@@ -130,6 +146,8 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
             _close_before(open_elements, tag)
             above = open_elements[-1][1] if open_elements else ""
             open_elements.append((tag, above if tag in _INLINE else _place(above, tag, found[4])))
+            if elements is not None and tag not in _INLINE:
+                elements[open_elements[-1][1]] += 1
         links = any(t == "a" for t, _ in open_elements)
     if at < len(html):
         say(html[at:])
@@ -173,71 +191,121 @@ def _told(html: str) -> list[tuple[str, str]]:
 
 
 def main_text(html: str, template: frozenset[str]) -> str:
-    """The text of the article's blocks outside ``template``, parted by blank lines."""
-    slots = _told(html)
-    inside = [text for place, text in slots if _is_article(place)]
-    return "\n\n".join(inside or [text for place, text in slots if place not in template])
+    """The text of the story's slots, parted by blank lines.
+
+    An article element is the story if it holds at least half of the text in slots.
+    Otherwise repeated articles are teasers beside it.
+    """
+    slots = [
+        (place, text) for place, text in _told(html)
+        if _FILLED + place not in template and (_LINKS + place not in template or _is_article(place))
+    ]
+    for tag in ("main", "article"):
+        inside = [slot for slot in slots if _within(slot[0], tag)]
+        if inside and 2 * sum(len(text) for _, text in inside) >= sum(len(text) for _, text in slots):
+            slots = inside
+        elif tag == "article":
+            slots = [slot for slot in slots if _REPEATED + _within(slot[0], tag) not in template]
+    return "\n\n".join(text for _, text in slots)
 
 
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[^/?#]*//)?([^/?#]*)", 1))
 
 
+def deduce_template(places: pd.DataFrame, min_pages: int) -> list[str]:
+    """What the template of one host says of its places, from their occurrences.
+
+    Places that too few pages have are slots, and so are all places of pages that are
+    all alike, as they tell nothing about what their template is.
+    """
+    rows = {row.place: row for row in places.itertuples()}
+    root = rows.get("")
+    if root is None or root.pages < min_pages or root.low == root.high:
+        return []
+    classes: dict[tuple, list] = {}
+    for place, row in rows.items():
+        top = "" if row.vector == root.vector else place
+        while top and (above := rows.get(top.rpartition("/")[0])) and above.vector == row.vector:
+            top = above.place
+        if row.size:
+            classes.setdefault((row.vector, top), []).append(row)
+    said = [
+        _REPEATED + place for place, row in rows.items()
+        if row.times > row.seen and place and _within(place, "article") == place
+    ]
+    for members in classes.values():
+        varies = any(row.first != row.last for row in members)
+        for row in members:
+            everywhere = row.seen == root.seen and row.low == row.high
+            label = varies and row.first == row.last and row.pages >= min_pages
+            if everywhere or label:
+                said.append(_FILLED + row.place)
+            elif row.linked >= 0.9 * row.size:
+                said.append(_LINKS + row.place)
+    return sorted(said)
+
+
 def template_places(df: DataFrame, url: str, html: str, min_pages: int = 4) -> DataFrame:
-    """(host, template): the places that a host's template fills itself.
+    """(host, template): what a host's template says of its places, a line each.
 
     The occurrence vector of a place over a host's pages is a sum of hashes of the
     page and the count, so that it is put together from parts in any order. Copies of
     a page add to it without cancelling out, and only different pages count towards
     ``min_pages``.
     """
+    sums = ["vector", "seen", "times", "size", "linked"]
+    hashes = ["low", "high", "first", "last"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, body in zip(batch["host"], batch["html"]):
                 page = xxhash.xxh64_intdigest(body)
-                places: dict[str, list] = {"": [1, 0, 0, page]}
-                for place, text, linked in blocks(body):
-                    own = places.setdefault(place, [0, 0, 0, 0])
-                    own[0] += 1
-                    own[1] += len(text)
-                    own[2] += linked
-                    own[3] = xxhash.xxh64_intdigest(text, own[3])
-                for place, (times, size, linked, words) in places.items():
+                elements: Counter[str] = Counter()
+                told: dict[str, list] = {"": [0, 0, page, page, page]}
+                for place, text, linked in blocks(body, elements):
+                    if not place:
+                        continue
+                    words = xxhash.xxh64_intdigest(text)
+                    own = told.setdefault(place, [0, 0, 0, words, words])
+                    own[0] += len(text)
+                    own[1] += linked
+                    own[2] = xxhash.xxh64_intdigest(text, own[2])
+                    own[3] = min(own[3], words)
+                    own[4] = max(own[4], words)
+                elements[""] = 1
+                for place, times in elements.items():
+                    size, linked, words, first, last = told.get(place, (0, 0, 0, 0, 0))
                     vector = xxhash.xxh64_intdigest(f"{page} {times}")
-                    rows.append((host, place, vector, page, size, linked, words, words))
-            found = pd.DataFrame(rows, columns=["host", "place", "vector", "pages", "size", "linked", "low", "high"])
-            for name in ("vector", "pages", "low", "high"):
-                found[name] = found[name].to_numpy(np.uint64).view(np.int64)
+                    rows.append((host, place, page, vector, 1, times, size, linked, words, words, first, last))
+            found = pd.DataFrame(rows, columns=["host", "place", "pages", *sums, *hashes])
+            for name in ("pages", "vector", *hashes):
+                # Half of the range keeps the order of unsigned numbers.
+                found[name] = (found[name].to_numpy(np.uint64) >> np.uint64(1)).view(np.int64)
             yield found.groupby(["host", "place"], as_index=False).agg(
-                {"vector": "sum", "pages": lambda seen: seen.unique()[:min_pages].tolist(), "size": "sum",
-                 "linked": "sum", "low": "min", "high": "max"}
+                {"pages": lambda seen: seen.unique()[:min_pages].tolist()} | dict.fromkeys(sums, "sum")
+                | {"low": "min", "high": "max", "first": "min", "last": "max"}
             )
 
+    def deduce(key: tuple, places: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [key[0]], "template": ["\n".join(deduce_template(places, min_pages))]})
+
     pages = df.select(_host(column(url)).alias("host"), F.coalesce(column(html), F.lit("")).alias("html"))
+    longs = ", ".join(f"{name} long" for name in sums + hashes)
     tokens = (
-        pages.mapInPandas(
-            count,
-            "host string, place string, vector long, pages array<long>, size long, linked long, low long, high long",
-        )
+        pages.mapInPandas(count, f"host string, place string, pages array<long>, {longs}")
         .groupBy("host", "place")
-        .agg(F.sum(F.col("vector").cast("decimal(20,0)")).alias("vector"),
-             F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).alias("pages"), F.sum("size").alias("size"),
-             F.sum("linked").alias("linked"), F.min("low").alias("low"), F.max("high").alias("high"))
-    )
-    # Pages that are all alike tell nothing about what their template is.
-    roots = tokens.where(f"place = '' AND pages >= {min_pages} AND low != high").select(
-        "host", F.col("vector").alias("every_page")
-    )
-    same_words = (F.col("vector") == F.col("every_page")) & (F.col("low") == F.col("high"))
-    return (
-        tokens.where("place != ''")
-        .join(roots, "host")
-        .where(same_words | (F.col("linked") >= 0.9 * F.col("size")))
-        .groupBy("host")
-        .agg(F.array_join(F.sort_array(F.collect_set("place")), "\n").alias("template"))
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).alias("pages"),
+            F.sum(F.col("vector").cast("decimal(20,0)")).cast("string").alias("vector"),
+            *(F.sum(name).alias(name) for name in sums[1:]),
+            *(F.min(name).alias(name) for name in ("low", "first")),
+            *(F.max(name).alias(name) for name in ("high", "last")),
+        )
+        .where(f"pages >= {min_pages} OR (size > 0 AND linked >= 0.9 * size)")
     )
+    return tokens.groupBy("host").applyInPandas(deduce, "host string, template string")
 
 
 def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -247,9 +315,10 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> Da
     readers' comments are left out. Character references are decoded, white space
     within a block becomes one space, and blocks are joined by a blank line.
 
-    A page with an article element gives all of its article, also what repeats on
-    other pages. Without one, it gives the slots that its host's template leaves. Null
-    or empty pages have an empty text; a null address is a host of its own. Repeated
+    The text comes from the slots that the template of the page's host leaves, so labels
+    and notes that repeat on its pages are left out too. A host with fewer than four
+    different pages has no template: its pages give all that is not marked as an aside.
+    Null or empty pages have an empty text; a null address is a host of its own. Repeated
     pages are each extracted. An empty table stays empty. An input column called
     ``text`` is replaced.
     """

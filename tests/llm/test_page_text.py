@@ -54,6 +54,22 @@ def test_names_around_an_article_or_in_part_do_not_drop_it():
     assert main_text('<div class="ad">Buy</div><article></article><footer>End</footer>', frozenset()) == ""
 
 
+def test_template_decides_and_article_elements_only_confirm(spark):
+    teasers = "".join("<article class=card><h3>Card {n}%d</h3></article>" % k for k in range(3))
+    told = "<div class=text><p>Story {n} is told here, at some length, and in one place.</p></div>"
+    pages = [(f"http://c.example/{n}", f"<body>{told}{teasers}</body>".format(n=n), None, None) for n in range(6)]
+    assert _texts(spark, pages) == [f"Story {n} is told here, at some length, and in one place." for n in range(6)]
+
+
+def test_labels_of_repeated_places_belong_to_the_template(spark):
+    def page(n):
+        steps = "".join(f"<div class=step><h3>Step</h3><p>Do {n} {k}.</p></div>" for k in range(n % 3 + 1))
+        return f"<article><p>Our recipe</p><h1>Dish {n}</h1>{steps}</article>"
+
+    texts = _texts(spark, [(f"http://r.example/{n}", page(n), None, None) for n in range(8)])
+    assert texts == ["\n\n".join([f"Dish {n}", *(f"Do {n} {k}." for k in range(n % 3 + 1))]) for n in range(8)]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "just text", "a < b & c &lt; d", "<p>open", "</p></div>x", "<script>never closed",
            "<p title='a>b'>q", "<p title=\"broken>r", "<" * 3_000, "<div>" * 3_000 + "deep"]
