@@ -2,6 +2,8 @@
 
 ``run`` writes what each stage keeps as Parquet into the shared checkpoint folder and
 reads it again for the next, so that a lost executor never repeats earlier stages.
+The first stage numbers the rows, as ids may repeat or be missing. Once written, the
+numbers stay the same, and later stages tell rows apart by them.
 """
 
 from __future__ import annotations
@@ -18,22 +20,28 @@ from chronodim.session import new_work_dir
 from chronodim.sources.tables import read_table, write_table
 
 
+def _ranked(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``rank``, unique and lowest for the smallest id; rows without id come last."""
+    return docs.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose toxicity stays below the limit."""
+    """Documents whose toxicity stays below the limit, with a unique ``row_number``."""
     rated = score_toxicity(docs, toxicity_scorer(spark, base_dir))
-    return rated.where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    clean = rated.where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    return clean.withColumn("row_number", F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return mark_copies(docs).where("kept").select(docs.columns)
+    return mark_copies(_ranked(docs), key="rank").where("kept").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    grouped = group_near_copies(docs, shingle=3, radius=3)
-    dropped = grouped.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    grouped = group_near_copies(_ranked(docs), key="rank", shingle=3, radius=3)
+    dropped = grouped.where("rank != component_id").select("rank.row_number")
+    return docs.join(dropped, "row_number", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
