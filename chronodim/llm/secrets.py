@@ -74,12 +74,13 @@ def find_secrets(
     text: str = "text",
     owner: str = "source",
     live_owners: int = 1,
+    live_repositories: int = 20,
 ) -> DataFrame:
     """Every secret as (id, kind, start, end, value, repositories, owners, live).
 
     ``repositories`` counts the distinct keys and ``owners`` the distinct owners that
-    carry the value anywhere; up to ``live_owners`` owners make it ``live``, more make
-    it a copied example. Kind ``bare`` is a live value that another match gave away
+    carry the value anywhere. It is ``live`` with up to ``live_owners`` owners and up to
+    ``live_repositories`` repositories; more of either make it a copied example. Kind ``bare`` is a live value that another match gave away
     elsewhere and that stands here without context, where no other match ends.
 
     Null texts are empty. A null key or owner counts as one more repository or owner.
@@ -104,7 +105,7 @@ def find_secrets(
         found.withColumn("covered", covered)
         .where("kind != 'bare' OR covered = 0")
         .join(holders, "digest")
-        .withColumn("live", F.col("owners") <= live_owners)
+        .withColumn("live", (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories))
         .where("kind != 'bare' OR (shown = 1 AND live)")
         .select("id", "kind", "start", "end", "value", "repositories", "owners", "live")
     )
