@@ -6,9 +6,12 @@ returns digests of what its operator made, small enough to keep beside the corpu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronodim.llm.cell_clusters import cluster_vectors
 from chronodim.llm.copies import mark_copies
 from chronodim.llm.hash_tree import assign_shards, even_tree, with_new_region
 from chronodim.llm.mixing import mix_sources
@@ -17,14 +20,18 @@ from chronodim.llm.order_minhash import add_signature, as_text, likeness
 from chronodim.llm.page_text import extract_main_text
 from chronodim.llm.perspectives import rotate_perspectives
 from chronodim.llm.piece_codec import encode_and_decode
+from chronodim.llm.ranked_search import rank_documents
 from chronodim.llm.secrets import KINDS, find_secrets
 from chronodim.llm.simhash_groups import group_near_copies
+from chronodim.llm.token_counts import count_tokens
 from chronodim.llm.toxic_sentences import SentenceScorer, fit_scorer, score_toxicity
-from chronodim.sources.tables import read_table
+from chronodim.session import new_work_dir
+from chronodim.sources.tables import read_table, write_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 TOXIC_FROM = 0.3
+CONTEXT_TOKENS = 1024
 
 
 def _text() -> Column:
@@ -184,3 +191,39 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every conversation as training text, once for each participant."""
     return rotate_perspectives(read_table(spark, base_dir, "conversations"))
+
+
+def document_token_counts(
+    spark: SparkSession, base_dir: str, tokenizer_path: str | None = None, cache: str | None = None
+) -> DataFrame:
+    """The tokens of every document, and whether they exceed a model's context.
+
+    Name a ``cache`` folder to keep the counts for later runs. The tokenizer is by default
+    byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return count_tokens(documents, path, cache).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by ranked lexical search."""
+    return rank_documents(
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), keep=10
+    ).select("item_id", "rank", "doc_id", "score")
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding in one of eight clusters, with the clusters' inertia and centroid."""
+    folder = new_work_dir(spark, "embedding-clusters")
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    write_table(cluster_vectors(vectors, dimensions=64, clusters=8, rounds=10).drop("embedding"), folder)
+    clustered = spark.read.parquet(folder)
+    spread = clustered.groupBy("cluster").agg(  # one row for each cluster
+        F.sum("distance").alias("cluster_inertia"),
+        F.sha2(F.array_join(F.first("centroid"), ","), 256).alias("centroid_sha256"),
+    )
+    inertia = F.lit(clustered.agg(F.sum("distance")).first()[0]).cast("long")
+    return clustered.join(F.broadcast(spread), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia.alias("inertia"), "centroid_sha256"
+    )
