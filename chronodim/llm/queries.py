@@ -7,6 +7,7 @@ returns digests of what its operator made, small enough to keep beside the corpu
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 TOXIC_FROM = 0.3
 CONTEXT_TOKENS = 1024
+BENCHMARK_MATCHES_SQL = Path(__file__).with_name("benchmark_matches.sql").read_text()
 
 
 def _text() -> Column:

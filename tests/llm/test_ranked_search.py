@@ -1,16 +1,13 @@
 import math
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
 from chronodim.llm import ranked_search
-from chronodim.llm.queries import benchmark_matches
+from chronodim.llm.queries import BENCHMARK_MATCHES_SQL, benchmark_matches
 from chronodim.llm.ranked_search import rank_documents, terms_of
 from tests.helpers import assert_same, duck_rows, spark_rows
 
-STATEMENT = Path(ranked_search.__file__).with_suffix(".sql").read_text()
-
 
 def brute_force(documents, queries, keep=10):
     """Every query scored against every document, in plain Python."""
@@ -63,4 +60,4 @@ def test_empty_tables(spark, documents, no_documents):
 
 def test_benchmark_matches_sql(spark, small_dir, mid_dir):
     for base_dir in (small_dir, mid_dir):
-        assert_same(spark_rows(benchmark_matches(spark, base_dir)), duck_rows(base_dir, STATEMENT))
+        assert_same(spark_rows(benchmark_matches(spark, base_dir)), duck_rows(base_dir, BENCHMARK_MATCHES_SQL))
