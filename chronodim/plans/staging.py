@@ -118,7 +118,7 @@ def staging_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def staging_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys sent more than once in one file batch with differing attribute values."""
     spec = CUSTOMER
-    rows = st.unique_lines(_staged(spark, base_dir), spec.key).where(F.col(spec.key).isNotNull())
+    rows = st.unique_lines(_staged(spark, base_dir), spec.key, *spec.attributes).where(F.col(spec.key).isNotNull())
     per_key = rows.groupBy("source_file", "file_time", spec.key).agg(
         F.count("*").alias("rows"),
         F.count_distinct(F.struct(*spec.attributes)).alias("variants"),
