@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronodim.functions.text import simple_lower, strip_white_space
 from chronodim.functions.timeutil import floor_seconds_between, month_label
-from chronodim.operators.temporal import DEFAULT_HOT_KEY_FACTS, as_of_join
+from chronodim.operators.temporal import DEFAULT_HOT_KEY_ROWS, as_of_join
 from chronodim.spec import CUSTOMER, DimensionSpec
 
 LATE_AFTER_SECONDS = 86_400
@@ -58,13 +58,13 @@ def attribute_facts(
     spec: DimensionSpec = CUSTOMER,
     fact_key: str = "customer_id",
     fact_time: str = "purchased_at",
-    hot_key_facts: int = DEFAULT_HOT_KEY_FACTS,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Unique facts with struct ``version`` (NULL when unattributed)."""
     # Hot keys are found on the raw facts: copies only inflate counts a little,
     # and the count does not wait for the de-duplication shuffle.
     return as_of_join(
-        unique_facts(facts), history, fact_key, fact_time, spec, hot_key_facts=hot_key_facts, hot_source=facts
+        unique_facts(facts), history, fact_key, fact_time, spec, hot_key_rows=hot_key_rows, hot_source=facts
     )
 
 

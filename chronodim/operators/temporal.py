@@ -7,18 +7,9 @@ version by the attributes ascending, NULLs first. ``is_current`` is ignored.
 Histories may be dirty: versions of one key can overlap, and an old version
 can outlive a newer one and become the answer again once the newer one ends.
 Joining every fact to every version of its key would emit all pairs within a
-key, which explodes for a hot key such as a shared guest account. Instead:
-
-1. :func:`visible_segments` turns the versions of each key into disjoint
-   "visible" segments. Keys without overlapping versions use their versions
-   as they are; the others get one sorted sweep per key (heap of open
-   versions, memory bounded by the overlap depth, never the key's size).
-2. :func:`as_of_join` unions facts with segments and takes, per key, the last
-   segment started at or before each fact with a running ``last`` window. No
-   pairs are formed. A key with many facts is cut into time slices of about
-   ``hot_key_facts`` facts each, its segments copied into the slices they
-   cover, so one hot key spreads over many tasks. Segments are disjoint, so
-   the copies number about segments plus slices.
+key, which explodes for a hot key such as a shared guest account. Instead
+:func:`as_of_join` sorts facts and versions of a key together by time and goes
+through them once, holding for each fact the few versions that may be open.
 """
 
 from __future__ import annotations
@@ -27,15 +18,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chronodim.functions.timeutil import open_end, to_micros, ts_literal
 from chronodim.spec import CUSTOMER, DimensionSpec
 
 _EPOCH = "1970-01-01 00:00:00"
 
-# Facts per key above which a key is cut into time slices (also the slice size).
-DEFAULT_HOT_KEY_FACTS = 200_000
+# Facts and versions per key above which a key is cut into time slices (also the slice size).
+DEFAULT_HOT_KEY_ROWS = 200_000
+_MAX_HOT_KEYS = 10_000
 
 
 def from_micros(col: Column) -> Column:
@@ -55,145 +46,6 @@ def version_order(spec: DimensionSpec = CUSTOMER) -> list[Column]:
     return [F.col(spec.start).desc()] + [F.col(a).asc_nulls_first() for a in spec.attributes]
 
 
-_SEGMENT_FIELDS = ["_k", "_vs", "_ve", "seg_start", "seg_end"]
-
-
-def _attr_key(values: tuple) -> tuple:
-    # Ascending with NULLs first, as in the version preference.
-    return tuple((v is not None, v) for v in values)
-
-
-def _make_sweep(attributes: list[str], payload: list[str]):
-    """Per key (rows sorted by key, start): emit disjoint visible segments with
-    the payload of the version visible in each."""
-
-    def sweep(batches):
-        import heapq
-
-        import pandas as pd
-
-        out_cols = [*_SEGMENT_FIELDS, *payload]
-        out: list[tuple] = []
-        state = {"key": None, "heap": [], "cur": None, "last": None}
-
-        def emit(entry, a, b):
-            last = state["last"]
-            if last is not None and last[0] is entry and last[2] == a:
-                state["last"] = (entry, last[1], b)
-                return
-            if last is not None:
-                flush_segment(last)
-            state["last"] = (entry, a, b)
-
-        def flush_segment(seg):
-            entry, a, b = seg
-            row = entry[3]
-            out.append((row[0], row[1], row[2], a, b, *row[3:]))
-
-        def advance(to):
-            heap, cur = state["heap"], state["cur"]
-            if cur is None:
-                return
-            while heap and cur < to:
-                while heap and heap[0][2] <= cur:
-                    heapq.heappop(heap)
-                if not heap:
-                    break
-                top = heap[0]
-                seg_end = min(top[2], to)
-                emit(top, cur, seg_end)
-                cur = seg_end
-            state["cur"] = max(cur, to)
-
-        def finish_key():
-            if state["heap"]:
-                advance(max(e[2] for e in state["heap"]))
-            state["heap"], state["cur"] = [], None
-
-        cols = ["_k", "_vs", "_ve", *attributes, *payload]
-        n_attr = len(attributes)
-        for pdf in batches:
-            for row in zip(*[pdf[c].tolist() for c in cols]):
-                key, start, end = row[0], row[1], row[2]
-                if key != state["key"]:
-                    finish_key()
-                    state["key"] = key
-                advance(start)
-                version = row[3 + n_attr :]
-                # Full order: identical ranks carry identical payloads, so the
-                # output does not depend on the order rows arrive in.
-                rank = (-start, _attr_key(row[3 : 3 + n_attr]), -end, _attr_key(version))
-                entry = (rank, 0, end, (key, start, end, *version))
-                heapq.heappush(state["heap"], entry)
-                state["cur"] = start if state["cur"] is None else max(state["cur"], start)
-            if len(out) >= 50_000:
-                yield pd.DataFrame(out, columns=out_cols)
-                out.clear()
-        finish_key()
-        if state["last"] is not None:
-            flush_segment(state["last"])
-        yield pd.DataFrame(out, columns=out_cols)
-
-    return sweep
-
-
-def visible_segments(
-    history: DataFrame,
-    spec: DimensionSpec = CUSTOMER,
-    version_columns: list[str] | None = None,
-    sweep_all: bool = False,
-) -> DataFrame:
-    """Disjoint segments ``[seg_start, seg_end)`` per key, each carrying the
-    ``version_columns`` of the version that a fact inside it belongs to.
-
-    A key whose valid versions do not overlap needs no sweep: each version is
-    its own segment. Only keys with overlapping versions (found by a pair-free
-    running count) go through the sorted per-key sweep in ``mapInPandas``,
-    where a version's columns travel with it, so no join back to the history
-    is needed. ``sweep_all`` sends every key through the sweep.
-    """
-    from chronodim.operators.history import overlap_counts
-
-    k, s, e = spec.key, spec.start, spec.end
-    version_columns = version_columns or spec.history_columns
-    payload = list(version_columns)
-    attrs = list(spec.attributes)
-    versions = valid_versions(history, spec)
-    if sweep_all:
-        clean, dirty = None, versions
-    else:
-        dirty_keys = overlap_counts(versions, spec).where(F.col("overlaps") > 0).select(k)
-        clean = versions.join(dirty_keys, k, "left_anti")
-        dirty = versions.join(dirty_keys, k, "left_semi")
-    sweep_in = (
-        dirty.select(
-            F.col(k).cast("long").alias("_k"),
-            to_micros(F.col(s)).alias("_vs"),
-            to_micros(F.col(e)).alias("_ve"),
-            *[F.col(a).alias(f"_a_{a}") for a in attrs],
-            *[to_micros(F.col(c)).alias(c) if c in (s, e) else F.col(c) for c in payload],
-        )
-        .repartition("_k")
-        .sortWithinPartitions("_k", "_vs")
-    )
-    schema = T.StructType(
-        [T.StructField(c, T.LongType()) for c in _SEGMENT_FIELDS]
-        + [
-            T.StructField(c, T.LongType() if c in (s, e) else history.schema[c].dataType)
-            for c in payload
-        ]
-    )
-    swept = sweep_in.mapInPandas(_make_sweep([f"_a_{a}" for a in attrs], payload), schema).select(
-        *[from_micros(F.col(c)).alias(c) if c in (s, e) else F.col(c) for c in payload],
-        from_micros(F.col("seg_start")).alias("seg_start"),
-        from_micros(F.col("seg_end")).alias("seg_end"),
-    )
-    if clean is None:
-        return swept
-    direct = clean.select(*payload, F.col(s).alias("seg_start"), F.col(e).alias("seg_end"))
-    return direct.unionByName(swept)
-
-
 def time_slice(t: Column) -> Column:
     """Slice of time ``t`` within a hot key's ``[_lo, _hi]`` cut into ``_slices``
     equal spans. Monotone in ``t``, so a segment's slices are those of its bounds."""
@@ -202,6 +54,45 @@ def time_slice(t: Column) -> Column:
     return F.floor(offset / span * F.col("_slices")).cast("long")
 
 
+def _hot_keys(times: DataFrame, hot_key_rows: int) -> DataFrame:
+    """Keys with at least ``hot_key_rows`` rows in ``times`` (_k, _t), each with its span and slices.
+
+    At most the ``_MAX_HOT_KEYS`` largest: any other key holds a smaller share of all rows
+    than one in that number, so it fits a task.
+    """
+    return (
+        times.where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
+        .groupBy(F.col("_k").alias("_hk"))
+        .agg(F.count("*").alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+        .where(F.col("_n") >= hot_key_rows)
+        .orderBy(F.desc("_n"))
+        .limit(_MAX_HOT_KEYS)
+        .select("_hk", "_lo", "_hi", F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("long").alias("_slices"))
+    )
+
+
+def _open_version(order: list[Column], candidate: Column, end: Column) -> Column:
+    """For each row in ``order``, the last version begun before it that is still open.
+
+    Versions are dealt into two chains whose ends never go back, so in each chain only the
+    last one begun can be open: in the first those that outlive all before them, in the
+    second those that outlive all others left. What outlives neither, a version inside
+    one that lies inside another, goes to a list. It is mostly empty, and always searched.
+    """
+    sweep = Window.partitionBy("_k", "_slice").orderBy(*order)
+    before = sweep.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    left, found = end.isNotNull(), []
+    for _ in range(2):
+        outlives = left & F.coalesce(end >= F.max(F.when(left, end)).over(before), F.lit(True))
+        found.append(F.last(F.when(outlives, candidate), ignorenulls=True).over(so_far))
+        left = left & ~outlives
+    inside = F.collect_list(F.when(left, candidate)).over(so_far)
+    still_open = F.filter(F.concat(F.array(*found), inside), lambda v: v["until"] > F.col("_t"))
+    return F.array_max(still_open)
+
+
 def as_of_join(
     facts: DataFrame,
     history: DataFrame,
@@ -209,93 +100,72 @@ def as_of_join(
     fact_time: str,
     spec: DimensionSpec = CUSTOMER,
     version_columns: list[str] | None = None,
-    hot_key_facts: int = DEFAULT_HOT_KEY_FACTS,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     version_alias: str = "version",
     hot_source: DataFrame | None = None,
-    segments: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to every fact the version valid at its time, as struct ``version``.
 
     ``version`` is NULL when the key or time is NULL or no version was valid
     then. The facts keep all of their columns and rows.
 
-    Plan: facts and segments are unioned and shuffled once by
-    ``(key, slice)``; one sorted window pass attaches the segment. ``slice``
-    is a time slice for hot keys (more than ``hot_key_facts`` facts,
-    found with a two-column partial aggregation over ``hot_source``, by default
-    the facts themselves) and 0 otherwise; facts without key or time get a
-    hash slice, since they match nothing. ``segments`` may pass the result of
-    :func:`visible_segments` computed once for many calls (as a stream does).
+    Facts and versions are shuffled once, by key. A key with at least ``hot_key_rows`` of
+    both is cut into time slices of about that many, so it spreads over many tasks; a version
+    is handed to every slice it is open in. Facts without key or time match nothing and are
+    dealt out evenly. ``hot_source`` names rows to find hot keys in, by default the facts.
     """
     version_columns = version_columns or spec.history_columns
-    segs = segments if segments is not None else visible_segments(history, spec, version_columns)
-    seg_struct = F.struct(*[F.col(c) for c in version_columns], F.col("seg_end").alias("_seg_end"))
-    seg_type = T.StructType([T.StructField(f.name, f.dataType, True) for f in segs.select(seg_struct.alias("x")).schema["x"].dataType.fields])
-
-    # Hot keys: a partial aggregation over two columns; AQE broadcasts the short list.
+    versions = valid_versions(history, spec)
+    key_type = history.schema[spec.key].dataType
     counted = facts if hot_source is None else hot_source
-    hot = (
-        counted.where(F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull())
-        .groupBy(F.col(fact_key).alias("_hk"))
-        .agg(F.count("*").alias("_n"), F.min(fact_time).alias("_lo"), F.max(fact_time).alias("_hi"))
-        .where(F.col("_n") >= hot_key_facts)
-        .select("_hk", "_lo", "_hi", F.ceil(F.col("_n") / F.lit(hot_key_facts)).cast("long").alias("_slices"))
+    hot = F.broadcast(
+        _hot_keys(
+            counted.select(F.col(fact_key).cast(key_type).alias("_k"), F.col(fact_time).alias("_t")).unionByName(
+                versions.select(F.col(spec.key).alias("_k"), F.col(spec.start).alias("_t"))
+            ),
+            hot_key_rows,
+        )
     )
-    key_type = segs.schema[spec.key].dataType
+    carried = list(dict.fromkeys([*spec.attributes, spec.end, *version_columns]))
     matchable = F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull()
-    payload = F.struct(*[F.col(c) for c in facts.columns])
-    # At most one row per hot_key_facts facts; adaptive execution picks the join.
-    probes = facts.join(hot, facts[fact_key] == hot["_hk"], "left").select(
+    probes = facts.select(
         F.when(matchable, F.col(fact_key).cast(key_type)).alias("_k"),
-        F.when(F.col("_hk").isNotNull(), time_slice(F.col(fact_time)))
-        .when(matchable, F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(1024)))
-        .alias("_slice"),
         F.col(fact_time).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(seg_type).alias("_seg"),
-        payload.alias("_fact"),
+        F.struct(*(F.col(c) for c in facts.columns)).alias("_fact"),
     )
-
-    segs_h = segs.join(hot, segs[spec.key] == hot["_hk"], "left")
-    one_us = F.expr("INTERVAL 1 MICROSECOND")
-    lo = F.greatest(F.col("seg_start"), F.col("_lo"))
-    hi = F.least(F.col("seg_end") - one_us, F.col("_hi"))
-    slices = F.when(
-        F.col("_hk").isNotNull(),
-        F.when(lo <= hi, F.sequence(time_slice(lo), time_slice(hi))),
-    ).otherwise(F.array(F.lit(0).cast("long")))
-    seg_rows = (
-        segs_h.withColumn("_slice_ids", slices)
-        .where(F.col("_slice_ids").isNotNull())
-        .select(
-            F.col(spec.key).alias("_k"),
-            F.explode("_slice_ids").alias("_slice"),
-            F.col("seg_start").alias("_t"),
-            F.lit(0).alias("_kind"),
-            seg_struct.cast(seg_type).alias("_seg"),
-            F.lit(None).cast(probes.schema["_fact"].dataType).alias("_fact"),
-        )
+    begun = versions.select(
+        F.col(spec.key).alias("_k"),
+        F.col(spec.start).alias("_t"),
+        F.struct(*(F.col(c) for c in carried)).alias("_version"),
     )
-
-    w = (
-        Window.partitionBy("_k", "_slice")
-        .orderBy("_t", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_moment = F.least(F.col(f"_version.{spec.end}") - F.expr("INTERVAL 1 MICROSECOND"), F.col("_hi"))
+    slices = (
+        F.when(F.col("_k").isNull(), F.array(F.pmod(F.xxhash64("_fact"), F.lit(1024))))
+        .when(F.col("_hk").isNull(), F.array(F.lit(0).cast("long")))
+        .when(F.col("_version").isNull(), F.array(time_slice(F.col("_t"))))
+        .otherwise(F.sequence(time_slice(F.col("_t")), time_slice(last_moment)))
     )
-    matched = (
-        probes.unionByName(seg_rows)
-        .withColumn("_cand", F.last("_seg", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 1)
-        .select(
-            F.col("_fact"),
-            F.when(F.col("_k").isNotNull() & (F.col("_t") < F.col("_cand._seg_end")), F.col("_cand")).alias("_v"),
-        )
+    together = probes.unionByName(begun, allowMissingColumns=True)
+    dealt = together.join(hot, F.col("_k") == F.col("_hk"), "left").select(
+        *together.columns, F.explode(slices).alias("_slice")
+    )
+
+    # At one moment versions come before facts, and the preferred one last of them.
+    order = [
+        F.col("_t"),
+        F.col("_fact").isNotNull(),
+        *(F.col(f"_version.{a}").desc_nulls_last() for a in spec.attributes),
+        *(F.col(f"_version.{c}") for c in carried[len(spec.attributes) :]),
+    ]
+    rows = dealt.withColumn(
+        "_place", F.row_number().over(Window.partitionBy("_k", "_slice").orderBy(*order))
     )
-    out_struct = F.struct(*[F.col(f"_v.{c}").alias(c) for c in version_columns])
-    return matched.select(
-        *[F.col(f"_fact.{c}").alias(c) for c in facts.columns],
-        F.when(F.col("_v").isNotNull(), out_struct).alias(version_alias),
+    end = F.col(f"_version.{spec.end}")
+    candidate = F.struct("_place", end.alias("until"), F.struct(*(F.col(f"_version.{c}") for c in version_columns)).alias("version"))
+    return (
+        rows.withColumn("_open", _open_version([F.col("_place")], candidate, end))
+        .where(F.col("_fact").isNotNull())
+        .select("_fact.*", F.col("_open.version").alias(version_alias))
     )
 
 
@@ -347,12 +217,26 @@ def repaired_versions(history: DataFrame, spec: DimensionSpec = CUSTOMER) -> Dat
 
     A version interrupted by a later, shorter one resumes after it as a row of its own.
     Rows that are never valid are left out. A row is current if it has no end.
+
+    The version that lookups find can only change where one starts or ends, so these
+    moments are looked up like facts.
     """
     versions = merged_versions(valid_versions(history, spec), spec)
-    return visible_segments(versions, spec, [spec.key, *spec.attributes]).select(
-        spec.key,
-        *spec.attributes,
-        F.col("seg_start").alias(spec.start),
-        F.col("seg_end").alias(spec.end),
-        (F.col("seg_end") == open_end()).alias(spec.current),
+    moments = versions.select(spec.key, F.explode(F.array(spec.start, spec.end)).alias("_at")).distinct()
+    ends = versions.select(spec.key, F.col(spec.end).alias("_at"))
+    found = as_of_join(
+        moments, versions, spec.key, "_at", spec, [*spec.attributes, spec.start], version_alias="_valid", hot_source=ends
+    )
+    in_time = Window.partitionBy(spec.key).orderBy("_at")
+    changes = found.withColumn("_before", F.lag("_valid").over(in_time)).where(~F.col("_valid").eqNullSafe(F.col("_before")))
+    return (
+        changes.withColumn(spec.end, F.lead("_at").over(in_time))
+        .where(F.col("_valid").isNotNull())
+        .select(
+            spec.key,
+            *(F.col(f"_valid.{a}") for a in spec.attributes),
+            F.col("_at").alias(spec.start),
+            spec.end,
+            (F.col(spec.end) == open_end()).alias(spec.current),
+        )
     )

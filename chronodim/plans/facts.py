@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from chronodim.functions.timeutil import month_label
 from chronodim.operators import facts as fx
+from chronodim.operators import versioning as vs
 from chronodim.operators.temporal import as_of_join, current_rows, merged_versions, version_order
-from chronodim.operators.versioning import merge_change_set, scd2_change_set
 from chronodim.plans.versioning import RUN_TIME
 from chronodim.session import cut_lineage, new_work_dir
 from chronodim.sources.tables import read_table, write_table
@@ -142,7 +142,7 @@ def purchase_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     touched = feed.where(F.col(key).isNotNull()).select(key).distinct()
     bought = facts.join(touched, key, "left_semi").select("purchase_id", key, "purchased_at", "amount")
     before = history.join(touched, key, "left_semi")
-    after = cut_lineage(merge_change_set(before, scd2_change_set(feed.where(F.col(key).isNotNull()), before, RUN_TIME)))
+    after = cut_lineage(vs.merge_change_set(before, vs.scd2_change_set(feed.where(F.col(key).isNotNull()), before, RUN_TIME)))
     attributed = fx.unique_facts(bought)
     for name, versions in (("before", before), ("after", after)):
         attributed = as_of_join(

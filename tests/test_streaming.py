@@ -283,11 +283,20 @@ def test_rows_in_any_order_and_split_batches_equal_one_load(spark, small_dir):
     assert_same(spark_rows(stream.result()[1]["load_counts"]), spark_rows(scd.type1_batch_counts(dim, staged)))
 
 
-@pytest.mark.parametrize("job", ["stream_scd1_maintain", "landing_stream_ingest"])
+STREAMED = {
+    "stream_scd1_maintain": "staged_customers",
+    "stream_staging_daily_counts": "staged_customers",
+    "stream_purchase_attribution": "purchase_facts",
+    "landing_stream_ingest": "landing_lines",
+}
+
+
+@pytest.mark.parametrize("job", STREAMED)
 def test_a_folder_of_part_files_resumes_and_equals_one_file(spark, small_dir, job):
     folder, work = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="work-")
-    read_table(spark, small_dir, "dim_customer").write.parquet(f"{folder}/dim_customer.parquet")
-    table = "landing_lines" if job == "landing_stream_ingest" else "staged_customers"
+    for name in ("dim_customer", "customer_versions"):
+        read_table(spark, small_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    table = STREAMED[job]
     for part in _parts(read_table(spark, small_dir, table), 2):
         part.repartition(2).write.mode("append").parquet(f"{folder}/{table}.parquet")
         found = getattr(jobs, job)(spark, folder, work_dir=work)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
-from chronodim.operators.temporal import as_of_join, visible_segments
+from chronodim.operators.temporal import as_of_join, repaired_versions
+from chronodim.plans import facts as plans
 from chronodim.sources.tables import history_schema, read_table
 from chronodim.spec import CUSTOMER, OPEN_END
 from helpers import assert_same, spark_rows
@@ -50,7 +52,7 @@ def test_as_of_join_matches_brute_force(spark, versions, hot):
     times = [d(i) for i in range(1, 25)] + [dt.datetime(2020, 1, 4, 12)]
     facts = [(i, k, t) for i, (k, t) in enumerate((k, t) for k in (1, 2, 3, None) for t in times)]
     fdf = spark.createDataFrame(facts, "fact_id long, customer_id long, at timestamp_ntz")
-    out = as_of_join(fdf, df, "customer_id", "at", hot_key_facts=hot)
+    out = as_of_join(fdf, df, "customer_id", "at", hot_key_rows=hot)
     got = {r.fact_id: (r.version.city if r.version else "-") for r in out.collect()}
     expected = {}
     for i, k, t in facts:
@@ -61,7 +63,7 @@ def test_as_of_join_matches_brute_force(spark, versions, hot):
 
 def test_segments_are_disjoint(spark, versions):
     _, df = versions
-    segs = sorted((r.customer_id, r.seg_start, r.seg_end) for r in visible_segments(df).collect())
+    segs = sorted((r.customer_id, r.start_time, r.end_time) for r in repaired_versions(df).collect())
     for (k1, s1, e1), (k2, s2, e2) in zip(segs, segs[1:]):
         assert s1 < e1
         if k1 == k2:
@@ -75,7 +77,7 @@ def test_point_in_time_hot_key_path(spark, small_dir):
     f = read_table(spark, small_dir, "purchase_facts")
     h = read_table(spark, small_dir, "customer_versions")
     plain = fx.revenue_by_version_attribute(fx.attribute_facts(f, h), "city")
-    salted = fx.revenue_by_version_attribute(fx.attribute_facts(f, h, hot_key_facts=2), "city")
+    salted = fx.revenue_by_version_attribute(fx.attribute_facts(f, h, hot_key_rows=2), "city")
     assert_same(spark_rows(plain), spark_rows(salted))
 
 
@@ -103,8 +105,31 @@ def test_sliced_overlap_counts_equal_plain(spark, small_dir):
     assert_same(spark_rows(hx.overlap_counts(h, hot_key_rows=10**9)), spark_rows(hx.overlap_counts(h, hot_key_rows=2)))
 
 
-def test_direct_segments_equal_swept(spark, data_root):
-    """Keys without overlapping versions skip the sweep without changing any segment."""
-    for base in (f"{data_root}/sf0.001", f"{data_root}/odd"):
-        h = read_table(spark, base, "customer_versions")
-        assert_same(spark_rows(visible_segments(h)), spark_rows(visible_segments(h, sweep_all=True)))
+@pytest.mark.parametrize("hot", [10**9, 5])
+def test_versions_inside_versions_match_brute_force(spark, hot):
+    """Made-up versions that lie inside each other several deep, also across time slices."""
+    pick = random.Random(7)
+    start = dt.datetime(2020, 1, 1)
+    rows = []
+    for key in range(12):
+        for n in range(pick.randint(1, 40)):
+            begin = start + dt.timedelta(hours=pick.randint(0, 300))
+            end = OPEN_END if pick.random() < 0.1 else begin + dt.timedelta(hours=pick.choice([0, 1, 5, 50, 200]))
+            rows.append(row(key, pick.choice([None, "A", "B", f"C{n}"]), begin, end))
+    facts = [(n, n % 13, start + dt.timedelta(minutes=30 * pick.randint(0, 900))) for n in range(1500)]
+    df = spark.createDataFrame(rows, history_schema(CUSTOMER))
+    fdf = spark.createDataFrame(facts, "fact_id long, customer_id long, at timestamp_ntz")
+    for versions in (df, repaired_versions(df)):
+        out = as_of_join(fdf, versions, "customer_id", "at", hot_key_rows=hot).collect()
+        assert len(out) == len(facts)
+        for r in out:
+            expected = brute_version(rows, r.customer_id, r.at)
+            assert (r.version and r.version.city) == (expected and expected[5])
+            assert (r.version is None) == (expected is None)
+
+
+def test_attribution_reads_each_table_twice_and_runs_no_python(spark, small_dir):
+    """Once for the sizes of keys, once for the sweep."""
+    plan = plans.point_in_time_revenue(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 4
+    assert "Python" not in plan and "InPandas" not in plan
