@@ -15,7 +15,7 @@ delete             DELETE    false
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronodim.spec import CUSTOMER, DimensionSpec
@@ -65,7 +65,23 @@ def summarize_kinds(feed: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFram
     )
 
 
-def capture_changes(before: DataFrame, after: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+def changed_buckets(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The buckets of ``rows`` (``_bucket``, ``_after``) that differ between both snapshots.
+
+    A bucket's digest adds up two hashes of its rows, which is the same in any order.
+    """
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    values = [*columns, *(F.col(c).isNull() for c in columns)]
+    sign = F.when(F.col("_after"), 1).otherwise(-1)
+    digests = [
+        F.sum(sign * F.xxhash64(F.lit(salt), *values).cast("decimal(20,0)")).alias(f"_digest{salt}") for salt in (1, 2)
+    ]
+    return rows.groupBy("_bucket").agg(*digests).where("_digest1 != 0 OR _digest2 != 0").select("_bucket")
+
+
+def capture_changes(
+    before: DataFrame, after: DataFrame, spec: DimensionSpec = CUSTOMER, buckets: int = 10_000
+) -> DataFrame:
     """Net change feed turning snapshot ``before`` into ``after``.
 
     Rows of each non-NULL key are compared as multisets of whole rows (NULL
@@ -73,34 +89,32 @@ def capture_changes(before: DataFrame, after: DataFrame, spec: DimensionSpec = C
     ``before`` plain deletes, and a key in both gives old images (``DELETE``,
     update) for rows that disappeared and new images (``INSERT``, update) for
     rows that appeared. NULL-key rows are left out.
+
+    Keys are dealt into ``buckets``. Only buckets whose digests differ are
+    shuffled and compared, so the cost of the comparison follows the changes.
     """
-    cols = spec.dimension_columns
-    k = spec.key
-
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return df.where(F.col(k).isNotNull()).select(*cols).groupBy(*cols).agg(F.count("*").alias(name))
-
-    b = counted(before, "_nb")
-    a = counted(after, "_na").select(*[F.col(c).alias(f"_a_{c}") for c in cols], "_na")
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"_a_{c}"))
-        cond = term if cond is None else cond & term
-    rows = b.join(a, cond, "full_outer").select(
-        *[F.when(F.col("_nb").isNotNull(), F.col(c)).otherwise(F.col(f"_a_{c}")).alias(c) for c in cols],
-        (F.coalesce(F.col("_na"), F.lit(0)) - F.coalesce(F.col("_nb"), F.lit(0))).alias("_diff"),
+    columns, k = spec.dimension_columns, spec.key
+    both = (
+        before.select(*columns, F.lit(False).alias("_after"))
+        .unionByName(after.select(*columns, F.lit(True).alias("_after")))
+        .where(F.col(k).isNotNull())
+        .withColumn("_bucket", F.pmod(F.xxhash64(k), F.lit(buckets)))
     )
-    presence = (
-        before.where(F.col(k).isNotNull()).select(k).distinct().withColumn("_in_b", F.lit(True))
-        .join(after.where(F.col(k).isNotNull()).select(k).distinct().withColumn("_in_a", F.lit(True)), k, "full_outer")
+    # At most one row for each bucket.
+    compared = both.join(F.broadcast(changed_buckets(both, columns)), "_bucket", "left_semi")
+    added = F.count_if("_after") - F.count_if(~F.col("_after"))
+    of_key = Window.partitionBy(k)
+    rows = (
+        compared.groupBy(*columns)
+        .agg(added.alias("_added"), F.max("_after").alias("_in_after"), F.min("_after").alias("_only_after"))
+        .withColumn("_both", F.max("_in_after").over(of_key) & ~F.min("_only_after").over(of_key))
+        .where("_added != 0")
     )
-    changed_rows = rows.where(F.col("_diff") != 0).join(presence, k, "left")
-    both = F.col("_in_b").isNotNull() & F.col("_in_a").isNotNull()
-    return changed_rows.select(
-        *cols,
-        F.when(F.col("_diff") > 0, F.lit("INSERT")).otherwise(F.lit("DELETE")).alias(spec.action),
-        both.alias(spec.is_update),
-        F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_diff")).cast("int"))).alias("_n"),
+    return rows.select(
+        *columns,
+        F.when(F.col("_added") > 0, F.lit("INSERT")).otherwise(F.lit("DELETE")).alias(spec.action),
+        F.col("_both").alias(spec.is_update),
+        F.explode(F.array_repeat(F.lit(1), F.abs("_added").cast("int"))).alias("_n"),
     ).drop("_n")
 
 

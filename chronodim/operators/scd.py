@@ -147,49 +147,37 @@ def type1_load(
     return apply_sequences(initial, per_key, spec, rule, insert_new=False).unionByName(inserted_null)
 
 
-def type1_batch_counts(dim: DataFrame, staged: DataFrame, spec: DimensionSpec = CUSTOMER, rule: str = "blank") -> DataFrame:
-    """Per batch: files, stored rows updated and rows inserted by the Type 1 load."""
+def type1_change_counts(dim: DataFrame, staged: DataFrame, spec: DimensionSpec = CUSTOMER, rule: str = "blank") -> DataFrame:
+    """Per batch and key (together for rows without one): stored rows updated and rows
+    inserted by the Type 1 load. Keys that a batch doesn't change may have a row of zeros."""
     if rule not in EQUIVALENCE_RULES:
         raise ValueError("batch counts are computed for equivalence rules")
     k, attrs = spec.key, list(spec.attributes)
     keyed, unkeyed = st.load_batches(staged, spec)
-    dim = dim.select(*spec.dimension_columns).where(F.col(k).isNotNull())
-    dim_counts = dim.groupBy(k).agg(F.count("*").alias("_rows"))
     w = Window.partitionBy(k).orderBy("batch_time")
-    seq = (
-        keyed.withColumn("_n", change_signature(spec, rule))
-        .withColumn("_prev_n", F.lag("_n").over(w))
-        .join(dim_counts, k, "left")
-    )
-    first = seq.where(F.col("_prev_n").isNull())
-    later = seq.where(F.col("_prev_n").isNotNull() & ~F.col("_n").eqNullSafe(F.col("_prev_n")))
-    # First appearance of a stored key: compare with each stored row.
-    b = first.where(F.col("_rows").isNotNull()).select(
-        k, "batch_time", *[F.col(a).alias(f"_b_{a}") for a in attrs]
-    )
-    first_updates = (
-        b.join(dim, k)
-        .where(changed(lambda a: F.col(a), lambda a: F.col(f"_b_{a}"), attrs, rule))
-        .groupBy("batch_time")
-        .agg(F.count("*").alias("_u1"))
+    seq = keyed.withColumn("_n", change_signature(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
+    stored = dim.where(F.col(k).isNotNull()).select(F.col(k).alias("_dk"), F.struct(*attrs).alias("_stored"))
+    # The first batch row meets the stored rows, every later one the batch row before it.
+    first, is_new = F.col("_prev_n").isNull(), F.col("_dk").isNull()
+    differs = F.when(first, changed(lambda a: F.col(f"_stored.{a}"), lambda a: F.col(a), attrs, rule)).otherwise(
+        ~F.col("_n").eqNullSafe(F.col("_prev_n"))
     )
-    later_updates = later.groupBy("batch_time").agg(F.sum(F.coalesce(F.col("_rows"), F.lit(1))).alias("_u2"))
-    new_keys = first.where(F.col("_rows").isNull()).groupBy("batch_time").agg(F.count("*").alias("_i1"))
-    null_inserts = unkeyed.groupBy("batch_time").agg(F.count("*").alias("_i2"))
-    files = (
-        st.unique_lines(staged)
-        .groupBy(F.col("file_time").alias("batch_time"))
-        .agg(F.count_distinct("source_file").alias("files"))
+    counted = seq.join(stored, F.col(k) == F.col("_dk"), "left").groupBy(k, "batch_time").agg(
+        F.count_if(differs & ~(first & is_new)).alias("rows_updated"),
+        F.count_if(first & is_new).alias("rows_inserted"),
     )
-    out = files
-    for part in (first_updates, later_updates, new_keys, null_inserts):
-        out = out.join(part, "batch_time", "left")
-    return out.select(
-        F.col("batch_time").alias("file_time"),
-        F.col("files").cast("long"),
-        (F.coalesce("_u1", F.lit(0)) + F.coalesce("_u2", F.lit(0))).cast("long").alias("rows_updated"),
-        (F.coalesce("_i1", F.lit(0)) + F.coalesce("_i2", F.lit(0))).cast("long").alias("rows_inserted"),
+    return counted.unionByName(
+        unkeyed.groupBy(k, "batch_time").agg(F.lit(0).cast("long").alias("rows_updated"), F.count("*").alias("rows_inserted"))
+    ).withColumnRenamed("batch_time", "file_time")
+
+
+def type1_batch_counts(dim: DataFrame, staged: DataFrame, spec: DimensionSpec = CUSTOMER, rule: str = "blank") -> DataFrame:
+    """Per batch: files, stored rows updated and rows inserted by the Type 1 load."""
+    files = staged.groupBy("file_time").agg(F.count_distinct("source_file").alias("files"))
+    counts = type1_change_counts(dim, staged, spec, rule).groupBy("file_time").agg(
+        F.sum("rows_updated").alias("rows_updated"), F.sum("rows_inserted").alias("rows_inserted")
     )
+    return files.join(counts, "file_time")
 
 
 def fold_load(

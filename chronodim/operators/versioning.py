@@ -23,7 +23,6 @@ from chronodim.operators import changes as ch
 from chronodim.operators import staging as st
 from chronodim.operators.scd import change_signature
 from chronodim.operators.temporal import current_rows
-from chronodim.session import cut_lineage
 from chronodim.spec import CUSTOMER, DimensionSpec
 
 
@@ -330,43 +329,113 @@ def touch_events(staged: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame
     return keyed.select(spec.key, F.col("batch_time").alias("event_time"), *spec.attributes)
 
 
+def _apply_change_set(versions: Column, changes: Column, spec: DimensionSpec) -> Column:
+    """One key's ``versions`` after one of its change sets, by the rules of :func:`type2_rows`
+    and :func:`merge_change_set`."""
+    at, images, updated, deleted = (changes[c] for c in ("at", "images", "updated", "deleted"))
+    attrs = list(spec.attributes)
+
+    def starts(rows: Column) -> Column:
+        return F.transform(rows, lambda v: v[spec.start])
+
+    current = starts(F.filter(versions, lambda v: v[spec.current]))
+    replaced = F.when(updated, current).otherwise(F.slice(current, F.lit(1), F.lit(0)))
+    latest = F.array_max(replaced)
+    dated = F.transform(
+        images,
+        lambda i: F.struct(
+            *(i[a].alias(a) for a in attrs),
+            F.when(i["update"] & F.coalesce(i["ts"] <= latest, F.lit(False)), at).otherwise(i["ts"]).alias(spec.start),
+            i["update"].alias("update"),
+        ),
+    )
+    # Updates and inserts are dated apart. Replaced versions end where an update begins.
+    updates = F.concat(starts(F.filter(dated, lambda i: i["update"])), replaced)
+    inserts = starts(F.filter(dated, lambda i: ~i["update"]))
+
+    def next_later(times: Column, start: Column) -> Column:
+        return F.array_min(F.filter(times, lambda t: t > start))
+
+    def opened(i: Column) -> Column:
+        later = F.when(i["update"], next_later(updates, i[spec.start])).otherwise(next_later(inserts, i[spec.start]))
+        return F.struct(
+            *(i[a].alias(a) for a in attrs),
+            i[spec.start].alias(spec.start),
+            F.coalesce(later, open_end()).alias(spec.end),
+            later.isNull().alias(spec.current),
+        )
+
+    def closed(v: Column) -> Column:
+        end = F.least(
+            F.when(updated, F.coalesce(next_later(updates, v[spec.start]), open_end())), F.when(deleted, at)
+        )
+        hit = (updated | deleted) & F.coalesce(F.array_contains(current, v[spec.start]), F.lit(False))
+        return F.struct(
+            *(v[a].alias(a) for a in attrs),
+            v[spec.start].alias(spec.start),
+            F.when(hit, end).otherwise(v[spec.end]).alias(spec.end),
+            F.when(hit, F.lit(False)).otherwise(v[spec.current]).alias(spec.current),
+        )
+
+    known = starts(versions)
+    new = F.filter(
+        F.array_distinct(F.transform(dated, opened)),
+        lambda i: ~F.coalesce(F.exists(known, lambda s: s == i[spec.start]), F.lit(False)),
+    )
+    return F.concat(F.transform(versions, closed), new)
+
+
 def apply_change_groups(
-    history: DataFrame,
-    feed: DataFrame,
-    spec: DimensionSpec = CUSTOMER,
-    group_column: str = "commit_time",
-    cut=cut_lineage,
+    history: DataFrame, feed: DataFrame, spec: DimensionSpec = CUSTOMER, group_column: str = "commit_time"
 ) -> DataFrame:
     """Apply a feed holding several change sets, one per ``group_column`` value,
     in order, as Type 2 changes. Each set closes versions at its own time.
 
-    Keys are independent, so the sets are applied in rounds rather than one by
-    one: round ``r`` applies, for every key at once, that key's ``r``-th set.
-    Only keys with sets left take part: those without any are set aside before
-    the first round, those that are done before rounds 2, 4, 8 and so on. A key
-    with very many sets thus rewrites its own versions only, not the history.
-    ``cut`` (by default a checkpoint in the shared folder) is applied between rounds,
-    since each round reads the versions several times and plans would otherwise grow.
+    Keys are independent, so each key's sets are folded over its versions, all in one job.
+    The fold holds only versions that a set can touch: current ones, and those that begin
+    when a current one or a change of the key does. All others pass by it unread, so a
+    key with a long past is as light as any other.
     """
-    cut = cut or (lambda df: df)
+    k, s, attrs = spec.key, spec.start, list(spec.attributes)
     f = ch.unique_changes(feed)
-    # Rows without a key never match or close a version; they only open
-    # versions, dated within their own change set, so they need no rounds.
-    unkeyed = f.where(F.col(spec.key).isNull())
-    opened = type2_rows(unkeyed, history, None, spec, group_column, [group_column]).where(
+    # Rows without a key never match or close a version; they only open versions.
+    opened = type2_rows(f.where(F.col(k).isNull()), history, None, spec, group_column, [group_column]).where(
         F.col(spec.dml) == "I"
     ).drop("_part").distinct()
-    keyed = f.where(F.col(spec.key).isNotNull())
-    in_order = Window.partitionBy(spec.key).orderBy(group_column)
-    keyed = cut(keyed.withColumn("_round", F.dense_rank().over(in_order)))
-    rounds = keyed.agg(F.max("_round")).first()[0] or 0
-    done = opened.select(*spec.history_columns)
+
+    is_insert = (F.col(spec.action) == "INSERT") & F.col(spec.is_update).isNotNull()
+    is_delete = F.col(spec.action) == "DELETE"
+    image = F.struct(*attrs, F.col(spec.updated).alias("ts"), F.col(spec.is_update).alias("update"))
+    sets = (
+        f.where(F.col(k).isNotNull())
+        .groupBy(k, F.col(group_column).alias("at"))
+        .agg(
+            F.collect_list(F.when(is_insert, image)).alias("images"),
+            F.coalesce(F.max(is_delete & F.col(spec.is_update)), F.lit(False)).alias("updated"),
+            F.coalesce(F.max(is_delete & ~F.col(spec.is_update)), F.lit(False)).alias("deleted"),
+        )
+        .groupBy(k)
+        .agg(F.sort_array(F.collect_list(F.struct("at", "images", "updated", "deleted"))).alias("_sets"))
+    )
+    moments = F.concat(
+        F.transform("_sets", lambda c: c["at"]), F.flatten(F.transform("_sets", lambda c: F.transform(c["images"], lambda i: i["ts"])))
+    )
     h = history.select(*spec.history_columns)
-    for r in range(1, rounds + 1):
-        if r & (r - 1) == 0:
-            busy = keyed.where(F.col("_round") >= r).select(spec.key).distinct()
-            done = done.unionByName(h.join(busy, spec.key, "left_anti"))
-            h = h.join(busy, spec.key, "left_semi").select(*spec.history_columns)
-        part = keyed.where(F.col("_round") == r).drop("_round")
-        h = cut(merge_change_set(h, scd2_change_set(part, h, None, spec, now_column=group_column), spec))
-    return h.unionByName(done)
+    current = current_rows(h, spec).where(F.col(k).isNotNull() & F.col(s).isNotNull()).select(k, s)
+    beside = current.distinct().withColumn("_beside", F.lit(True))
+    placed = h.join(sets.withColumn("_moments", moments).drop("_sets"), k, "left").join(beside, [k, s], "left")
+    touched = F.col("_moments").isNotNull() & (
+        F.coalesce(F.col(spec.current), F.lit(False)) | F.col("_beside").isNotNull() | F.coalesce(F.array_contains("_moments", F.col(s)), F.lit(False))
+    )
+    placed = placed.withColumn("_touched", touched)
+    version = F.struct(*attrs, s, spec.end, spec.current)
+    versions = placed.where("_touched").groupBy(k).agg(F.collect_list(version).alias("_versions"))
+    kind = versions.schema["_versions"].dataType
+    folded = sets.join(versions, k, "left").select(
+        k,
+        F.inline(
+            F.aggregate("_sets", F.coalesce("_versions", F.array().cast(kind)), lambda v, c: _apply_change_set(v, c, spec).cast(kind))
+        ),
+    )
+    columns = spec.history_columns
+    return placed.where(~F.col("_touched")).select(*columns).unionByName(folded.select(*columns)).unionByName(opened.select(*columns))

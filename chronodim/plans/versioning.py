@@ -101,35 +101,29 @@ def scd4_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net row changes between the dimension before and after the scheduled Type 1 load."""
     before = read_table(spark, base_dir, "dim_customer")
-    after = scd.type1_load(before, read_table(spark, base_dir, "staged_customers"), CUSTOMER, "blank")
+    after = cut_lineage(scd.type1_load(before, read_table(spark, base_dir, "staged_customers"), CUSTOMER, "blank"))
     return ch.capture_changes(before, after)
 
 
 def history_dimension_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys whose current versions after the Type 2 refresh disagree with the dimension."""
-    spec = CUSTOMER
-    k = spec.key
-    dim = read_table(spark, base_dir, "dim_customer").where(F.col(k).isNotNull())
-    cur = current_rows(scd2_history_merge(spark, base_dir)).where(F.col(k).isNotNull())
-    dim_n = dim.groupBy(k).agg(F.count("*").alias("dim_rows"))
-    cur_n = cur.groupBy(k).agg(F.count("*").alias("current_versions"))
-    cond = None
-    for a in (k, *spec.attributes):
-        term = dim[a].eqNullSafe(cur[a])
-        cond = term if cond is None else cond & term
-    agreeing = dim.join(cur, cond, "left_semi").select(k).distinct().withColumn("_agree", F.lit(True))
-    j = dim_n.join(cur_n, k, "full_outer").join(agreeing, k, "left")
+    k, values = CUSTOMER.key, [CUSTOMER.key, *CUSTOMER.attributes]
+    dim = read_table(spark, base_dir, "dim_customer").select(*values, F.lit(1).alias("_d"), F.lit(0).alias("_h"))
+    current = current_rows(scd2_history_merge(spark, base_dir)).select(*values, F.lit(0).alias("_d"), F.lit(1).alias("_h"))
+    by_value = dim.unionByName(current).where(F.col(k).isNotNull()).groupBy(*values).agg(
+        F.sum("_d").alias("_d"), F.sum("_h").alias("_h")
+    )
+    by_key = by_value.groupBy(k).agg(
+        F.sum("_d").alias("dim_rows"),
+        F.sum("_h").alias("current_versions"),
+        F.max((F.col("_d") > 0) & (F.col("_h") > 0)).alias("_agree"),
+    )
     status = (
-        F.when(F.col("current_versions").isNull(), F.lit("missing_in_history"))
-        .when(F.col("dim_rows").isNull(), F.lit("missing_in_dimension"))
-        .when(F.col("_agree").isNull(), F.lit("different"))
+        F.when(F.col("current_versions") == 0, "missing_in_history")
+        .when(F.col("dim_rows") == 0, "missing_in_dimension")
+        .when(~F.col("_agree"), "different")
     )
-    return j.select(
-        k,
-        status.alias("status"),
-        F.coalesce(F.col("dim_rows"), F.lit(0)).cast("long").alias("dim_rows"),
-        F.coalesce(F.col("current_versions"), F.lit(0)).cast("long").alias("current_versions"),
-    ).where(F.col("status").isNotNull())
+    return by_key.select(k, status.alias("status"), "dim_rows", "current_versions").where(F.col("status").isNotNull())
 
 
 def type2_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +131,7 @@ def type2_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     dim = read_table(spark, base_dir, "dim_customer")
     staged = read_table(spark, base_dir, "staged_customers")
     events = vs.type1_change_events(dim, staged, CUSTOMER, "blank")
-    return vs.version_events(scd2_history_merge(spark, base_dir), events)
+    return vs.version_events(cut_lineage(scd2_history_merge(spark, base_dir)), events)
 
 
 def type4_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -45,15 +46,11 @@ def test_type1_stream_split_restart_equals_batch(spark, small_dir):
     _split_source(spark, staged, source)
     work = tempfile.mkdtemp(prefix="work-")
     first = jobs.maintain_type1(spark, dim, _stream(spark, source, staged.schema), work)
-    assert_same(spark_rows(first.result()[0]["dimension"]), expected)
+    assert_same(spark_rows(first.table("dimension")), expected)
     # A restart on the same folder finds nothing new and keeps the result.
     again = jobs.maintain_type1(spark, dim, _stream(spark, source, staged.schema), work)
-    assert_same(spark_rows(again.result()[0]["dimension"]), expected)
-    counts = again.result()[1]["load_counts"]
-    assert_same(
-        spark_rows(counts),
-        spark_rows(scd.type1_batch_counts(dim, staged)),
-    )
+    assert_same(spark_rows(again.table("dimension")), expected)
+    assert_same(spark_rows(jobs.load_counts(again)), spark_rows(scd.type1_batch_counts(dim, staged).drop("files")))
 
 
 def test_load_counts_against_reports(spark, small_dir):
@@ -91,25 +88,30 @@ def test_load_counts_against_reports(spark, small_dir):
     )
 
 
+def _type1_stream(spark, dim):
+    return jobs.BucketedStream(
+        spark,
+        tempfile.mkdtemp(prefix="work-"),
+        {"dimension": dim},
+        "customer_id",
+        lambda start, rows: {
+            "dimension": scd.type1_load(start["dimension"], rows),
+            "load_counts": scd.type1_change_counts(start["dimension"], rows),
+        },
+    )
+
+
 def test_replayed_micro_batch_applies_once(spark, small_dir):
     dim = read_table(spark, small_dir, "dim_customer")
     staged = read_table(spark, small_dir, "staged_customers")
     times = sorted(r[0] for r in staged.select("file_time").distinct().collect())
-    work = tempfile.mkdtemp(prefix="work-")
-    stream = jobs.OrderedBatchStream(
-        spark,
-        work,
-        {"dimension": dim},
-        "file_time",
-        lambda state, rows: ({"dimension": scd.type1_load(state["dimension"], rows)}, {}),
-        list(jobs.LINE_ID),
-    )
+    stream = _type1_stream(spark, dim)
     half = staged.where(F.col("file_time") <= F.lit(times[len(times) // 2]))
     stream.process(half, 0)
     stream.process(half, 0)  # replay of the same micro-batch
     stream.process(staged, 1)
     stream.process(staged, 1)
-    assert_same(spark_rows(stream.result()[0]["dimension"]), spark_rows(scd.type1_load(dim, staged)))
+    assert_same(spark_rows(stream.table("dimension")), spark_rows(scd.type1_load(dim, staged)))
 
 
 def test_feed_stream_equals_sets_applied_one_by_one(spark, small_dir):
@@ -140,20 +142,33 @@ def test_a_key_with_many_change_sets_leaves_other_versions_alone(spark, small_di
         for key, at in sets
     ]
     made = spark.createDataFrame([tuple(r[c] for c in feed.columns) for r in made], feed.schema)
-    sizes = []
-
-    def cut(df):
-        df = df.checkpoint()
-        sizes.append(df.count())
-        return df
-
-    found = vs.apply_change_groups(history, made, cut=cut)
     expected = history
     for at in sorted({at for _, at in sets}):
         part = made.where(F.col("commit_time") == F.lit(at))
         expected = vs.merge_change_set(expected, vs.scd2_change_set(part, expected, at)).checkpoint()
-    assert_same(spark_rows(found), spark_rows(expected))
-    assert max(sizes) < history.count() / 4
+    assert_same(spark_rows(vs.apply_change_groups(history, made)), spark_rows(expected))
+
+
+def test_a_thousand_change_sets_of_one_key_are_one_query(spark, small_dir):
+    """Made-up feed: one new customer, changed every hour; each version ends where the next begins."""
+    from datetime import datetime, timedelta
+
+    history = read_table(spark, small_dir, "customer_versions").where("false")
+    feed = read_table(spark, small_dir, "customer_changes")
+    row = feed.where("customer_id IS NOT NULL").first().asDict()
+    times = [datetime(2030, 1, 1) + timedelta(hours=n) for n in range(1000)]
+    made = []
+    for n, at in enumerate(times):
+        both = row | {"customer_id": 7, "update_timestamp": at, "commit_time": at, "change_is_update": n > 0}
+        made.append(both | {"email": f"{n}@example.org", "change_action": "INSERT"})
+        if n:
+            made.append(both | {"email": f"{n - 1}@example.org", "change_action": "DELETE"})
+    made = spark.createDataFrame([tuple(r[c] for c in feed.columns) for r in made], feed.schema)
+    found = vs.apply_change_groups(history, made).orderBy("start_time").collect()
+    assert [(r.email, r.start_time, r.is_current) for r in found] == [
+        (f"{n}@example.org", at, n == 999) for n, at in enumerate(times)
+    ]
+    assert [r.end_time for r in found[:-1]] == times[1:]
 
 
 def test_daily_counts_stream(spark, small_dir):
@@ -265,22 +280,41 @@ def test_rows_in_any_order_and_split_batches_equal_one_load(spark, small_dir):
     """Three micro-batches, each with a part of every batch; the stored tables hold all rows."""
     dim = read_table(spark, small_dir, "dim_customer")
     staged = read_table(spark, small_dir, "staged_customers")
-    stream = jobs.OrderedBatchStream(
-        spark,
-        tempfile.mkdtemp(prefix="work-"),
-        {"dimension": dim},
-        "file_time",
-        lambda state, rows: (
-            {"dimension": scd.type1_load(state["dimension"], rows)},
-            {"load_counts": scd.type1_batch_counts(state["dimension"], rows)},
-        ),
-        list(jobs.LINE_ID),
-    )
+    stream = _type1_stream(spark, dim)
     for n, part in enumerate(_parts(staged, 3)):
         stream.process(part, n)
     stream.process(staged, 3)  # all of it again: nothing new
-    assert_same(spark_rows(stream.store.read("dimension", 2)), spark_rows(scd.type1_load(dim, staged)))
-    assert_same(spark_rows(stream.result()[1]["load_counts"]), spark_rows(scd.type1_batch_counts(dim, staged)))
+    assert_same(spark_rows(stream.table("dimension")), spark_rows(scd.type1_load(dim, staged)))
+    assert_same(spark_rows(jobs.load_counts(stream)), spark_rows(scd.type1_batch_counts(dim, staged).drop("files")))
+
+
+def test_only_buckets_of_arriving_keys_are_written(spark, small_dir):
+    """Also when the row comes late, with a time before all others."""
+    dim = read_table(spark, small_dir, "dim_customer")
+    staged = read_table(spark, small_dir, "staged_customers")
+    stream = _type1_stream(spark, dim)
+    newest = staged.agg(F.max("file_time")).first()[0]
+    late = staged.where("customer_id > 0").orderBy("file_time").limit(1)
+    stream.process(staged.where(F.col("file_time") == F.lit(newest)), 0)
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in Path(stream.root, "tables/dimension").rglob("*.parquet")}
+
+    before = files()
+    stream.process(late, 1)
+    after = files()
+    assert len({p.parent for p in before}) > 10
+    assert len({p.parent for p in after if after[p] != before.get(p)}) == 1
+    both = staged.where(F.col("file_time") == F.lit(newest)).unionByName(late)
+    assert_same(spark_rows(stream.table("dimension")), spark_rows(scd.type1_load(dim, both)))
+
+
+@pytest.mark.parametrize("job", ["stream_scd3_maintain", "stream_scd4_maintain"])
+def test_type3_and_type4_streams_equal_their_batch_jobs(spark, small_dir, job):
+    from chronodim.plans import dimension, versioning
+
+    batch = {"stream_scd3_maintain": dimension.scd3_previous_email_load, "stream_scd4_maintain": versioning.type4_end_to_end}
+    assert_same(spark_rows(getattr(jobs, job)(spark, small_dir)), spark_rows(batch[job](spark, small_dir)))
 
 
 STREAMED = {
