@@ -89,7 +89,7 @@ def count_tokens(
     tokenizer_path: str,
     cache: str | None = None,
     text: str = "text",
-    max_broadcast_rows: int = 1_000_000,
+    max_broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """Each row with ``n_bytes`` and ``n_tokens`` in place of its text.
 
