@@ -40,6 +40,7 @@ _INLINE = frozenset(
 )
 # What a template says of a place, as the first character before it.
 _FILLED, _LINKS, _REPEATED = "=@*"
+_PARTS_OF_HOST = 32
 # An element closes an open one of its row when it starts.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -59,9 +60,9 @@ _NAMELESS = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 
 @lru_cache(maxsize=100_000)
 def _place(above: str, tag: str, attributes: str) -> str:
-    """The chain of elements down to a new one, with its classes and without digits."""
+    """The chain of elements down to a new one, with its classes, which have their digits taken out."""
     names = " ".join(" ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split()).replace("/", "|")
-    return re.sub(r"\d+", "#", f"{above}/{tag}" + (f" {names}" if names else ""))
+    return f"{above}/{tag}" + (f" {re.sub(r'[0-9]+', '#', names)}" if names else "")
 
 
 def _is_aside_name(name: str) -> bool:
@@ -193,12 +194,13 @@ def _told(html: str) -> list[tuple[str, str]]:
 def main_text(html: str, template: frozenset[str]) -> str:
     """The text of the story's slots, parted by blank lines.
 
-    An article element is the story if it holds at least half of the text in slots.
+    An article element is the story if it holds at least half of the text in slots, and then
+    it is kept whole: a subheading that all recipes of a site share is part of each.
     Otherwise repeated articles are teasers beside it.
     """
     slots = [
         (place, text) for place, text in _told(html)
-        if _FILLED + place not in template and (_LINKS + place not in template or _is_article(place))
+        if _is_article(place) or not template.intersection((_FILLED + place, _LINKS + place))
     ]
     for tag in ("main", "article"):
         inside = [slot for slot in slots if _within(slot[0], tag)]
@@ -315,9 +317,10 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> Da
     readers' comments are left out. Character references are decoded, white space
     within a block becomes one space, and blocks are joined by a blank line.
 
-    The text comes from the slots that the template of the page's host leaves, so labels
-    and notes that repeat on its pages are left out too. A host with fewer than four
-    different pages has no template: its pages give all that is not marked as an aside.
+    What an article element says stays whole. On pages without one the text comes from
+    the slots that the template of the page's host leaves, so labels and notes that repeat
+    on its pages are left out too. A host with fewer than four different pages has no
+    template: its pages give all that is not marked as an aside.
     Null or empty pages have an empty text; a null address is a host of its own. Repeated
     pages are each extracted. An empty table stays empty. An input column called
     ``text`` is replaced.
@@ -327,9 +330,13 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> Da
     def extract(pages: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series([main_text(p or "", _places(t or "")) for p, t in zip(pages, templates)], dtype=object)
 
-    hosted = packed(df, html=column(html), host=_host(column(url)))
-    templates = template_places(df, url, html)
-    read = hosted.join(templates, "host", "left").withColumn("text", extract("html", "template"))
+    # A host may hold much of the table: its pages are dealt out, and each part gets the template.
+    part = F.pmod(F.xxhash64(column(html)), F.lit(_PARTS_OF_HOST))
+    hosted = packed(df, html=column(html), host=_host(column(url)), part=part)
+    templates = template_places(df, url, html).where("template != ''").select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_PARTS_OF_HOST - 1).cast("long"))).alias("part")
+    )
+    read = hosted.join(templates, ["host", "part"], "left").withColumn("text", extract("html", "template"))
     return unpacked(read, df.columns, "text")
 
 

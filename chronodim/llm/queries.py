@@ -108,18 +108,20 @@ def order_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, all spans, and how many look live."""
-    documents = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
+    # Ids may repeat, so a document is known by its text as well.
+    name = F.struct("doc_id", F.xxhash64(_text()).alias("text_hash")).alias("name")
+    documents = read_table(spark, base_dir, "documents").select(name, "doc_id", "text", "source")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.concat_ws(":", "kind", "start", "end")
     by_document = (
-        find_secrets(documents)
+        find_secrets(documents, key="name")
+        .select("id", "kind", "live", "start", order.alias("order"), span.alias("span"))
+        .distinct()
         .groupBy("id")
         .agg(
             *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS),
             F.count_if("live").alias("n_live"),
-            F.sort_array(
-                F.collect_list(F.struct("start", order.alias("order"), "kind", span.alias("span")))
-            ).alias("found"),
+            F.sort_array(F.collect_list(F.struct("start", "order", "kind", "span"))).alias("found"),
         )
     )
     base = F.filter("found", lambda s: s["kind"] != "bare")
@@ -128,7 +130,7 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.coalesce(F.array_join(F.transform(spans, lambda s: s["span"]), ","), F.lit(""))
 
-    return documents.select("doc_id").join(by_document, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    return documents.select("doc_id", "name").join(by_document, F.col("name").eqNullSafe(F.col("id")), "left").select(
         "doc_id",
         *(count[name].alias(name) for name in ("n_assign", "n_access", "n_hex")),
         F.sha2(joined(base), 256).alias("base_sha256"),

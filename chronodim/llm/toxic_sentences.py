@@ -121,15 +121,16 @@ def fit_scorer(
     text: str = "text",
     label: str = "toxic",
     max_rows: int = 10_000,
-    max_features: int = 300,
     min_association: float = 8.0,
 ) -> SentenceScorer:
     """A scorer trained on the texts of ``df`` that ``labels`` (key, label) names.
 
     At most about ``max_rows`` labelled rows are used, drawn by the hash of their key;
-    this bounds what is broadcast and what reaches the driver. Null labels are left
-    out and equal texts count once. Without toxic or without clean rows the scorer
-    finds every text clean.
+    this bounds what is broadcast and what reaches the driver. Of their words every one
+    that toxic documents clearly prefer becomes a feature, however many there are.
+
+    Null labels are left out. Equal texts count once, and as toxic if any of their labels
+    says so. Without toxic or without clean rows the scorer finds every text clean.
     """
     known = labels.select(column(key).alias("id"), column(label).cast("int").alias("label")).where(
         "id IS NOT NULL AND label IS NOT NULL"
@@ -138,7 +139,7 @@ def fit_scorer(
     drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = df.select(column(key).alias("id"), F.coalesce(column(text), F.lit("")).alias("text"))
     sample = cut_lineage(
-        texts.join(F.broadcast(drawn), "id").select("text", "label").dropDuplicates(["text"])
+        texts.join(F.broadcast(drawn), "id").groupBy("text").agg(F.max("label").alias("label"))
     )
     counts = dict(sample.groupBy("label").count().collect())
     positives, rows = counts.get(1, 0), sum(counts.values())
@@ -172,8 +173,7 @@ def fit_scorer(
         r.feature
         for r in frequent.withColumn("gain", association("toxic", "total"))
         .where(F.col("gain") >= min_association)
-        .orderBy(F.col("gain").desc(), "feature")
-        .limit(max_features)
+        .orderBy("feature")
         .collect()
     ]
     number = {name: n for n, name in enumerate(names)}

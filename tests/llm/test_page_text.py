@@ -61,13 +61,15 @@ def test_template_decides_and_article_elements_only_confirm(spark):
     assert _texts(spark, pages) == [f"Story {n} is told here, at some length, and in one place." for n in range(6)]
 
 
-def test_labels_of_repeated_places_belong_to_the_template(spark):
+def test_an_article_keeps_what_all_pages_of_its_site_say(spark):
     def page(n):
         steps = "".join(f"<div class=step><h3>Step</h3><p>Do {n} {k}.</p></div>" for k in range(n % 3 + 1))
-        return f"<article><p>Our recipe</p><h1>Dish {n}</h1>{steps}</article>"
+        return f"<div>All our dishes</div><article><h1>Dish {n}</h1><h2>Ingredients</h2>{steps}<p>Serve hot.</p></article>"
 
     texts = _texts(spark, [(f"http://r.example/{n}", page(n), None, None) for n in range(8)])
-    assert texts == ["\n\n".join([f"Dish {n}", *(f"Do {n} {k}." for k in range(n % 3 + 1))]) for n in range(8)]
+    for n, text in enumerate(texts):
+        steps = [part for k in range(n % 3 + 1) for part in ("Step", f"Do {n} {k}.")]
+        assert text == "\n\n".join([f"Dish {n}", "Ingredients", *steps, "Serve hot."])
 
 
 def test_odd_pages(spark):
