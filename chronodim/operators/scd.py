@@ -24,7 +24,7 @@ are applied at once:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chronodim.functions.compare import changed, normalized
@@ -76,13 +76,14 @@ def key_sequences(keyed: DataFrame, spec: DimensionSpec, rule: str) -> DataFrame
 
 
 def apply_sequences(
-    stored: DataFrame, per_key: DataFrame, spec: DimensionSpec, rule: str, insert_new: bool = True
+    stored: DataFrame, per_key: DataFrame, spec: DimensionSpec, rule: str, insert_new: bool = True, mark: bool = False
 ) -> DataFrame:
     """Final rows after applying :func:`key_sequences` to the ``stored`` rows.
 
     A stored row takes the last internal change if there is one, else the
     first batch row if that changes it, else stays. A key with no stored row
-    was inserted by its first batch row and then follows the same rule.
+    was inserted by its first batch row and then follows the same rule. With ``mark``,
+    ``_done`` says whether a row was inserted, updated or kept.
     """
     k, attrs = spec.key, list(spec.attributes)
     j = stored.withColumn("_stored", F.lit(True)).join(per_key, k, "left" if not insert_new else "full_outer")
@@ -105,6 +106,10 @@ def apply_sequences(
         .otherwise(F.col(spec.updated))
         .alias(spec.updated)
     )
+    if mark:
+        out.append(
+            F.when(is_new, "inserted").when(pick_last | pick_first, "updated").otherwise("kept").alias("_done")
+        )
     extra = [c for c in stored.columns if c not in {k, *attrs, spec.updated}]
     return j.select(*out, *extra)
 
@@ -115,6 +120,7 @@ def type1_load(
     spec: DimensionSpec = CUSTOMER,
     rule: str = "blank",
     insert_every_new_row: bool = False,
+    counts: Observation | None = None,
 ) -> DataFrame:
     """The dimension after all staged batches (Type 1: overwrite in place).
 
@@ -122,6 +128,8 @@ def type1_load(
     ``null_safe`` or ``always`` (Type 4 current table: restamp every match).
     With ``insert_every_new_row`` every line of a new key in its first batch is
     inserted, as a plain MERGE does with several source rows of an unmatched key.
+    ``counts`` observes ``rows_updated`` and ``rows_inserted`` of an equivalence rule while the
+    result is written: what the load as a whole did to the stored rows.
 
     Plan (equivalence rules): one map-side combined aggregation per batch and
     key, one window and aggregation per key, one join with the stored rows.
@@ -132,7 +140,13 @@ def type1_load(
     if rule == "strict":
         return fold_load(dim, keyed, spec, rule).unionByName(inserted_null)
     if not insert_every_new_row:
-        return apply_sequences(dim, key_sequences(keyed, spec, rule), spec, rule).unionByName(inserted_null)
+        loaded = apply_sequences(dim, key_sequences(keyed, spec, rule), spec, rule, mark=counts is not None)
+        if counts is None:
+            return loaded.unionByName(inserted_null)
+        marked = loaded.unionByName(inserted_null.withColumn("_done", F.lit("inserted")))
+        return marked.observe(
+            counts, *(F.count_if(F.col("_done") == done).alias(f"rows_{done}") for done in ("updated", "inserted"))
+        ).drop("_done")
     stored, first_of_new, sequence = _split_new_keys(dim, keyed, spec)
     every = st.unique_lines(staged).where(F.col(spec.key).isNotNull()).select(
         spec.key, *spec.attributes, F.col("file_time").alias("batch_time")

@@ -19,9 +19,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def truncate(df: DataFrame) -> DataFrame:
-    """An empty table with the schema of ``df``."""
-    return df.limit(0)
+def truncate_table(spark: SparkSession, name: str) -> None:
+    """Remove all rows of catalog table ``name`` and keep its columns."""
+    spark.sql(f"TRUNCATE TABLE {name}")
 
 
 def append_rows(target: DataFrame, rows: DataFrame, defaults: dict | None = None) -> DataFrame:
