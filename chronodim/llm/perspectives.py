@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronodim.llm.rows import column
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+# Turns without a number have parts from here on.
+_UNNUMBERED = 1 << 40
 
 
 def _header(turn: Column, speaker: Column) -> Column:
@@ -20,6 +22,45 @@ def _header(turn: Column, speaker: Column) -> Column:
     )
 
 
+def _cut_by_position(blocks: DataFrame, size: int) -> DataFrame:
+    """Turns of each (dialogue, part), in order, from turns in ``blocks`` of neighbouring numbers.
+
+    Blocks go on filling a part until it has ``size`` turns, so that wide gaps between turn
+    numbers don't tear a dialogue apart. A dialogue in one block, as most are, isn't moved.
+    """
+    in_order = Window.partitionBy("dialogue").orderBy("block")
+    before = F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = F.col("block") < _UNNUMBERED
+    parts = blocks.select("dialogue", "block", F.size("turns").alias("size")).select(
+        "dialogue",
+        "block",
+        F.when(numbered, F.floor(before / size)).otherwise(F.col("block")).alias("part"),
+        F.count_if(numbered).over(Window.partitionBy("dialogue")).alias("blocks"),
+    )
+    placed = blocks.join(parts, ["dialogue", "block"])
+    whole = (F.col("blocks") <= 1) | ~numbered
+    joined = placed.where(~whole).groupBy("dialogue", "part").agg(F.flatten(F.collect_list("turns")).alias("turns"))
+    return placed.where(whole).select(joined.columns).unionByName(joined).withColumn("turns", F.sort_array("turns"))
+
+
+def _context(parts: DataFrame, turns: int) -> DataFrame:
+    """What precedes each later part: the system turns of the first, and the last ``turns`` before it."""
+    numbered = parts.where(F.col("part") < _UNNUMBERED)
+    last = numbered.groupBy("dialogue").agg(F.max("part").alias("last")).where("last > 0")
+    system = (
+        numbered.where("part = 0")
+        .select("dialogue", F.filter("turns", lambda t: t["role"] == "system").alias("system"))
+        .join(last, "dialogue")
+        .select("dialogue", F.explode(F.sequence(F.lit(1).cast("long"), F.col("last"))).alias("part"), "system")
+    )
+    recent = F.reverse(F.slice(F.reverse("turns"), 1, turns))
+    before = numbered.join(last, "dialogue", "left_semi").select(
+        "dialogue", (F.col("part") + 1).alias("part"), recent.alias("recent")
+    )
+    told = F.concat("system", F.array_except("recent", "system"))
+    return system.join(before, ["dialogue", "part"]).select("dialogue", "part", told.alias("context"))
+
+
 def rotate_perspectives(
     df: DataFrame,
     conversation: str = "conv_id",
@@ -27,56 +68,59 @@ def rotate_perspectives(
     role: str = "role",
     text: str = "text",
     turns_per_example: int = 64,
+    context_turns: int = 4,
 ) -> DataFrame:
-    """Training examples (conv_id, speaker, part, n_turns, text, loss_spans).
+    """Training examples (conv_id, speaker, part, n_context, n_turns, text, loss_spans).
 
     For every participant the dialogue is rendered with that speaker as assistant
     and the others as named users; ``loss_spans`` are the code-point ranges, end
     exclusive, of what the assistant says with its closing mark. System turns are
     context for all and take no perspective.
 
-    A dialogue longer than ``turns_per_example`` turn numbers goes on in further parts,
-    so no row holds an unbounded dialogue; joined in order the parts are the whole.
+    A dialogue of more than ``turns_per_example`` turns goes on in further parts of about that
+    many, at most twice as many, so no row holds an unbounded dialogue. Every later part
+    begins with ``n_context`` turns told before: the system turns of the first part and the
+    last ``context_turns``. They are never in ``loss_spans``. The parts' other ``n_turns`` turns,
+    joined in order, are the whole dialogue.
 
     Fully equal rows are one turn. Different rows with one turn number follow each
     other by role and text; every turn without a number is a part of its own, after
-    all others. A null role is a user called unknown and takes no perspective; a null
-    text is empty. Every row without a conversation is a dialogue of its own. A
-    dialogue without participants has no examples.
+    all others and without context. A null role is a user called unknown and takes no
+    perspective; a null text is empty. Every row without a conversation is a dialogue of its
+    own. A dialogue without participants has no examples.
     """
-    turns = df.select(
+    told = df.select(
         column(conversation).alias("conv_id"),
         column(turn).alias("turn"),
         column(role).alias("role"),
         F.coalesce(column(text), F.lit("")).alias("text"),
-    ).distinct()
-    # Rows that belong nowhere may be many, so each stands alone by its hash.
-    turns = turns.withColumn(
-        "alone", F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).otherwise(0)
-    )
-    part = F.coalesce(
-        F.floor(F.col("turn") / turns_per_example),
-        F.lit(1 << 40) + F.shiftrightunsigned(F.xxhash64("role", "text"), 2),
-    )
-    dialogues = turns.groupBy("conv_id", "alone", part.alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
-    speakers = (
-        turns.where("role != 'system'").select("conv_id", "alone", F.col("role").alias("speaker")).distinct()
-    )
-    seen = dialogues.alias("d").join(
-        speakers.alias("s"),
-        F.col("d.conv_id").eqNullSafe(F.col("s.conv_id")) & (F.col("d.alone") == F.col("s.alone")),
-    ).select("d.*", "speaker")
-
-    pieces = F.transform(
-        "turns",
-        lambda t: F.struct(
-            _header(t, F.col("speaker")).alias("head"),
-            F.concat(t["text"], F.lit(CLOSE)).alias("body"),
-            F.coalesce(t["role"] == F.col("speaker"), F.lit(False)).alias("own"),
+    # Rows that belong nowhere may be many, so each stands alone by its hash.
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).otherwise(0)
+    turns = told.withColumns({
+        "dialogue": F.struct("conv_id", alone.alias("alone")),
+        "block": F.coalesce(
+            F.floor(F.col("turn") / turns_per_example),
+            F.lit(_UNNUMBERED) + F.shiftrightunsigned(F.xxhash64("role", "text"), 2),
         ),
-    )
+    })
+    blocks = turns.groupBy("dialogue", "block").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    parts = _cut_by_position(blocks, turns_per_example)
+    speakers = turns.where("role != 'system'").select("dialogue", F.col("role").alias("speaker")).distinct()
+    # Who speaks is told to each part, so that the texts stay where they are.
+    views = parts.select("dialogue", "part").join(speakers, "dialogue")
+    seen = parts.join(_context(parts, context_turns), ["dialogue", "part"], "left").join(views, ["dialogue", "part"])
+
+    def pieces(turns: str, own: bool) -> Column:
+        return F.transform(
+            turns,
+            lambda t: F.struct(
+                _header(t, F.col("speaker")).alias("head"),
+                F.concat(t["text"], F.lit(CLOSE)).alias("body"),
+                (F.coalesce(t["role"] == F.col("speaker"), F.lit(False)) & F.lit(own)).alias("own"),
+            ),
+        )
+
     length = F.transform("pieces", lambda p: F.length(p["head"]) + F.length(p["body"]))
 
     def span(p: Column, i: Column) -> Column:
@@ -84,12 +128,14 @@ def rotate_perspectives(
         return F.when(p["own"], F.struct((end - F.length(p["body"])).alias("start"), end.alias("end")))
 
     return (
-        seen.withColumn("pieces", pieces)
+        seen.withColumn("context", F.coalesce("context", F.slice("turns", 1, 0)))
+        .withColumn("pieces", F.concat(pieces("context", False), pieces("turns", True)))
         .withColumn("length", length)
         .select(
-            "conv_id",
+            "dialogue.conv_id",
             "speaker",
             "part",
+            F.size("context").alias("n_context"),
             F.size("turns").alias("n_turns"),
             F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
             F.array_compact(F.transform("pieces", span)).alias("loss_spans"),
