@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronodim.llm.rows import column
+from chronodim.session import cut_lineage
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 # Turns without a number have parts from here on.
@@ -22,25 +23,33 @@ def _header(turn: Column, speaker: Column) -> Column:
     )
 
 
-def _cut_by_position(blocks: DataFrame, size: int) -> DataFrame:
-    """Turns of each (dialogue, part), in order, from turns in ``blocks`` of neighbouring numbers.
+def _blocks(turns: DataFrame, size: int) -> DataFrame:
+    """The turns of each (dialogue, block), the part they belong to, and the dialogue's number of blocks.
 
-    Blocks go on filling a part until it has ``size`` turns, so that wide gaps between turn
-    numbers don't tear a dialogue apart. A dialogue in one block, as most are, isn't moved.
+    A block holds turns of neighbouring numbers. Blocks go on filling a part until it has
+    ``size`` turns, so that wide gaps between turn numbers don't tear a dialogue apart.
     """
-    in_order = Window.partitionBy("dialogue").orderBy("block")
-    before = F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    numbered = F.col("block") < _UNNUMBERED
-    parts = blocks.select("dialogue", "block", F.size("turns").alias("size")).select(
-        "dialogue",
-        "block",
-        F.when(numbered, F.floor(before / size)).otherwise(F.col("block")).alias("part"),
-        F.count_if(numbered).over(Window.partitionBy("dialogue")).alias("blocks"),
+    of_dialogue = Window.partitionBy("dialogue")
+    before = F.sum("size").over(of_dialogue.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    filled = F.floor(F.coalesce(before, F.lit(0)) / size)
+    # Turns are counted by their hash, so that only one shuffle moves the texts.
+    parts = (
+        turns.groupBy("dialogue", "block")
+        .agg(F.count_distinct(F.xxhash64("turn", "role", "text")).alias("size"))
+        .select(
+            "dialogue",
+            "block",
+            F.when(F.col("block") < _UNNUMBERED, filled).otherwise(F.col("block")).alias("part"),
+            F.count("*").over(of_dialogue).alias("blocks"),
+        )
     )
-    placed = blocks.join(parts, ["dialogue", "block"])
-    whole = (F.col("blocks") <= 1) | ~numbered
-    joined = placed.where(~whole).groupBy("dialogue", "part").agg(F.flatten(F.collect_list("turns")).alias("turns"))
-    return placed.where(whole).select(joined.columns).unionByName(joined).withColumn("turns", F.sort_array("turns"))
+    told = turns.groupBy("dialogue", "block").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    return told.join(parts, ["dialogue", "block"])
+
+
+def _speakers(turns: str) -> Column:
+    roles = F.array_distinct(F.transform(turns, lambda t: t["role"]))
+    return F.explode(F.filter(roles, lambda role: role != "system")).alias("speaker")
 
 
 def _context(parts: DataFrame, turns: int) -> DataFrame:
@@ -104,12 +113,14 @@ def rotate_perspectives(
             F.lit(_UNNUMBERED) + F.shiftrightunsigned(F.xxhash64("role", "text"), 2),
         ),
     })
-    blocks = turns.groupBy("dialogue", "block").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
-    parts = _cut_by_position(blocks, turns_per_example)
-    speakers = turns.where("role != 'system'").select("dialogue", F.col("role").alias("speaker")).distinct()
-    # Who speaks is told to each part, so that the texts stay where they are.
-    views = parts.select("dialogue", "part").join(speakers, "dialogue")
-    seen = parts.join(_context(parts, context_turns), ["dialogue", "part"], "left").join(views, ["dialogue", "part"])
+    blocks = cut_lineage(_blocks(turns, turns_per_example))
+    # Most dialogues lie in one block and need nothing from elsewhere.
+    complete = blocks.where("blocks = 1").select("dialogue", "part", F.sort_array("turns").alias("turns"), _speakers("turns"))
+    torn = blocks.where("blocks > 1")
+    parts = torn.groupBy("dialogue", "part").agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"))
+    views = parts.select("dialogue", "part").join(torn.select("dialogue", _speakers("turns")).distinct(), "dialogue")
+    later = parts.join(_context(parts, context_turns), ["dialogue", "part"], "left").join(views, ["dialogue", "part"])
+    seen = later.unionByName(complete, allowMissingColumns=True)
 
     def pieces(turns: str, own: bool) -> Column:
         return F.transform(
