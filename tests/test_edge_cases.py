@@ -191,7 +191,7 @@ def test_merge_by_key(spark):
     )
 
 
-def test_change_sets_in_rounds_date_null_keys_per_set(spark):
+def test_change_sets_date_null_keys_per_set(spark):
     """Plain inserts without a key are dated within their own change set."""
     schema = dimension_schema(CUSTOMER).add("change_action", "string").add("change_is_update", "boolean").add(
         "commit_time", "timestamp_ntz"
@@ -207,7 +207,7 @@ def test_change_sets_in_rounds_date_null_keys_per_set(spark):
         schema,
     )
     history = spark.createDataFrame([], history_schema(CUSTOMER))
-    out = vs.apply_change_groups(history, feed, cut=None)
+    out = vs.apply_change_groups(history, feed)
     got = sorted(((r.customer_id, r.email, r.start_time, r.end_time, r.is_current) for r in out.collect()), key=repr)
     assert got == sorted(
         [
