@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronodim.functions.text import is_all_upper, is_padded
 from chronodim.functions.timeutil import floor_seconds_between
 from chronodim.operators import staging as st
+from chronodim.operators.known import known_history
 from chronodim.sources.tables import read_table
 from chronodim.spec import CUSTOMER
 
@@ -54,18 +55,20 @@ def staging_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def name_time(source_file: Column) -> Column:
+    """The time written in a landing file's name; NULL if there is none."""
+    matches = F.regexp_extract_all(source_file, F.lit(NAME_TIME_PATTERN), 1)
+    name_digits = F.element_at(matches, -1)
+    return F.when(
+        F.size(matches) > 0,
+        F.try_to_timestamp(name_digits, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"),
+    )
+
+
 def file_batches(staged: DataFrame) -> DataFrame:
     """Distinct ``(source_file, file_time)`` with the time written in the file name."""
-    matches = F.regexp_extract_all(F.col("source_file"), F.lit(NAME_TIME_PATTERN), 1)
-    name_digits = F.element_at(matches, -1)
     batches = staged.select("source_file", "file_time").distinct()
-    return batches.withColumn(
-        "name_time",
-        F.when(
-            F.size(matches) > 0,
-            F.try_to_timestamp(name_digits, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"),
-        ),
-    )
+    return batches.withColumn("name_time", name_time(F.col("source_file")))
 
 
 def late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,3 +159,13 @@ def effective_dating_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = st.latest_per_key(staged, ["source_file", "file_time"], spec, order=["line_no"])
     dated = st.date_versions(kept, spec.key, "file_time", spec)
     return dated.select(*spec.history_columns)
+
+
+def history_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history by the time files were written, and from when to when each version was held.
+
+    A late or resent file so corrects the past without hiding what was known before. Rows
+    without a key and files without a time in their name are left out.
+    """
+    dated = _staged(spark, base_dir).withColumn("name_time", name_time(F.col("source_file")))
+    return known_history(dated, "name_time", "file_time", ["source_file", "line_no"])
