@@ -257,6 +257,40 @@ def test_landing_to_dimension_stream_equals_batch(spark, small_dir):
     assert_same(spark_rows(jobs.landing_to_dimension_stream(spark, small_dir)), spark_rows(expected))
 
 
+def test_files_that_turn_out_not_to_count_leave_the_dimension(spark, small_dir):
+    """Made-up files: lines that come later, or an earlier version, drop what was loaded."""
+    from chronodim.sources import landing as ld
+    from chronodim.streaming.files import LandingStream
+
+    dim = spark.createDataFrame(read_table(spark, small_dir, "dim_customer").limit(5).toArrow())
+    lines = read_table(spark, small_dir, "landing_lines")
+    header = (1, ld.EXPECTED_HEADER)
+
+    def made_up(path, day, *numbered):
+        rows = [(path, f"2026-01-{day:02}", n, line) for n, line in numbered]
+        found = spark.createDataFrame(rows, "file_path string, file_time string, line_no int, line string")
+        return found.withColumn("file_time", F.to_timestamp_ntz("file_time")).select(lines.columns)
+
+    batches = [
+        made_up("customer_a.csv", 5, header, (2, "7000001,Ann,,,,,,"), (3, "7000002,Bo,,,,,,")).unionByName(
+            made_up("customer_b.csv", 6, header, (2, "7000001,Anne,,,,,,"), (3, ",No,Key,,,,,"))
+        ),
+        made_up("customer_b.csv", 6, (4, "7000003,too few")),
+        made_up("customer_a.csv", 4, header, (2, "7000002,Bob,,,,,,")),
+        made_up("customer_a.csv", 4, (3, "x,Not,a,number,,,,")).unionByName(made_up("orders.csv", 7, (2, "9"))),
+    ]
+    folder = tempfile.mkdtemp(prefix="work-")
+    stream = LandingStream(spark, folder, {"dimension": dim}, jobs._type1_tables, buckets=3)
+    received = lines.limit(0)
+    for n, batch in enumerate(batches):
+        for _ in range(2 if n == 1 else 1):  # one is repeated, as after a failure
+            stream.process(batch, n)
+        received = received.unionByName(batch)
+        rows = ld.parse_customer_lines(ld.first_versions(received))
+        assert_same(spark_rows(stream.table("dimension")), spark_rows(scd.type1_load(dim, rows)))
+    assert_same(spark_rows(jobs.load_counts(stream)), spark_rows(scd.type1_batch_counts(dim, rows).drop("files")))
+
+
 def test_landing_and_fact_runs_load_once(spark, small_dir):
     from chronodim.plans import facts, landing, runs
 
