@@ -21,7 +21,7 @@ from chronodim.functions.compare import changed
 from chronodim.functions.timeutil import open_end, ts_literal
 from chronodim.operators import changes as ch
 from chronodim.operators import staging as st
-from chronodim.operators.scd import change_signature
+from chronodim.operators.scd import compare_batches
 from chronodim.operators.temporal import current_rows
 from chronodim.spec import CUSTOMER, DimensionSpec
 
@@ -309,10 +309,9 @@ def type1_change_events(dim: DataFrame, staged: DataFrame, spec: DimensionSpec =
     """
     k, attrs = spec.key, list(spec.attributes)
     keyed, _ = st.load_batches(staged, spec)
-    w = Window.partitionBy(k).orderBy("batch_time")
-    seq = keyed.withColumn("_n", change_signature(spec, rule)).withColumn("_prev_n", F.lag("_n").over(w))
-    internal = seq.where(F.col("_prev_n").isNotNull() & ~F.col("_n").eqNullSafe(F.col("_prev_n")))
-    first = seq.where(F.col("_prev_n").isNull()).select(k, "batch_time", *attrs)
+    seq = compare_batches(keyed, spec, rule)
+    internal = seq.where("_differs")
+    first = seq.where("_first").select(k, "batch_time", *attrs)
     stored = dim.where(F.col(k).isNotNull()).select(
         F.col(k).alias("_dk"), *[F.col(a).alias(f"_d_{a}") for a in attrs]
     )

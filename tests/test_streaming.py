@@ -384,3 +384,22 @@ def test_type_runs_equal_batch_jobs(spark, small_dir):
     assert_same(spark_rows(runs.current(spark, out4, "customer_history")), spark_rows(versioning.type4_end_to_end(spark, small_dir)))
     assert_same(spark_rows(runs.current(spark, out4, "dim_customer")), spark_rows(dimension.scd4_current_upsert(spark, small_dir)))
     assert runs._store(spark, out2).read("customer_changes", 1).count() == 0
+
+
+@pytest.mark.parametrize("job", ["stream_scd2_maintain"])
+def test_arrived_rows_are_gathered_once_for_all_tables(spark, small_dir, job, monkeypatch):
+    """They are kept while the tables are written, and released then."""
+    seen = []
+
+    class Watched(jobs.BucketedStream):
+        def __init__(self, spark, work_dir, start, key, apply, *args, **kwargs):
+            def watched(start, rows):
+                seen.append((rows, rows.storageLevel.useMemory))
+                return apply(start, rows)
+
+            super().__init__(spark, work_dir, start, key, watched, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "BucketedStream", Watched)
+    getattr(jobs, job)(spark, small_dir)
+    assert [kept for _, kept in seen] == [True]
+    assert not seen[0][0].storageLevel.useMemory
