@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chronodim.operators import scd
 from chronodim.operators import versioning as vs
+from chronodim.operators.staging import one_line_per_batch
 from chronodim.session import new_work_dir
 from chronodim.sources import landing as ld
 from chronodim.sources.tables import as_view, truncate_table
@@ -56,7 +57,8 @@ def stage_files(spark: SparkSession, database: str, root: str, pattern: str = ld
         F.count("*").alias("bad_lines"), F.min_by("bad_line", "line_no").alias("first_bad_line")
     )
     rejected.write.insertInto(f"{database}.rejected_files")
-    staged = incoming.join(rejected, file, "left_anti").select(
+    # One row for each rejected file: sent to the lines, which then stay where they are.
+    staged = incoming.join(F.broadcast(rejected.select(*file)), file, "left_anti").select(
         CUSTOMER.key, *(F.nullif(F.col(a), F.lit("")).alias(a) for a in CUSTOMER.attributes), *file, "line_no"
     )
     staged.write.insertInto(f"{database}.staging")
@@ -69,7 +71,9 @@ def load_staged(spark: SparkSession, database: str, files: int) -> None:
     A row changes if any value differs, NULL included. The updated and inserted rows
     are counted while the table is written.
     """
-    staged, dim = spark.table(f"{database}.staging"), spark.table(f"{database}.customer")
+    dim = spark.table(f"{database}.customer")
+    # Both tables need each customer's batches in order, so they are gathered once.
+    staged = one_line_per_batch(spark.table(f"{database}.staging")).repartition(CUSTOMER.key).persist()
     changes = f"{database}_changes"
     as_view(vs.type1_change_events(dim, staged, CUSTOMER, "null_safe"), changes)
     history = vs.version_events(spark.table(f"{database}.customer_history"), spark.table(changes))
@@ -78,8 +82,11 @@ def load_staged(spark: SparkSession, database: str, files: int) -> None:
 
     # Tables can't be read while they are replaced, so both are written out first.
     folder = new_work_dir(spark, "loaded")
-    for name, rows in (("customer", loaded), ("customer_history", history)):
-        rows.write.parquet(f"{folder}/{name}")
+    try:
+        for name, rows in (("customer", loaded), ("customer_history", history)):
+            rows.write.parquet(f"{folder}/{name}")
+    finally:
+        staged.unpersist()
     for name in ("customer", "customer_history"):
         spark.read.parquet(f"{folder}/{name}").write.insertInto(f"{database}.{name}", overwrite=True)
     done = counts.get

@@ -83,3 +83,26 @@ def test_profiles_without_a_table_of_rows(spark, small_dir, tmp_path, table):
         rows = read_table(spark, small_dir, name)
         (rows.where("false") if name == table else rows).write.parquet(f"{tmp_path}/{name}.parquet")
     assert customers.customer_profile(spark, str(tmp_path)).where("purchases > 0").count() > 0
+
+
+def test_both_tables_are_loaded_from_staged_rows_gathered_once(spark, tmp_path, monkeypatch):
+    """A made-up file with one customer; the rows are kept while both tables are written."""
+    seen = []
+
+    def watch(module, name):
+        called = getattr(module, name)
+
+        def watched(dim, staged, *args, **kwargs):
+            seen.append((staged, staged.storageLevel.useMemory))
+            return called(dim, staged, *args, **kwargs)
+
+        monkeypatch.setattr(module, name, watched)
+
+    watch(rebuild.scd, "type1_load")
+    watch(rebuild.vs, "type1_change_events")
+    folder = tmp_path / "source_file=customer_1.csv" / "file_time=2024-01-01 00%3A00%3A00"
+    folder.mkdir(parents=True)
+    (folder / "part.csv").write_text("id,a,b,c,d,e,f,g\n1,Ann,Roe,a@example.org,,,,\n")
+    assert [r.first_name for r in rebuild.rebuild_from_files(spark, str(tmp_path)).collect()] == ["Ann"]
+    assert [kept for _, kept in seen] == [True, True] and seen[0][0] is seen[1][0]
+    assert not seen[0][0].storageLevel.useMemory
