@@ -386,7 +386,9 @@ def test_type_runs_equal_batch_jobs(spark, small_dir):
     assert runs._store(spark, out2).read("customer_changes", 1).count() == 0
 
 
-@pytest.mark.parametrize("job", ["stream_scd2_maintain"])
+@pytest.mark.parametrize(
+    "job", ["stream_scd2_maintain", "stream_scd4_maintain"]
+)
 def test_arrived_rows_are_gathered_once_for_all_tables(spark, small_dir, job, monkeypatch):
     """They are kept while the tables are written, and released then."""
     seen = []
