@@ -387,7 +387,7 @@ def test_type_runs_equal_batch_jobs(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "job", ["stream_scd2_maintain", "stream_scd4_maintain", "stream_scd1_maintain"]
+    "job", ["stream_scd2_maintain", "stream_scd4_maintain", "stream_scd1_maintain", "scd1_load_counts_stream"]
 )
 def test_arrived_rows_are_gathered_once_for_all_tables(spark, small_dir, job, monkeypatch):
     """They are kept while the tables are written, and released then."""
